@@ -90,3 +90,57 @@ def loaded_arrivals(raw: DataFrame, months: Iterable[int] = MONTHS, year: int =
     return rows.where((F.col("year") == F.col("file_year")) & (F.col("month_id") == F.col("file_month"))).select(
         *CLEAN_COLUMNS
     )
+
+
+# Reference SQL (DuckDB, over the input tables as views) stating what the
+# cleaning computes; used by the tests to check the Spark jobs.
+CLEAN_ARRIVALS_CTE_SQL = """
+clean AS (
+  SELECT
+    TRY_CAST(i94yr AS INTEGER) AS file_year,
+    TRY_CAST(i94mon AS INTEGER) AS file_month,
+    DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
+    COALESCE(airline, 'UNKNOWN') AS airline,
+    COALESCE(fltno, 'UNKNOWN') AS flight_number,
+    COALESCE(i94port, 'UNKNOWN') AS port_id,
+    COALESCE(TRY_CAST(trunc(i94cit) AS INTEGER), 9999) AS citizenship_id,
+    COALESCE(TRY_CAST(trunc(i94res) AS INTEGER), 9999) AS residence_id,
+    TRY_CAST(trunc(i94bir) AS INTEGER) AS age,
+    CASE WHEN TRY_CAST(trunc(i94bir) AS INTEGER) IS NULL OR TRY_CAST(trunc(i94bir) AS INTEGER) = 0 THEN 9
+         WHEN TRY_CAST(trunc(i94bir) AS INTEGER) <= 7 THEN 0
+         WHEN TRY_CAST(trunc(i94bir) AS INTEGER) <= 22 THEN 1
+         WHEN TRY_CAST(trunc(i94bir) AS INTEGER) <= 38 THEN 2
+         WHEN TRY_CAST(trunc(i94bir) AS INTEGER) <= 54 THEN 3
+         WHEN TRY_CAST(trunc(i94bir) AS INTEGER) <= 75 THEN 4
+         ELSE 5 END AS age_id,
+    COALESCE(gender, 'UNKNOWN') AS gender_id,
+    COALESCE(TRY_CAST(trunc(i94visa) AS INTEGER), 9999) AS visa_id,
+    COALESCE(i94addr, 'UNKNOWN') AS address_id,
+    TRY_CAST(trunc(depdate - arrdate) AS INTEGER) AS stay,
+    CASE WHEN arrdate IS NULL OR arrdate = 0 THEN 9
+         WHEN depdate IS NULL OR depdate = 0 THEN 4
+         WHEN depdate - arrdate <= 1 THEN 0
+         WHEN depdate - arrdate <= 7 THEN 1
+         WHEN depdate - arrdate <= 30 THEN 2
+         ELSE 3 END AS stay_id,
+    1 AS count
+  FROM arrival_records
+  WHERE i94yr = 2016 AND i94mode = 1
+),
+clean_dated AS (
+  SELECT *, CAST(year(arrival_date) AS INTEGER) AS year, CAST(month(arrival_date) AS INTEGER) AS month_id FROM clean
+),
+loaded AS (
+  SELECT * FROM clean_dated WHERE year = file_year AND month_id = file_month AND file_month BETWEEN 1 AND 12
+)
+"""
+
+CLEAN_ARRIVALS_APRIL_SQL = (
+    "WITH "
+    + CLEAN_ARRIVALS_CTE_SQL
+    + """
+SELECT year, month_id, CAST(day(arrival_date) AS INTEGER) AS day, arrival_date, airline, flight_number, port_id,
+       citizenship_id, residence_id, age, age_id, gender_id, visa_id, address_id, stay, stay_id, count
+FROM clean_dated WHERE file_month = 4
+"""
+)

@@ -17,14 +17,15 @@ from lakestar.functions.bands import age_label
 from lakestar.functions.columns import epoch_days_to_date, is_weekend, parse_mmddyyyy
 from lakestar.operators.profiling import exact_quantiles
 from lakestar.operators.relational import attach_totals, top_n_per_group
-from lakestar.plans.arrivals import AIR, ROUTE_KEY, VISITOR_KEY, YEAR
+from lakestar.plans.arrivals import AIR, CLEAN_ARRIVALS_CTE_SQL, ROUTE_KEY, VISITOR_KEY, YEAR
 from lakestar.plans.star import LookupSet
 
-_ONE = F.lit(1)
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _count(alias: str = "visitors"):
-    return F.count(_ONE).alias(alias)
+    return _rows().alias(alias)
 
 
 def _port_states(lookups: LookupSet, *cols: str) -> DataFrame:
@@ -166,10 +167,10 @@ def flight_load_distribution(loaded: DataFrame) -> DataFrame:
     flights = (
         loaded.where((F.col("airline") != "UNKNOWN") & (F.col("flight_number") != "UNKNOWN"))
         .groupBy("month_id", "arrival_date", *ROUTE_KEY)
-        .agg(F.count(_ONE).alias("load"))
+        .agg(_rows().alias("load"))
     )
     base = flights.groupBy("month_id").agg(
-        F.count(_ONE).alias("flights"), F.avg("load").alias("load_mean"), F.max("load").alias("load_max")
+        _rows().alias("flights"), F.avg("load").alias("load_mean"), F.max("load").alias("load_max")
     )
     qs = exact_quantiles(flights, ["month_id"], "load", [("load_p50", 0.5), ("load_p90", 0.9)]).drop("_n")
     return base.join(qs, "month_id", "left").select(
@@ -184,9 +185,9 @@ def repeat_visitors(raw: DataFrame) -> DataFrame:
         .select("admnum", "arrdate")
         .distinct()
         .groupBy("admnum")
-        .agg(F.count(_ONE).alias("trips"))
+        .agg(_rows().alias("trips"))
     )
-    return trips.groupBy("trips").agg(F.count(_ONE).alias("visitors")).select(
+    return trips.groupBy("trips").agg(_rows().alias("visitors")).select(
         F.col("trips").cast("long"), F.col("visitors").cast("long")
     )
 
@@ -220,21 +221,21 @@ def late_records_report(raw: DataFrame) -> DataFrame:
         ~((F.col("arrival_year") == F.col("file_year")) & (F.col("arrival_month") == F.col("file_month")))
     )
     return df.groupBy("file_year", "file_month", "arrival_year", "arrival_month").agg(
-        F.count(_ONE).cast("long").alias("records"), F.max("_lag").cast("int").alias("max_lag_days")
+        _rows().cast("long").alias("records"), F.max("_lag").cast("int").alias("max_lag_days")
     )
 
 
 def duplicate_records_report(raw: DataFrame) -> DataFrame:
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(_ONE).alias("_n"))
+    distinct_rows = raw.groupBy(*raw.columns).agg(_rows().alias("_n"))
     per_file = distinct_rows.groupBy("i94yr", "i94mon").agg(
-        F.sum("_n").alias("records"), F.count(_ONE).alias("distinct_records")
+        F.sum("_n").alias("records"), _rows().alias("distinct_records")
     )
     ids = (
         raw.groupBy("i94yr", "i94mon", "cicid")
-        .agg(F.count(_ONE).alias("_n"))
+        .agg(_rows().alias("_n"))
         .where(F.col("_n") > 1)
         .groupBy("i94yr", "i94mon")
-        .agg(F.count(_ONE).alias("copied_identities"))
+        .agg(_rows().alias("copied_identities"))
     )
     df = per_file.join(ids, ["i94yr", "i94mon"], "left")
     return df.select(
@@ -265,7 +266,7 @@ def overstays_by_visatype(raw: DataFrame) -> DataFrame:
     departure = epoch_days_to_date("depdate")
     checked = departure.isNotNull() & until.isNotNull()
     agg = air.groupBy("visatype").agg(
-        F.count(_ONE).alias("records"),
+        _rows().alias("records"),
         F.count_if(checked).alias("checked"),
         F.count_if(checked & (departure > until)).alias("overstays"),
     )
@@ -285,7 +286,7 @@ def visitor_trip_gaps(raw: DataFrame) -> DataFrame:
     ordered = by_visitor.orderBy("arrdate")
     df = trips.select(
         "admnum",
-        F.count(_ONE).over(by_visitor).alias("_trips"),
+        _rows().over(by_visitor).alias("_trips"),
         F.row_number().over(ordered).alias("trip_no"),
         epoch_days_to_date("arrdate").alias("arrival_date"),
         epoch_days_to_date("depdate").alias("departure_date"),
@@ -302,7 +303,7 @@ def dimension_growth(loaded: DataFrame) -> DataFrame:
 
     def first_seen(keys: list[str], name: str) -> DataFrame:
         firsts = loaded.groupBy(*keys).agg(F.min("month_id").alias("month_id"))
-        return firsts.groupBy("month_id").agg(F.count(_ONE).alias(name))
+        return firsts.groupBy("month_id").agg(_rows().alias(name))
 
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("month_id"))
     df = (
@@ -324,7 +325,7 @@ def dimension_growth(loaded: DataFrame) -> DataFrame:
 
 def reconcile_totals(raw: DataFrame, fact: DataFrame) -> DataFrame:
     detail = raw.where((F.col("i94yr") == YEAR) & (F.col("i94mode") == AIR)).agg(
-        F.count(_ONE).cast("long").alias("detail_rows")
+        _rows().cast("long").alias("detail_rows")
     )
     visitors = fact.agg(F.coalesce(F.sum("num_visitors"), F.lit(0)).cast("long").alias("fact_visitors"))
     return attach_totals(detail, visitors).select(
@@ -334,21 +335,21 @@ def reconcile_totals(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
 def global_aggregates(raw: DataFrame) -> DataFrame:
     base = raw.agg(
-        F.count(_ONE).cast("long").alias("rows"),
+        _rows().cast("long").alias("rows"),
         F.sum("count").alias("total_count"),
         epoch_days_to_date(F.max("arrdate")).alias("latest_arrival"),
     )
     flights = (
-        raw.select("airline", "fltno", "i94port", "arrdate").distinct().agg(F.count(_ONE).cast("long").alias("flights"))
+        raw.select("airline", "fltno", "i94port", "arrdate").distinct().agg(_rows().cast("long").alias("flights"))
     )
     visitors = (
-        raw.where(F.col("admnum").isNotNull()).select("admnum").distinct().agg(F.count(_ONE).cast("long").alias("visitors"))
+        raw.where(F.col("admnum").isNotNull()).select("admnum").distinct().agg(_rows().cast("long").alias("visitors"))
     )
     return attach_totals(attach_totals(base, flights), visitors)
 
 
 def visa_code_consistency(raw: DataFrame) -> DataFrame:
-    per = raw.groupBy("i94visa", "visatype").agg(F.count(_ONE).alias("records"))
+    per = raw.groupBy("i94visa", "visatype").agg(_rows().alias("records"))
     w = Window.partitionBy("i94visa")
     return per.select(
         "i94visa", "visatype", F.col("records").cast("long"),
@@ -359,7 +360,7 @@ def visa_code_consistency(raw: DataFrame) -> DataFrame:
 def age_birth_year_check(raw: DataFrame) -> DataFrame:
     df = raw.where(F.col("i94bir").isNotNull() & F.col("biryear").isNotNull() & F.col("i94yr").isNotNull())
     diff = (F.col("i94yr") - F.col("biryear") - F.col("i94bir")).try_cast("int")
-    return df.groupBy(diff.alias("difference")).agg(F.count(_ONE).cast("long").alias("records"))
+    return df.groupBy(diff.alias("difference")).agg(_rows().cast("long").alias("records"))
 
 
 def monthly_temperature_matrix(temperatures: DataFrame) -> DataFrame:
@@ -398,7 +399,7 @@ def coverage_gap(raw: DataFrame, lookups: LookupSet) -> DataFrame:
         as_int_text("i94res").alias("i94res"),
         F.col("i94addr").alias("i94addr"),
     ).unpivot([], ["i94port", "i94cit", "i94res", "i94addr"], "column_name", "code")
-    counts = long.where(F.col("code").isNotNull()).groupBy("column_name", "code").agg(F.count(_ONE).alias("records"))
+    counts = long.where(F.col("code").isNotNull()).groupBy("column_name", "code").agg(_rows().alias("records"))
     country_codes = lookups.checked("countries").df.select(F.col("country_id").cast("string").alias("code"))
     known = (
         lookups.checked("ports").df.select(F.lit("i94port").alias("column_name"), F.col("port_id").alias("code"))
@@ -413,3 +414,173 @@ def coverage_gap(raw: DataFrame, lookups: LookupSet) -> DataFrame:
     return counts.join(known, ["column_name", "code"], "left_anti").select(
         "column_name", "code", F.col("records").cast("long")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the input tables as views) stating what the
+# reports above compute; the tests compare the Spark jobs with it.
+_LOADED = "WITH " + CLEAN_ARRIVALS_CTE_SQL
+
+BUSIEST_ROUTES_SQL = _LOADED + """
+, r AS (SELECT month_id, airline, flight_number, port_id, count(*) AS visitors FROM loaded GROUP BY ALL)
+SELECT month_id, CAST(rk AS INTEGER) AS rank, airline, flight_number, port_id, CAST(visitors AS BIGINT) AS visitors
+FROM (SELECT *, row_number() OVER (PARTITION BY month_id ORDER BY visitors DESC, airline COLLATE "C",
+      flight_number COLLATE "C", port_id COLLATE "C") AS rk FROM r) WHERE rk <= 10
+"""
+
+TOP_AIRLINES_PER_PORT_SQL = _LOADED + """
+, r AS (SELECT port_id, airline, count(*) AS visitors FROM loaded GROUP BY ALL)
+SELECT port_id, airline, CAST(visitors AS BIGINT) AS visitors, CAST(rk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY port_id ORDER BY visitors DESC) AS rk FROM r) WHERE rk <= 3
+"""
+
+CITIZENSHIP_RESIDENCE_MISMATCH_SQL = _LOADED + """
+SELECT citizenship_id, residence_id, CAST(count(*) AS BIGINT) AS visitors
+FROM loaded WHERE citizenship_id <> residence_id GROUP BY ALL
+"""
+
+STAY_PROFILE_BY_VISA_SQL = _LOADED + """
+SELECT visa_id, CAST(count(*) AS BIGINT) AS visitors, CAST(count(stay) AS BIGINT) AS with_stay,
+       CAST(count(*) FILTER (WHERE stay_id = 4) AS BIGINT) AS not_departed,
+       avg(stay) AS stay_mean, stddev_samp(stay) AS stay_std, quantile_cont(stay, 0.5) AS stay_median
+FROM loaded GROUP BY visa_id
+"""
+
+DAILY_PORT_TREND_SQL = _LOADED + """
+, d AS (SELECT port_id, arrival_date, count(*) AS visitors FROM loaded GROUP BY ALL)
+SELECT port_id, arrival_date, CAST(visitors AS BIGINT) AS visitors,
+       sum(visitors) OVER (PARTITION BY port_id ORDER BY arrival_date
+                           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM d
+"""
+
+RESIDENCE_MONTH_GROWTH_SQL = _LOADED + """
+, per AS (SELECT residence_id, month_id, count(*) AS visitors FROM loaded GROUP BY ALL),
+grid AS (SELECT r.residence_id, CAST(m.range AS INTEGER) AS month_id
+         FROM (SELECT DISTINCT residence_id FROM per) r, range(1, 13) m),
+full_ AS (SELECT g.residence_id, g.month_id, CAST(COALESCE(p.visitors, 0) AS BIGINT) AS visitors
+          FROM grid g LEFT JOIN per p USING (residence_id, month_id)),
+lagged AS (SELECT *, lag(visitors) OVER (PARTITION BY residence_id ORDER BY month_id) AS prev_visitors FROM full_)
+SELECT residence_id, month_id, visitors, prev_visitors,
+       CASE WHEN prev_visitors > 0 THEN (visitors - prev_visitors) / prev_visitors END AS growth
+FROM lagged
+"""
+
+FLIGHT_LOAD_DISTRIBUTION_SQL = _LOADED + """
+, f AS (SELECT month_id, count(*) AS load FROM loaded
+        WHERE airline <> 'UNKNOWN' AND flight_number <> 'UNKNOWN'
+        GROUP BY month_id, arrival_date, airline, flight_number, port_id)
+SELECT month_id, CAST(count(*) AS BIGINT) AS flights, avg(load) AS load_mean,
+       quantile_cont(load, 0.5) AS load_p50, quantile_cont(load, 0.9) AS load_p90, CAST(max(load) AS BIGINT) AS load_max
+FROM f GROUP BY month_id
+"""
+
+DIMENSION_GROWTH_SQL = _LOADED + """
+, d AS (SELECT month_id, count(*) AS n FROM (SELECT arrival_date, min(month_id) AS month_id FROM loaded GROUP BY ALL) GROUP BY ALL),
+r AS (SELECT month_id, count(*) AS n FROM (SELECT airline, flight_number, port_id, min(month_id) AS month_id
+      FROM loaded GROUP BY ALL) GROUP BY ALL),
+v AS (SELECT month_id, count(*) AS n FROM (SELECT citizenship_id, residence_id, age_id, gender_id, visa_id, stay_id,
+      address_id, min(month_id) AS month_id FROM loaded GROUP BY ALL) GROUP BY ALL),
+m AS (SELECT CAST(range AS INTEGER) AS month_id FROM range(1, 13)),
+j AS (SELECT m.month_id, COALESCE(d.n, 0) AS nd, COALESCE(r.n, 0) AS nr, COALESCE(v.n, 0) AS nv
+      FROM m LEFT JOIN d USING (month_id) LEFT JOIN r USING (month_id) LEFT JOIN v USING (month_id))
+SELECT month_id, CAST(nd AS BIGINT) AS new_dates, CAST(nr AS BIGINT) AS new_routes,
+       CAST(nv AS BIGINT) AS new_visitor_categories,
+       CAST(sum(nr) OVER (ORDER BY month_id) AS BIGINT) AS total_routes,
+       CAST(sum(nv) OVER (ORDER BY month_id) AS BIGINT) AS total_visitor_categories
+FROM j
+"""
+
+REPEAT_VISITORS_SQL = """
+SELECT CAST(trips AS BIGINT) AS trips, CAST(count(*) AS BIGINT) AS visitors
+FROM (SELECT admnum, count(DISTINCT arrdate) AS trips FROM arrival_records
+      WHERE i94mode = 1 AND admnum IS NOT NULL GROUP BY admnum)
+GROUP BY trips
+"""
+
+LATE_RECORDS_REPORT_SQL = """
+WITH r AS (
+  SELECT TRY_CAST(i94yr AS INTEGER) AS file_year, TRY_CAST(i94mon AS INTEGER) AS file_month,
+         DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS arrival_date
+  FROM arrival_records)
+SELECT file_year, file_month, CAST(year(arrival_date) AS INTEGER) AS arrival_year,
+       CAST(month(arrival_date) AS INTEGER) AS arrival_month, CAST(count(*) AS BIGINT) AS records,
+       CAST(max(make_date(file_year, file_month, 1) - arrival_date) AS INTEGER) AS max_lag_days
+FROM r WHERE NOT (year(arrival_date) = file_year AND month(arrival_date) = file_month)
+GROUP BY ALL
+"""
+
+DUPLICATE_RECORDS_REPORT_SQL = """
+WITH d AS (SELECT i94yr, i94mon, count(*) AS distinct_records FROM (SELECT DISTINCT * FROM arrival_records) GROUP BY ALL),
+a AS (SELECT i94yr, i94mon, count(*) AS records FROM arrival_records GROUP BY ALL),
+c AS (SELECT i94yr, i94mon, count(*) AS copied_identities FROM
+      (SELECT i94yr, i94mon, cicid FROM arrival_records GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL)
+SELECT a.i94yr, a.i94mon, CAST(records AS BIGINT) AS records, CAST(distinct_records AS BIGINT) AS distinct_records,
+       CAST(records - distinct_records AS BIGINT) AS copies, CAST(COALESCE(copied_identities, 0) AS BIGINT) AS copied_identities
+FROM a JOIN d ON a.i94yr IS NOT DISTINCT FROM d.i94yr AND a.i94mon IS NOT DISTINCT FROM d.i94mon
+LEFT JOIN c ON a.i94yr IS NOT DISTINCT FROM c.i94yr AND a.i94mon IS NOT DISTINCT FROM c.i94mon
+"""
+
+OVERSTAYS_BY_VISATYPE_SQL = """
+WITH r AS (
+  SELECT visatype,
+         DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) AS dep,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN try_strptime(dtaddto, '%m%d%Y')::DATE END AS until
+  FROM arrival_records WHERE i94mode = 1)
+SELECT visatype, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE dep IS NOT NULL AND until IS NOT NULL) AS BIGINT) AS checked,
+       CAST(count(*) FILTER (WHERE dep IS NOT NULL AND until IS NOT NULL AND dep > until) AS BIGINT) AS overstays,
+       CAST(count(*) FILTER (WHERE dep IS NOT NULL AND until IS NOT NULL AND dep > until) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE dep IS NOT NULL AND until IS NOT NULL), 0) AS share
+FROM r GROUP BY visatype
+"""
+
+VISITOR_TRIP_GAPS_SQL = """
+WITH t AS (SELECT admnum, arrdate, max(depdate) AS dep FROM arrival_records
+           WHERE i94mode = 1 AND admnum IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, count(*) OVER (PARTITION BY admnum) AS trips,
+             row_number() OVER (PARTITION BY admnum ORDER BY arrdate) AS trip_no,
+             lag(dep) OVER (PARTITION BY admnum ORDER BY arrdate) AS prev FROM t)
+SELECT admnum, CAST(trip_no AS INTEGER) AS trip_no,
+       DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
+       DATE '1960-01-01' + TRY_CAST(trunc(dep) AS INTEGER) AS departure_date,
+       CAST((DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER))
+            - (DATE '1960-01-01' + TRY_CAST(trunc(prev) AS INTEGER)) AS INTEGER) AS gap_days
+FROM n WHERE trips >= 2
+"""
+
+GLOBAL_AGGREGATES_SQL = """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM arrival_records) AS rows,
+       (SELECT sum(count) FROM arrival_records) AS total_count,
+       (SELECT DATE '1960-01-01' + TRY_CAST(trunc(max(arrdate)) AS INTEGER) FROM arrival_records) AS latest_arrival,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT airline, fltno, i94port, arrdate FROM arrival_records)) AS flights,
+       (SELECT CAST(count(DISTINCT admnum) AS BIGINT) FROM arrival_records) AS visitors
+"""
+
+VISA_CODE_CONSISTENCY_SQL = """
+SELECT i94visa, visatype, CAST(count(*) AS BIGINT) AS records,
+       count(*) / sum(count(*)) OVER (PARTITION BY i94visa) AS share_of_visa
+FROM arrival_records GROUP BY i94visa, visatype
+"""
+
+AGE_BIRTH_YEAR_CHECK_SQL = """
+SELECT TRY_CAST(trunc(i94yr - biryear - i94bir) AS INTEGER) AS difference, CAST(count(*) AS BIGINT) AS records
+FROM arrival_records WHERE i94bir IS NOT NULL AND biryear IS NOT NULL AND i94yr IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_TEMPERATURE_MATRIX_SQL = """
+WITH p AS (
+  SELECT country, state, CAST(year(dt) AS INTEGER) AS year,
+""" + ",\n".join(
+    f"    max(average_temperature) FILTER (WHERE month(dt) = {m}) AS m{m:02d}" for m in range(1, 13)
+) + """
+  FROM state_temperatures GROUP BY ALL)
+SELECT *, CAST(""" + " + ".join(f"(m{m:02d} IS NOT NULL)::INTEGER" for m in range(1, 13)) + """ AS INTEGER) AS months_present
+FROM p
+"""
+
+RECONCILE_TOTALS_SQL = _LOADED + """
+SELECT d.detail_rows, f.fact_visitors, d.detail_rows - f.fact_visitors AS difference
+FROM (SELECT CAST(count(*) AS BIGINT) AS detail_rows FROM arrival_records WHERE i94yr = 2016 AND i94mode = 1) d,
+     (SELECT CAST(count(*) AS BIGINT) AS fact_visitors FROM loaded) f
+"""

@@ -115,6 +115,52 @@ class LookupSet:
         self._checked.clear()
 
 
+class PublishedLookups(LookupSet):
+    """The lookups of a lake, staged copy first (what monthly loads enrich from).
+
+    A lookup whose checks failed stays in staging; loads still use that staged
+    copy, and fall back to the published one when nothing is staged.
+    """
+
+    def __init__(self, lake, inputs: Inputs):
+        super().__init__(inputs)
+        self.lake = lake
+
+    def _published(self, name: str) -> DataFrame:
+        from lakestar.plans import catalog
+
+        ds = {d.name: d for d in catalog.LOOKUPS}[name]
+        return self.lake.read_staged_first(ds)
+
+    @cached_property
+    def states(self) -> DataFrame:
+        return self._published("states")
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return self._published("country")
+
+    @cached_property
+    def ports(self) -> DataFrame:
+        return self._published("ports")
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return self._published("airports")
+
+    @cached_property
+    def demographics(self) -> DataFrame:
+        return self._published("demographics")
+
+    @cached_property
+    def climates(self) -> DataFrame:
+        return self._published("temperatures")
+
+    @cached_property
+    def ports_to_airports(self) -> DataFrame:
+        return self._published("ports_to_airports")
+
+
 def _one_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Guard against repeated lookup keys: keep one row per key, deterministically."""
     return best_per_group(df, [key], [F.col(order).asc_nulls_last()])

@@ -407,3 +407,96 @@ def sample_flights(
     pop = raw.where((F.col("i94yr") == A.YEAR) & (F.col("i94mon") == month) & (F.col("i94mode") == A.AIR))
     s = cluster_sample(pop, ["airline", "fltno", "arrdate"], fraction, seed)
     return s.select("airline", "fltno", "arrdate", "cicid", "i94port", "i94res", "i94bir")
+
+
+# ----------------------------------------------------------------- lake loads (write to the lake)
+def _loader(spark: SparkSession, folder: str, name: str):
+    from lakestar.plans.loads import StarLoader
+    from lakestar.sources.lake import Lake, lake_root
+
+    return StarLoader(spark, Lake(spark, lake_root(spark, name)), Inputs(spark, folder))
+
+
+def initial_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the empty star and publish the seven checked lookups; one status row per lookup."""
+    loader = _loader(spark, folder, "initial-load")
+    results = loader.initial_load()
+    rows = [(r.table_name, r.rows, r.passed, r.published) for r in results]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, passed boolean, published boolean")
+
+
+def monthly_load(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Load months 1..month in order into an empty star; rows stored per star table."""
+    loader = _loader(spark, folder, "monthly-load")
+    loader.initial_load()
+    loader.load_months(range(1, month + 1))
+    return loader.star_counts()
+
+
+def load_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the twelve months of the year, resuming after a stop; one row per month."""
+    loader = _loader(spark, folder, "load-year")
+    loader.initial_load()
+    loader.load_months(A.MONTHS)
+    return loader.month_summary()
+
+
+def stage_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each monthly file as Parquet partitioned by file year and month."""
+    from lakestar.plans.raw import stage_raw_arrivals as land
+    from lakestar.sources.lake import Lake, lake_root
+
+    lake = Lake(spark, lake_root(spark, "raw"))
+    raw = land(lake, Inputs(spark, folder).arrivals)
+    return raw.select("year", "month", "cicid", "i94port", "arrdate", "i94mode", "admnum")
+
+
+# ----------------------------------------------------------------- streaming
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
+    """Land the monthly files in a fresh raw zone; return (raw zone, sink, checkpoint) folders."""
+    import os
+
+    from lakestar.plans.raw import RAW_ARRIVALS
+    from lakestar.plans.raw import stage_raw_arrivals as land
+    from lakestar.sources.lake import Lake, lake_root
+
+    lake = Lake(spark, lake_root(spark, name))
+    land(lake, Inputs(spark, folder).arrivals)
+    return lake.path(RAW_ARRIVALS), os.path.join(lake.root, "stream", "sink"), os.path.join(lake.root, "stream", "checkpoint")
+
+
+def stream_clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean air arrivals continuously from landed files (run here until all landed files are done)."""
+    from lakestar.streaming import arrivals as S
+
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-clean")
+    S.clean(spark, raw, sink, ck).awaitTermination()
+    return S.read_clean(spark, sink)
+
+
+def stream_daily_port_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running daily air-arrival counts per port, late records included."""
+    from lakestar.streaming import arrivals as S
+
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-port-counts")
+    S.daily_port_counts(spark, raw, sink, ck).awaitTermination()
+    return S.read_daily_port_counts(spark, sink)
+
+
+def stream_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record identity of the streamed records."""
+    from lakestar.streaming import arrivals as S
+
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-dedup")
+    S.dedup(spark, raw, sink, ck).awaitTermination()
+    return S.read_dedup(spark, sink).select("i94yr", "i94mon", "cicid", "i94port", "arrdate", "admnum")
+
+
+def stream_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined streamed air rows whose port or residence code the lookups lack."""
+    from lakestar.streaming import arrivals as S
+
+    _, lk = _setup(spark, folder)
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-unknown-codes")
+    S.unknown_codes(spark, raw, lk.checked("ports").df, lk.checked("countries").df, sink, ck).awaitTermination()
+    return S.read_quarantine(spark, sink).select("i94yr", "i94mon", "cicid", "i94port", "i94res", "reason")

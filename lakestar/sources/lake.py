@@ -91,12 +91,12 @@ class Lake:
 
     def staging_path(self, ds: Dataset, batch: str | None = None) -> str:
         base = self.path(ds, "staging")
-        return os.path.join(base, f"batch={batch}") if batch else base
+        return os.path.join(base, f"load={batch}") if batch else base
 
     # -- reading -----------------------------------------------------------
     def read(self, ds: Dataset, area: str | None = None) -> DataFrame:
         reader = self.spark.read
-        if ds.schema is not None and not ds.partition_by:
+        if ds.schema is not None:
             reader = reader.schema(ds.schema)
         return reader.parquet(self.path(ds, area))
 

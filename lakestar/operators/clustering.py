@@ -23,7 +23,7 @@ def fit_assign(
     df: DataFrame,
     feature_cols: Sequence[str],
     k: int,
-    seeds: Sequence[int] = (1, 2, 3, 4, 5),
+    seeds: Sequence[int] = (1, 2, 3),
     max_iter: int = 100,
     cluster_col: str = "_cluster",
 ) -> DataFrame:
@@ -53,7 +53,7 @@ def segment(
     k: int,
     id_col: str,
     order_by,
-    seeds: Sequence[int] = (1, 2, 3, 4, 5),
+    seeds: Sequence[int] = (1, 2, 3),
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster rows and number the clusters by ``order_by(centroid_table)``.
 

@@ -85,8 +85,14 @@ CLIMATE_YEAR = 2012
 STOP_WORDS = 50
 
 
-def code_pairs(label_lines: DataFrame, section: str) -> DataFrame:
-    return extract_code_lists(label_lines).where(F.col("section") == section)
+def code_pairs(pairs: DataFrame, section: str) -> DataFrame:
+    """The pairs of one section (all files) of an extracted code-list table."""
+    return pairs.where(F.col("section") == section)
+
+
+def code_list(label_lines: DataFrame) -> DataFrame:
+    """All code pairs of the label files (see :mod:`lakestar.operators.codelists`)."""
+    return extract_code_lists(label_lines)
 
 
 # ---------------------------------------------------------------- states
@@ -102,9 +108,12 @@ def clean_states(state_list: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- countries
-def clean_countries(label_lines: DataFrame) -> DataFrame:
-    """country: country_id (int code), country (label, untrimmed; 582 is MEXICO)."""
-    pairs = code_pairs(label_lines, "I94CIT")
+def clean_countries(pairs: DataFrame) -> DataFrame:
+    """country: country_id (int code), country (label, untrimmed; 582 is MEXICO).
+
+    ``pairs`` is the extracted code-list table (:func:`code_list`).
+    """
+    pairs = code_pairs(pairs, "I94CIT")
     cid = F.col("code").try_cast("int")
     name = F.col("label")
     for code, fixed in COUNTRY_NAME_FIXES.items():
@@ -113,8 +122,8 @@ def clean_countries(label_lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- ports
-def _port_candidates(label_lines: DataFrame) -> DataFrame:
-    pairs = code_pairs(label_lines, "I94PORT").select(
+def _port_candidates(pairs: DataFrame) -> DataFrame:
+    pairs = code_pairs(pairs, "I94PORT").select(
         F.trim("code").alias("port_id"), F.trim("label").alias("label")
     )
     drop = F.col("port_id").isin(PORT_DROP_CODES)
@@ -137,13 +146,14 @@ def _direct_ports(candidates: DataFrame) -> DataFrame:
     return df.select("port_id", state.alias("state_id"), name.alias("name"))
 
 
-def clean_ports(label_lines: DataFrame, states: DataFrame) -> DataFrame:
+def clean_ports(pairs: DataFrame, states: DataFrame) -> DataFrame:
     """ports: port_id, state_id, name -- US ports with a known state.
 
-    Codes labelled ``Collapsed (X) ...`` take the name and state of X when X
+    ``pairs`` is the extracted code-list table (:func:`code_list`).  Codes
+    labelled ``Collapsed (X) ...`` take the name and state of X when X
     survived the repairs (one hop).
     """
-    candidates = _port_candidates(label_lines)
+    candidates = _port_candidates(pairs)
     direct = _direct_ports(candidates)
     aliases = candidates.where(F.col("label").rlike(ALIAS_PATTERN)).select(
         "port_id", F.regexp_extract("label", ALIAS_PATTERN, 1).alias("_target")

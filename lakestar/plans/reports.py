@@ -29,6 +29,9 @@ def _count(alias: str = "visitors"):
 
 
 def _port_states(lookups: LookupSet, *cols: str) -> DataFrame:
+    """Port to destination attributes; state columns come from the slim port-state lookup."""
+    if all(c in ("dst_state_id", "dst_state_name") for c in cols):
+        return lookups.side("port_states", "port_id", *cols)
     return lookups.side("port_destinations", "port_id", *cols)
 
 

@@ -68,11 +68,11 @@ class LookupSet:
 
     @cached_property
     def countries(self) -> DataFrame:
-        return L.clean_countries(self.inputs.label_lines)
+        return L.clean_countries(self.checked("code_pairs").df)
 
     @cached_property
     def ports(self) -> DataFrame:
-        return L.clean_ports(self.inputs.label_lines, self.checked("states").df)
+        return L.clean_ports(self.checked("code_pairs").df, self.checked("states").df)
 
     @cached_property
     def airports(self) -> DataFrame:
@@ -90,6 +90,11 @@ class LookupSet:
     def ports_to_airports(self) -> DataFrame:
         return L.match_ports(self.checked("ports").df, self.airports, self.stop_words)
 
+    @cached_property
+    def port_states(self) -> DataFrame:
+        """Per matched port, its airport's state: port_id, dst_state_id, dst_state_name."""
+        return port_states(self.checked("ports_to_airports").df, self.airports, self.checked("states").df)
+
     @cached_property
     def port_destinations(self) -> DataFrame:
         return port_destinations(
@@ -166,6 +171,22 @@ def _one_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return best_per_group(df, [key], [F.col(order).asc_nulls_last()])
 
 
+def port_states(ports_to_airports: DataFrame, airports: DataFrame, states: DataFrame) -> DataFrame:
+    """Per matched port, the state of its airport (one row per port)."""
+    st = _one_per_key(states, "state_id", "name").select(
+        F.col("state_id").alias("_airport_state"),
+        F.col("state_id").alias("dst_state_id"),
+        F.col("name").alias("dst_state_name"),
+    )
+    ap = airports.select("airport_id", F.col("state_id").alias("_airport_state"))
+    return (
+        ports_to_airports.select("port_id", "airport_id")
+        .join(ap, "airport_id", "left")
+        .join(F.broadcast(st), "_airport_state", "left")
+        .select("port_id", "dst_state_id", "dst_state_name")
+    )
+
+
 def port_destinations(
     ports_to_airports: DataFrame,
     airports: DataFrame,

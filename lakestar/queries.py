@@ -68,7 +68,7 @@ def clean_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return L.clean_countries(Inputs(spark, folder).label_lines)
+    return L.clean_countries(L.code_list(Inputs(spark, folder).label_lines))
 
 
 def clean_ports(spark: SparkSession, folder: str) -> DataFrame:

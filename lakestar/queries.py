@@ -500,3 +500,47 @@ def stream_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     raw, sink, ck = _stream_dirs(spark, folder, "stream-unknown-codes")
     S.unknown_codes(spark, raw, lk.checked("ports").df, lk.checked("countries").df, sink, ck).awaitTermination()
     return S.read_quarantine(spark, sink).select("i94yr", "i94mon", "cicid", "i94port", "i94res", "reason")
+
+
+# ----------------------------------------------------------------- reference SQL for the profiles
+# DuckDB SQL over the input tables (as views) stating what the profiling jobs
+# above compute; the tests compare the Spark jobs with it.
+PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) > 0 AS has_nulls, "
+    f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS null_pct FROM arrival_records"
+    for c in ARRIVAL_SCHEMA.fieldNames()
+)
+
+PROFILE_DUPLICATES_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM arrival_records GROUP BY ALL)
+SELECT i94yr, i94mon, cicid, CAST(sum(n) AS BIGINT) AS occurrences, count(*) = 1 AS identical
+FROM v GROUP BY i94yr, i94mon, cicid HAVING sum(n) > 1
+"""
+
+PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max FROM (SELECT CAST({expr} AS DOUBLE) AS v FROM arrival_records)"""
+    for name, expr in [
+        ("i94bir", "i94bir"), ("arrdate", "arrdate"), ("depdate", "depdate"), ("biryear", "biryear"),
+        ("stay_days", "depdate - arrdate"),
+    ]
+)
+
+PROFILE_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS rows,
+       count(*) / sum(count(*)) OVER () AS share FROM arrival_records WHERE {c} IS NOT NULL GROUP BY {c}"""
+    for c in ["gender", "visatype", "entdepa", "entdepd", "matflag", "airline", "i94addr"]
+)
+
+PROFILE_COMPLETENESS_SQL = """
+WITH s AS (
+  SELECT country, CAST(year(dt) AS INTEGER) AS year, state,
+         count(DISTINCT month(dt)) FILTER (WHERE average_temperature IS NOT NULL) AS months,
+         max(dt) FILTER (WHERE average_temperature IS NOT NULL) AS latest
+  FROM state_temperatures GROUP BY ALL)
+SELECT country, year, CAST(count(*) AS BIGINT) AS regions, CAST(sum(months) AS BIGINT) AS months_present,
+       CAST(count(*) * 12 AS BIGINT) AS expected, CAST(count(*) FILTER (WHERE months = 12) AS BIGINT) AS complete_regions,
+       max(latest) AS latest_dt
+FROM s GROUP BY country, year
+"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lakestar import queries as Q
 from lakestar.plans import arrivals, reports
 
-from .conftest import duck_rows, normalized
+from .conftest import data_dir, duck_rows, normalized
 
 CASES = {
     "clean_arrivals": arrivals.CLEAN_ARRIVALS_APRIL_SQL,
@@ -29,13 +31,20 @@ CASES = {
     "age_birth_year_check": reports.AGE_BIRTH_YEAR_CHECK_SQL,
     "monthly_temperature_matrix": reports.MONTHLY_TEMPERATURE_MATRIX_SQL,
     "reconcile_totals": reports.RECONCILE_TOTALS_SQL,
+    "profile_nulls": Q.PROFILE_NULLS_SQL,
+    "profile_duplicates": Q.PROFILE_DUPLICATES_SQL,
+    "profile_numeric": Q.PROFILE_NUMERIC_SQL,
+    "profile_value_counts": Q.PROFILE_VALUE_COUNTS_SQL,
+    "profile_completeness": Q.PROFILE_COMPLETENESS_SQL,
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(spark, sf001, name):
-    df = getattr(Q, name)(spark, sf001)
+def test_report_matches_sql(spark, folder, name):
+    path = os.path.join(data_dir(), folder)
+    df = getattr(Q, name)(spark, path)
     got = normalized(df.collect())
-    want = normalized(duck_rows(sf001, CASES[name]))
+    want = normalized(duck_rows(path, CASES[name]))
     assert len(got) == len(want)
     assert got == want

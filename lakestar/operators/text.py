@@ -11,8 +11,6 @@ cost of recall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +90,12 @@ def minhash_bands(sets: DataFrame, id_col: str, block_col: str, bands: int, rows
     expressions on each row; only the band rows are exploded.
     """
     n = bands * rows_per_band
-    mins = [
-        F.array_min(F.transform("tokens", lambda t, i=i: F.xxhash64(F.lit(seed), F.lit(i), t))) for i in range(n)
-    ]
+
+    def hash_function(i: int):
+        # One argument only: a two-argument lambda would receive the element's index.
+        return lambda t: F.xxhash64(F.lit(seed), F.lit(i), t)
+
+    mins = [F.array_min(F.transform("tokens", hash_function(i))) for i in range(n)]
     band_values = [
         F.xxhash64(F.lit(b), *mins[b * rows_per_band : (b + 1) * rows_per_band]) for b in range(bands)
     ]
@@ -131,9 +132,3 @@ def approximate_similarity_join(
     return pairs.select(left_id, right_id, block_col, distance.alias("distance")).where(
         F.col("distance") < max_distance
     )
-
-
-def remove_words(tokens: str | Column, words: Sequence[str]) -> Column:
-    """Drop listed words from a token array."""
-    arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return F.array_except(col(tokens), arr)

@@ -53,3 +53,23 @@ def test_match_ports(inputs, n_stop):
         n_stop,
     )
     assert got == {k: (a, round(d, 9)) for k, (a, d) in want.items()}
+
+
+@pytest.mark.parametrize("n_stop", [5, 50])
+def test_match_ports_lsh_recall(inputs, n_stop):
+    states = L.clean_states(inputs.states)
+    ports = L.clean_ports(L.code_list(inputs.label_lines), states)
+    airports = L.clean_airports(inputs.airports, states)
+    cands = {(r["port_id"], r["airport_id"]): r["distance"] for r in L.match_candidates(ports, airports, n_stop).collect()}
+    exact = {r["port_id"]: r["airport_id"] for r in L.match_ports(ports, airports, n_stop).collect()}
+    lsh = L.match_ports_lsh(ports, airports, n_stop, seed=3).collect()
+    assert len({r["port_id"] for r in lsh}) == len(lsh)
+    for r in lsh:
+        assert (r["port_id"], r["airport_id"]) in cands
+        assert abs(cands[(r["port_id"], r["airport_id"])] - r["distance"]) < 1e-12
+    got = {r["port_id"]: r["airport_id"] for r in lsh}
+    if exact:
+        assert sum(p in got for p in exact) >= 0.9 * len(exact)
+        assert sum(got.get(p) == a for p, a in exact.items()) >= 0.8 * len(exact)
+    again = sorted(tuple(r) for r in L.match_ports_lsh(ports, airports, n_stop, seed=3).collect())
+    assert again == sorted(tuple(r) for r in lsh)

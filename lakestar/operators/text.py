@@ -111,7 +111,7 @@ def approximate_similarity_join(
     right_id: str,
     block_col: str,
     seed: int = 7,
-    bands: int = 48,
+    bands: int = 160,
     rows_per_band: int = 1,
     max_distance: float = 1.0,
 ) -> DataFrame:

@@ -324,7 +324,7 @@ def match_ports_lsh(
     airports: DataFrame,
     stop_words: int = STOP_WORDS,
     seed: int = 7,
-    bands: int = 48,
+    bands: int = 160,
     rows_per_band: int = 1,
 ) -> DataFrame:
     """Like :func:`match_ports`, with candidates from a seeded MinHash join."""

@@ -132,3 +132,10 @@ def approximate_similarity_join(
     return pairs.select(left_id, right_id, block_col, distance.alias("distance")).where(
         F.col("distance") < max_distance
     )
+
+
+def hash_terms(df: DataFrame, tokens_col: str = "tokens", out_col: str = "terms", num_features: int = 1 << 18) -> DataFrame:
+    """Token arrays to sparse term-count vectors (``pyspark.ml`` hashing trick)."""
+    from pyspark.ml.feature import HashingTF
+
+    return HashingTF(inputCol=tokens_col, outputCol=out_col, numFeatures=num_features).transform(df)

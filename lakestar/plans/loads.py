@@ -120,9 +120,13 @@ class StarLoader:
         return results
 
     # -- monthly load ------------------------------------------------------------
-    def load_month(self, month: int, year: int = A.YEAR) -> list[GateResult]:
+    def load_month(
+        self, month: int, year: int = A.YEAR, lookups: star.PublishedLookups | None = None
+    ) -> list[GateResult]:
+        """Load one month; ``lookups`` lets a backfill share one set of lookups across months."""
         b = batch_name(year, month)
-        lk = star.PublishedLookups(self.lake, self.inputs)
+        own = lookups is None
+        lk = lookups if lookups is not None else star.PublishedLookups(self.lake, self.inputs)
         results = []
 
         clean = A.clean_arrivals(self.inputs.arrivals, month, year)
@@ -149,13 +153,13 @@ class StarLoader:
             res = self.gate(ds, new_rows, batch=b, checked=old_and_new)
             results.append(res)
             if not res.passed:
-                lk.release()
-                return results
-
-        fact = star.fact_rows(loaded)
-        parents = {d.name: self.lake.read(d) for d in (catalog.TIME_DIM, catalog.ROUTE_DIM, catalog.VISITOR_DIM)}
-        results.append(self.gate(catalog.FLIGHT_FACT, fact, parents, batch=b))
-        lk.release()
+                break
+        else:
+            fact = star.fact_rows(loaded)
+            parents = {d.name: self.lake.read(d) for d in (catalog.TIME_DIM, catalog.ROUTE_DIM, catalog.VISITOR_DIM)}
+            results.append(self.gate(catalog.FLIGHT_FACT, fact, parents, batch=b))
+        if own:
+            lk.release()
         return results
 
     # -- progress and resume -------------------------------------------------------
@@ -174,10 +178,18 @@ class StarLoader:
     def load_months(self, months: Iterable[int], year: int = A.YEAR) -> dict[int, list[GateResult]]:
         """Load months in order, skipping months already recorded as finished."""
         done: dict[int, list[GateResult]] = {}
+        lookups = star.PublishedLookups(self.lake, self.inputs)
+        try:
+            self._load_in_order(months, year, lookups, done)
+        finally:
+            lookups.release()
+        return done
+
+    def _load_in_order(self, months, year, lookups, done) -> None:
         for m in months:
             if self._is_finished(year, m):
                 continue
-            results = self.load_month(m, year)
+            results = self.load_month(m, year, lookups)
             done[m] = results
             refused = [r for r in results if r.table_name != catalog.IMMIGRATION.name and not r.published]
             if refused:
@@ -187,7 +199,6 @@ class StarLoader:
                 )
                 raise RuntimeError(f"month {m} not published, checks failed: {detail}")
             self._mark_finished(year, m)
-        return done
 
     # -- what is stored ------------------------------------------------------------
     def star_counts(self) -> DataFrame:
@@ -234,3 +245,19 @@ class StarLoader:
             F.col("air_rows").cast("long"),
             F.col("late_rows").cast("long"),
         )
+
+    def wide_view(self) -> DataFrame:
+        """The published fact joined to the published dimensions on their surrogate keys."""
+        fact = self.lake.read(catalog.FLIGHT_FACT).select("time_id", "route_id", "visitor_id", "num_visitors")
+        df = star.star_join(
+            fact,
+            [
+                (self.lake.read(catalog.TIME_DIM), "time_id", ["date", "weekday", "weekend"]),
+                (self.lake.read(catalog.ROUTE_DIM), "route_id", ["airline", "flight_number", "port_id", "dst_state_name"]),
+                (self.lake.read(catalog.VISITOR_DIM), "visitor_id", ["residence", "age", "visa", "stay"]),
+            ],
+        )
+        return df.select(
+            "date", "weekday", "weekend", "airline", "flight_number", "port_id", "dst_state_name",
+            "residence", "age", "visa", "stay", "num_visitors",
+        )

@@ -304,10 +304,12 @@ def visitor_rows(visitor_keys: DataFrame, lookups: LookupSet) -> DataFrame:
     )
 
 
-def fact_rows(loaded: DataFrame) -> DataFrame:
+def fact_rows(loaded: DataFrame, fill_std: float | None = None) -> DataFrame:
     """Flight fact: one row per (arrival_date, route key, visitor key) with visitor measures.
 
     Keeps ``year`` and ``month_id`` of the arrival date as partition columns.
+    Deviations of fewer than two values are NULL unless ``fill_std`` gives a
+    value to put there instead.
     """
     grouped = loaded.groupBy("year", "month_id", "arrival_date", *ROUTE_KEY, *VISITOR_KEY).agg(
         F.count(F.lit(1)).alias("num_visitors"),
@@ -316,6 +318,8 @@ def fact_rows(loaded: DataFrame) -> DataFrame:
         F.avg("stay").alias("stay_avg"),
         F.stddev_samp("stay").alias("stay_std"),
     )
+    if fill_std is not None:
+        grouped = grouped.fillna(float(fill_std), ["age_std", "stay_std"])
     return grouped.select(
         "year",
         "month_id",
@@ -356,3 +360,11 @@ def wide_view(fact: DataFrame, lookups: LookupSet) -> DataFrame:
         stay_label("stay_id").alias("stay"),
         "num_visitors",
     )
+
+
+def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str, list[str]]]) -> DataFrame:
+    """Join the fact to each ``(dimension, key, columns)`` on the key; rows without a match vanish."""
+    df = fact
+    for dim, key, cols in dimensions:
+        df = df.join(dim.select(key, *cols), key)
+    return df

@@ -74,6 +74,7 @@ class Dataset:
     mode: str = "overwrite"
     files: int | None = None
     checks: tuple[Check, ...] = field(default_factory=tuple)
+    writable: bool = True
 
 
 class Lake:
@@ -169,5 +170,10 @@ class Lake:
             w = w.partitionBy(*ds.partition_by)
         w.parquet(self.path(ds))
 
-    def save(self, df: DataFrame, ds: Dataset, area: str | None = None, mode: str | None = None) -> None:
+    def save(
+        self, df: DataFrame, ds: Dataset, area: str | None = None, mode: str | None = None, force: bool = False
+    ) -> None:
+        """Write ``df`` to the dataset's home (or ``area``); read-only datasets need ``force``."""
+        if not ds.writable and not force:
+            raise PermissionError(f"{ds.name} is read-only; pass force=True to write it")
         self._writer(self.conform(df, ds), ds, mode or ds.mode).parquet(self.path(ds, area))

@@ -12,15 +12,11 @@ from lakestar.plans.loads import StarLoader
 from lakestar.sources.lake import Lake
 from lakestar.sources.tables import Inputs
 
-from .conftest import data_dir
+from .conftest import data_dir, normalized
 
 
 def snapshot(loader):
-    out = {}
-    for ds in catalog.STAR:
-        df = loader.lake.read(ds)
-        out[ds.name] = sorted(tuple(r) for r in df.collect())
-    return out
+    return {ds.name: normalized(loader.lake.read(ds).collect()) for ds in catalog.STAR}
 
 
 def test_rerun_and_resume(spark):
@@ -47,3 +43,18 @@ def test_rerun_and_resume(spark):
         assert s["visitors"] + s["late_rows"] == s["air_rows"]
     fact = a.lake.read(catalog.FLIGHT_FACT)
     assert fact.where(F.col("month_id") > 3).count() == 0
+
+
+def test_lake_wide_view_matches_lookup_view(spark):
+    from lakestar.plans import star
+    from lakestar.plans.arrivals import loaded_arrivals
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    inputs = Inputs(spark, folder)
+    loader = StarLoader(spark, Lake(spark, tempfile.mkdtemp(prefix="lake-w-", dir="/tmp")), inputs)
+    loader.initial_load()
+    loader.load_months(range(1, 13))
+    via_keys = normalized(loader.wide_view().collect())
+    lk = star.LookupSet(inputs)
+    via_lookups = normalized(star.wide_view(star.fact_rows(loaded_arrivals(inputs.arrivals)), lk).collect())
+    assert via_keys == via_lookups

@@ -69,6 +69,16 @@ def test_segment_cities_runs_and_names(spark):
     for r in rows:
         names.setdefault(r["ethnicity_id"], set()).add(r["ethnicity"])
     assert all(len(v) == 1 for v in names.values())
+    # A converged k-means: centroids are members' means, every city sits with its nearest centroid.
+    feats = ["native", "asian", "black", "latino", "white"]
+    members = {}
+    for r in rows:
+        members.setdefault(r["ethnicity_id"], []).append([r[f] for f in feats])
+    cents = {k: [sum(col) / len(v) for col in zip(*v)] for k, v in members.items()}
+    for r in rows:
+        x = [r[f] for f in feats]
+        d = {k: sum((a - b) ** 2 for a, b in zip(x, c)) for k, c in cents.items()}
+        assert d[r["ethnicity_id"]] <= min(d.values()) + 1e-12
 
 
 LABEL_TEXT = [
@@ -125,3 +135,25 @@ def test_export_documents_round_trip(spark):
     parsed = json.loads(text[0]["value"])
     assert parsed["ORIGIN"] == [["101", "NORTHLAND"], ["102", "SOUTHLAND"]]
     assert parsed["GATE"][0] == ["AAA", "ALPHA, SA   "]
+
+
+def test_segment_climates_on_tables(spark):
+    inputs = Inputs(spark, os.path.join(data_dir(), "sf0.01"))
+    states = L.clean_states(inputs.states)
+    vectors = {r["state_id"]: [r[f"m{m}"] for m in range(1, 13)] for r in
+               L.climate_vectors(inputs.temperatures, states).where("complete").collect()}
+    rows = L.segment_climates(inputs.temperatures, states).collect()
+    assert {r["state_id"] for r in rows} == set(vectors)
+    left_out = {r["state_id"] for r in L.incomplete_climate_states(inputs.temperatures, states).collect()}
+    assert not left_out & set(vectors)
+    members = {}
+    for r in rows:
+        assert r["climate"] == L.CLIMATES[r["climate_id"]]
+        members.setdefault(r["climate_id"], []).append(vectors[r["state_id"]])
+    cents = {k: [sum(c) / len(v) for c in zip(*v)] for k, v in members.items()}
+    means = [sum(cents[k]) / 12 for k in sorted(cents)]
+    assert means == sorted(means)
+    for r in rows:
+        x = vectors[r["state_id"]]
+        d = {k: sum((a - b) ** 2 for a, b in zip(x, c)) for k, c in cents.items()}
+        assert d[r["climate_id"]] <= min(d.values()) + 1e-9

@@ -99,11 +99,13 @@ def run_checks(
             if c.parent not in parents:
                 raise KeyError(f"{table_name}: no parent table {c.parent!r} for a foreign key check")
             parent = parents[c.parent].select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(c.parent_columns)])
-            cond = [df[col] == parent[f"_p{i}"] for i, col in enumerate(c.columns)]
-            # A NULL child key matches no parent and counts as a violation.
-            orphans = df.select(*c.columns).join(parent.distinct(), cond, "left_anti")
+            # Child keys are counted first, so the anti join sees each key once;
+            # a NULL child key matches no parent and counts as a violation.
+            keys = df.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_rows"))
+            cond = [keys[col] == parent[f"_p{i}"] for i, col in enumerate(c.columns)]
+            orphans = keys.join(parent.distinct(), cond, "left_anti")
             parts.append(
-                orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+                orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violations")).select(
                     F.lit("foreign_key").alias("check_name"),
                     F.lit(",".join(c.columns)).alias("column_name"),
                     "violations",

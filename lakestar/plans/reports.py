@@ -229,20 +229,21 @@ def late_records_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_records_report(raw: DataFrame) -> DataFrame:
-    distinct_rows = raw.groupBy(*raw.columns).agg(_rows().alias("_n"))
-    per_file = distinct_rows.groupBy("i94yr", "i94mon").agg(
+    """One scan: rows grouped by their full content, then rolled up per identity and per file."""
+    variants = raw.groupBy(*raw.columns).agg(_rows().alias("_n"))
+    per_file = variants.groupBy("i94yr", "i94mon").agg(
         F.sum("_n").alias("records"), _rows().alias("distinct_records")
     )
     ids = (
-        raw.groupBy("i94yr", "i94mon", "cicid")
-        .agg(_rows().alias("_n"))
+        variants.groupBy("i94yr", "i94mon", "cicid")
+        .agg(F.sum("_n").alias("_n"))
         .where(F.col("_n") > 1)
         .groupBy("i94yr", "i94mon")
         .agg(_rows().alias("copied_identities"))
     )
-    df = per_file.join(ids, ["i94yr", "i94mon"], "left")
+    df = per_file.join(ids, [per_file["i94yr"].eqNullSafe(ids["i94yr"]), per_file["i94mon"].eqNullSafe(ids["i94mon"])], "left")
     return df.select(
-        "i94yr", "i94mon", F.col("records").cast("long"), F.col("distinct_records").cast("long"),
+        per_file["i94yr"], per_file["i94mon"], F.col("records").cast("long"), F.col("distinct_records").cast("long"),
         (F.col("records") - F.col("distinct_records")).cast("long").alias("copies"),
         F.coalesce("copied_identities", F.lit(0)).cast("long").alias("copied_identities"),
     )
@@ -337,18 +338,14 @@ def reconcile_totals(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def global_aggregates(raw: DataFrame) -> DataFrame:
-    base = raw.agg(
+    """One scan; the flight tuple is counted as a struct so NULL parts are values of their own."""
+    return raw.agg(
         _rows().cast("long").alias("rows"),
         F.sum("count").alias("total_count"),
         epoch_days_to_date(F.max("arrdate")).alias("latest_arrival"),
+        F.count_distinct(F.struct("airline", "fltno", "i94port", "arrdate")).cast("long").alias("flights"),
+        F.count_distinct("admnum").cast("long").alias("visitors"),
     )
-    flights = (
-        raw.select("airline", "fltno", "i94port", "arrdate").distinct().agg(_rows().cast("long").alias("flights"))
-    )
-    visitors = (
-        raw.where(F.col("admnum").isNotNull()).select("admnum").distinct().agg(_rows().cast("long").alias("visitors"))
-    )
-    return attach_totals(attach_totals(base, flights), visitors)
 
 
 def visa_code_consistency(raw: DataFrame) -> DataFrame:

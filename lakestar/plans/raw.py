@@ -42,29 +42,24 @@ def with_file_partition(records: DataFrame) -> DataFrame:
     )
 
 
-def file_months(records: DataFrame) -> list[tuple[int, int]]:
-    """The (year, month) files present: one small aggregate, one row per monthly file."""
-    rows = with_file_partition(records).select("year", "month").distinct().orderBy("year", "month").collect()
-    return [(r["year"], r["month"]) for r in rows]
-
-
-def landed_months(lake: Lake) -> set[tuple[int, int]]:
+def landed_months(lake: Lake) -> DataFrame:
+    """(year, month) of the files already landed (a small table, one row per monthly file)."""
     if not lake.exists(RAW_PROGRESS):
-        return set()
-    return {(r["year"], r["month"]) for r in lake.read(RAW_PROGRESS).distinct().collect()}
+        return lake.spark.createDataFrame([], RAW_PROGRESS.schema)
+    return lake.read(RAW_PROGRESS).distinct()
 
 
 def stage_raw_arrivals(lake: Lake, records: DataFrame) -> DataFrame:
-    """Land every monthly file not landed yet; return the raw zone as written."""
+    """Land every monthly file not landed yet, in one pass; return the raw zone as written.
+
+    Months recorded as landed are filtered out (an anti join with the small
+    landed-months table), the rest is written in one job with dynamic
+    partition overwrite, so only their partitions are replaced.  The months
+    are recorded after the job commits; a stopped run lands them again.
+    """
     done = landed_months(lake)
-    staged = with_file_partition(records)
-    for year, month in file_months(records):
-        if (year, month) in done:
-            continue
-        part = staged.where((F.col("year") == year) & (F.col("month") == month)) if year is not None else staged.where(
-            F.col("year").isNull()
-        )
-        lake.save(part, RAW_ARRIVALS, mode="overwrite")
-        marker = lake.spark.range(1).select(F.lit(year).alias("year"), F.lit(month).alias("month"))
-        lake.save(marker, RAW_PROGRESS)
+    staged = with_file_partition(records).join(F.broadcast(done), ["year", "month"], "left_anti")
+    lake.save(staged, RAW_ARRIVALS, mode="overwrite")
+    written = lake.read(RAW_ARRIVALS).select("year", "month").distinct()
+    lake.save(written.join(F.broadcast(done), ["year", "month"], "left_anti"), RAW_PROGRESS)
     return lake.read(RAW_ARRIVALS)

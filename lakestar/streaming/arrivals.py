@@ -110,10 +110,30 @@ def read_daily_port_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def dedup(
     spark: SparkSession, raw_zone: str, sink: str, checkpoint: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, forget_after: str | None = None,
 ) -> StreamingQuery:
+    """One row per identity.
+
+    By default every identity seen is remembered, so a copy arriving at any
+    later time is still dropped.  ``forget_after`` (for example ``"62 days"``)
+    bounds the state instead: identities are forgotten once the stream has
+    seen files that many days past their file month, which suits feeds whose
+    monthly files arrive in order; copies arriving later than that would then
+    be kept, and whole files arriving later than that would be dropped.
+    """
     src = arrival_stream(spark, raw_zone, max_files_per_trigger)
-    unique = src.dropDuplicates(IDENTITY)
+    if forget_after:
+        file_month = F.make_timestamp(
+            F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+        )
+        unique = (
+            src.withColumn("_file_month", file_month)
+            .withWatermark("_file_month", forget_after)
+            .dropDuplicatesWithinWatermark(IDENTITY)
+            .drop("_file_month")
+        )
+    else:
+        unique = src.dropDuplicates(IDENTITY)
     w = (
         unique.writeStream.format("parquet")
         .option("path", sink)

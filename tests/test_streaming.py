@@ -69,3 +69,14 @@ def test_streams_resume_exactly_once(spark):
         bad_res = res is None or res != res or int(res) not in known_res
         want = "both" if bad_port and bad_res else "unknown_port" if bad_port else "unknown_residence"
         assert r["reason"] == want
+
+
+def test_dedup_with_bounded_state(spark):
+    inputs = Inputs(spark, os.path.join(data_dir(), "sf0.001"))
+    lake = Lake(spark, tempfile.mkdtemp(prefix="stream-dedup-", dir="/tmp"))
+    stage_raw_arrivals(lake, inputs.arrivals)
+    sink, ck = os.path.join(lake.root, "sink"), os.path.join(lake.root, "ck")
+    S.dedup(spark, lake.path(RAW_ARRIVALS), sink, ck, forget_after="400 days").awaitTermination()
+    out = S.read_dedup(spark, sink)
+    assert out.count() == inputs.arrivals.select(*S.IDENTITY).distinct().count()
+    assert "_file_month" not in out.columns

@@ -368,3 +368,38 @@ def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str, list[str]]
     for dim, key, cols in dimensions:
         df = df.join(dim.select(key, *cols), key)
     return df
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the input tables as views) for the calendar
+# dimension and the fact; keys restate :func:`lakestar.functions.keys.surrogate_key`.
+def _key_sql(*parts: str) -> str:
+    enc = [f"COALESCE(concat(CAST(length(CAST({p} AS VARCHAR)) AS VARCHAR), ':', CAST({p} AS VARCHAR)), '-')" for p in parts]
+    return "md5(concat(" + ", '|', ".join(enc) + "))"
+
+
+def _loaded_sql() -> str:
+    from lakestar.plans.arrivals import CLEAN_ARRIVALS_CTE_SQL
+
+    return "WITH " + CLEAN_ARRIVALS_CTE_SQL
+
+
+EXTEND_TIME_DIM_SQL = _loaded_sql() + f"""
+SELECT {_key_sql('d')} AS time_id, d AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month_id,
+       CAST(day(d) AS INTEGER) AS day, CAST(isodow(d) - 1 AS INTEGER) AS weekday_id, strftime(d, '%b') AS month,
+       strftime(d, '%a') AS weekday, isodow(d) >= 6 AS weekend
+FROM (SELECT DISTINCT arrival_date AS d FROM loaded)
+"""
+
+BUILD_FLIGHT_FACT_APRIL_SQL = _loaded_sql() + f"""
+SELECT arrival_date, airline, flight_number, port_id, citizenship_id, residence_id, age_id, gender_id, visa_id,
+       stay_id, address_id,
+       {_key_sql('arrival_date')} AS time_id,
+       {_key_sql('airline', 'flight_number', 'port_id')} AS route_id,
+       {_key_sql('citizenship_id', 'residence_id', 'age_id', 'gender_id', 'visa_id', 'stay_id', 'address_id')} AS visitor_id,
+       CAST(count(*) AS BIGINT) AS num_visitors, avg(age) AS age_avg, stddev_samp(age) AS age_std,
+       avg(stay) AS stay_avg, stddev_samp(stay) AS stay_std
+FROM loaded WHERE month_id = 4
+GROUP BY arrival_date, airline, flight_number, port_id, citizenship_id, residence_id, age_id, gender_id, visa_id,
+         stay_id, address_id
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from lakestar import queries as Q
-from lakestar.plans import arrivals, reports
+from lakestar.plans import arrivals, reports, star
 
 from .conftest import data_dir, duck_rows, normalized
 
@@ -36,6 +36,8 @@ CASES = {
     "profile_numeric": Q.PROFILE_NUMERIC_SQL,
     "profile_value_counts": Q.PROFILE_VALUE_COUNTS_SQL,
     "profile_completeness": Q.PROFILE_COMPLETENESS_SQL,
+    "extend_time_dim": star.EXTEND_TIME_DIM_SQL,
+    "build_flight_fact": star.BUILD_FLIGHT_FACT_APRIL_SQL,
 }
 
 

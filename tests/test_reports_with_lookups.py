@@ -15,14 +15,36 @@ import pytest
 
 from lakestar import queries as Q
 from lakestar.plans.arrivals import CLEAN_ARRIVALS_CTE_SQL
-from lakestar.plans.star import LookupSet
+from lakestar.plans.star import ROUTE_COLUMNS, LookupSet, _key_sql
 from lakestar.sources.tables import Inputs
 
 from .conftest import data_dir, normalized
 
 LOADED = "WITH " + CLEAN_ARRIVALS_CTE_SQL
 
+ROUTE_ATTRS = ", ".join(c for c in ROUTE_COLUMNS if c.startswith("dst_"))
+
 SQL = {
+    "extend_route_dim": LOADED + f"""
+SELECT {_key_sql('airline', 'flight_number', 'port_id')}, airline, flight_number, port_id, {ROUTE_ATTRS}
+FROM (SELECT DISTINCT airline, flight_number, port_id FROM loaded) LEFT JOIN port_destinations USING (port_id)
+""",
+    "extend_visitor_dim": LOADED + f"""
+, k AS (SELECT DISTINCT citizenship_id, residence_id, age_id, gender_id, visa_id, stay_id, address_id FROM loaded),
+c AS (SELECT country_id, min(country) AS country FROM countries WHERE country_id IS NOT NULL GROUP BY 1)
+SELECT {_key_sql('citizenship_id', 'residence_id', 'age_id', 'gender_id', 'visa_id', 'stay_id', 'address_id')},
+       citizenship_id, residence_id, age_id, gender_id, visa_id, stay_id, address_id, ci.country, re.country,
+       CASE age_id WHEN 0 THEN 'Preschool (-7)' WHEN 1 THEN 'Gen Z (7-22)' WHEN 2 THEN 'Millennial (23-38)'
+                   WHEN 3 THEN 'Gen X (40-54)' WHEN 4 THEN 'Boomer (55-75)' WHEN 5 THEN 'Senior (>75)'
+                   WHEN 9 THEN 'UNKNOWN' END,
+       CASE gender_id WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE gender_id END,
+       CASE visa_id WHEN 1 THEN 'Business' WHEN 2 THEN 'Pleasure' WHEN 3 THEN 'Student' ELSE CAST(visa_id AS VARCHAR) END,
+       CASE stay_id WHEN 0 THEN '1 day' WHEN 1 THEN '2-7 days' WHEN 2 THEN '8-30 days' WHEN 3 THEN '>30 days'
+                    WHEN 4 THEN 'not departed' WHEN 9 THEN 'UNKNOWN' END,
+       st.name, st.type_id, st.type, cl.climate_id, cl.climate
+FROM k LEFT JOIN c ci ON ci.country_id = citizenship_id LEFT JOIN c re ON re.country_id = residence_id
+LEFT JOIN states st ON st.state_id = address_id LEFT JOIN climates cl ON cl.state_id = address_id
+""",
     "top_origin_by_state": LOADED + """
 , named AS (
   SELECT d.dst_state_name, c.country AS residence FROM loaded l

@@ -584,3 +584,39 @@ SELECT d.detail_rows, f.fact_visitors, d.detail_rows - f.fact_visitors AS differ
 FROM (SELECT CAST(count(*) AS BIGINT) AS detail_rows FROM arrival_records WHERE i94yr = 2016 AND i94mode = 1) d,
      (SELECT CAST(count(*) AS BIGINT) AS fact_visitors FROM loaded) f
 """
+
+
+def arrivals_by_mode_month(raw: DataFrame, code_pairs: DataFrame, year: int = YEAR) -> DataFrame:
+    """Records per file month and travel mode, with the mode's label from the I94MODE code list.
+
+    A code listed by several label files takes the label of the last file in
+    name order (supplements sort after the file they amend); codes no list
+    has get a NULL label.  ``code_pairs`` is the extracted code-list table.
+    """
+    modes = (
+        code_pairs.where(F.col("section") == "I94MODE")
+        .groupBy(F.col("code").try_cast("int").alias("mode"))
+        .agg(F.max_by("label", F.struct("file_name", "position")).alias("mode_label"))
+        .where(F.col("mode").isNotNull())
+    )
+    per = (
+        raw.where(F.col("i94yr") == year)
+        .groupBy(F.col("i94mon").try_cast("int").alias("month_id"), F.col("i94mode").try_cast("int").alias("mode"))
+        .agg(_rows().alias("records"))
+    )
+    df = per.join(F.broadcast(modes), "mode", "left")
+    totals = per.groupBy("month_id").agg(F.sum("records").alias("_total"))
+    return attach_totals(df, totals, on=["month_id"]).select(
+        "month_id", "mode", F.trim("mode_label").alias("mode_label"), F.col("records").cast("long"),
+        (F.col("records") / F.col("_total")).alias("share"),
+    )
+
+
+def arrivals_by_airport_type(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Air visitors by the type of their destination airport and whether it is international."""
+    per = loaded.groupBy("port_id").agg(_count())
+    dest = _port_states(lookups, "dst_airport_type_id", "dst_airport_type", "dst_airport_international")
+    df = per.join(dest, "port_id", "left")
+    return df.groupBy("dst_airport_type_id", "dst_airport_type", "dst_airport_international").agg(
+        F.sum("visitors").cast("long").alias("visitors")
+    )

@@ -544,3 +544,16 @@ SELECT country, year, CAST(count(*) AS BIGINT) AS regions, CAST(sum(months) AS B
        max(latest) AS latest_dt
 FROM s GROUP BY country, year
 """
+
+
+# ----------------------------------------------------------------- further reports
+def arrivals_by_mode_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of each monthly file by travel mode (air, sea, land, not reported), with mode labels."""
+    inputs, lk = _setup(spark, folder)
+    return reports.arrivals_by_mode_month(inputs.arrivals, lk.checked("code_pairs").df)
+
+
+def arrivals_by_airport_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded air visitors by destination airport type and international flag."""
+    inputs, lk = _setup(spark, folder)
+    return reports.arrivals_by_airport_type(_loaded(inputs), lk)

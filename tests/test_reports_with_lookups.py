@@ -25,6 +25,18 @@ LOADED = "WITH " + CLEAN_ARRIVALS_CTE_SQL
 ROUTE_ATTRS = ", ".join(c for c in ROUTE_COLUMNS if c.startswith("dst_"))
 
 SQL = {
+    "arrivals_by_mode_month": """
+WITH m AS (SELECT TRY_CAST(code AS INTEGER) AS mode, arg_max(label, file_name || lpad(CAST(position AS VARCHAR), 9, '0')) AS label
+           FROM code_pairs WHERE section = 'I94MODE' AND TRY_CAST(code AS INTEGER) IS NOT NULL GROUP BY 1),
+p AS (SELECT TRY_CAST(i94mon AS INTEGER) AS month_id, TRY_CAST(i94mode AS INTEGER) AS mode, count(*) AS records
+      FROM arrival_records WHERE i94yr = 2016 GROUP BY ALL)
+SELECT month_id, p.mode, trim(m.label), CAST(records AS BIGINT), records / sum(records) OVER (PARTITION BY month_id)
+FROM p LEFT JOIN m USING (mode)
+""",
+    "arrivals_by_airport_type": LOADED + """
+SELECT d.dst_airport_type_id, d.dst_airport_type, d.dst_airport_international, CAST(count(*) AS BIGINT)
+FROM loaded LEFT JOIN port_destinations d USING (port_id) GROUP BY ALL
+""",
     "extend_route_dim": LOADED + f"""
 SELECT {_key_sql('airline', 'flight_number', 'port_id')}, airline, flight_number, port_id, {ROUTE_ATTRS}
 FROM (SELECT DISTINCT airline, flight_number, port_id FROM loaded) LEFT JOIN port_destinations USING (port_id)
@@ -148,6 +160,7 @@ def env(request, spark):
         "ports": lk.checked("ports").df,
         "ports_to_airports": lk.checked("ports_to_airports").df,
         "states": lk.checked("states").df,
+        "code_pairs": lk.checked("code_pairs").df,
     }
     for name, df in tables.items():
         pdf = df.toPandas()

@@ -58,3 +58,17 @@ def test_lake_wide_view_matches_lookup_view(spark):
     lk = star.LookupSet(inputs)
     via_lookups = normalized(star.wide_view(star.fact_rows(loaded_arrivals(inputs.arrivals)), lk).collect())
     assert via_keys == via_lookups
+
+
+def test_monthly_load_counts_match_declarative_jobs(spark):
+    from lakestar import queries as Q
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    got = {r["table_name"]: r["rows"] for r in Q.monthly_load(spark, folder, month=3).collect()}
+    want = {
+        "time_dim": Q.extend_time_dim(spark, folder, month=3).count(),
+        "route_dim": Q.extend_route_dim(spark, folder, month=3).count(),
+        "visitor_dim": Q.extend_visitor_dim(spark, folder, month=3).count(),
+        "flight_fact": sum(Q.build_flight_fact(spark, folder, month=m).count() for m in (1, 2, 3)),
+    }
+    assert got == want

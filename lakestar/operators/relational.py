@@ -45,17 +45,6 @@ class CheckedLookup:
         self.df.unpersist()
 
 
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame | CheckedLookup,
-    on: str | Sequence[str] | Column | Sequence[Column],
-    how: str = "left",
-) -> DataFrame:
-    """Join ``df`` to a lookup; the lookup is broadcast only if its size was checked."""
-    side = lookup.side() if isinstance(lookup, CheckedLookup) else lookup
-    return df.join(side, on, how)
-
-
 def prefixed(df: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rename every column except ``keep`` to ``prefix + name``."""
     return df.select(*[F.col(c) if c in keep else F.col(c).alias(prefix + c) for c in df.columns])
@@ -90,8 +79,9 @@ def best_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
 def new_keys(candidates: DataFrame, existing: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Distinct key tuples of ``candidates`` that ``existing`` lacks (NULL-safe)."""
     keys = candidates.select(*key_cols).distinct()
-    cond = [keys[c].eqNullSafe(existing[c]) for c in key_cols]
-    return keys.join(existing.select(*key_cols), cond, "left_anti")
+    old = existing.select(*[F.col(c).alias(f"_old_{c}") for c in key_cols])
+    cond = [keys[c].eqNullSafe(old[f"_old_{c}"]) for c in key_cols]
+    return keys.join(old, cond, "left_anti")
 
 
 def attach_totals(df: DataFrame, totals: DataFrame, on: Sequence[str] = ()) -> DataFrame:

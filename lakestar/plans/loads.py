@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestar.operators.quality import run_checks
+from lakestar.operators.relational import new_keys
 from lakestar.plans import arrivals as A
 from lakestar.plans import catalog, star
 from lakestar.sources.lake import Dataset, Lake
@@ -143,7 +144,7 @@ class StarLoader:
         ]
         for ds, key, build, source in dims:
             earlier = self.lake.read(ds).where(F.col("batch") < month)
-            keys = source.select(*key).distinct().join(earlier.select(*key), key, "left_anti")
+            keys = new_keys(source, earlier, key)
             new_rows = build(keys).withColumn("batch", F.lit(month))
             cols = [f.name for f in ds.schema.fields if f.name != "batch"]
 

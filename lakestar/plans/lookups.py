@@ -26,6 +26,7 @@ from lakestar.functions.columns import (
     keyword_flag,
     region_code,
     replace_literals,
+    safe_ratio,
     split_place,
     strip_annotation,
     strip_footnote,
@@ -191,7 +192,7 @@ def clean_airports(airport_list: DataFrame, states: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cities
 def city_profiles(demographics: DataFrame, states: DataFrame) -> DataFrame:
     """One row per (city, state, total_population) with race shares, state and size."""
-    share = F.try_divide(F.col("count").try_cast("double"), F.col("total_population").cast("double"))
+    share = safe_ratio(F.col("count").try_cast("double"), "total_population")
     races = [race for _, race in RACE_SHARES]
     pivoted = (
         demographics.select("city", "state", "total_population", "race", share.alias("_share"))

@@ -97,3 +97,21 @@ def test_fact_measures(spark):
     assert (a["num_visitors"], a["age_avg"], round(a["age_std"] ** 2, 9), a["stay_avg"], a["stay_std"]) == (
         3, 32.0, 8.0, 3.0, None)
     assert (b["num_visitors"], b["age_avg"], b["age_std"]) == (1, 30.0, None)
+
+
+def test_normalize_text_and_terms(spark):
+    from lakestar.operators.text import hash_terms, tokenize
+
+    got = one(spark, columns.normalize_text("a", "b"), [(" Big ", "CITY "), ("x", None)], "a string, b string")
+    assert got == ["big city", None]
+    df = spark.createDataFrame([("Lake Lake Port",)], "s string").select(tokenize("s").alias("tokens"))
+    v = hash_terms(df, num_features=64).first()["terms"]
+    assert sorted(v.values.tolist()) == [1.0, 2.0] and v.size == 64
+
+
+def test_new_keys(spark):
+    from lakestar.operators.relational import new_keys
+
+    cand = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "k string, n int")
+    old = spark.createDataFrame([("a", 1), ("b", None)], "k string, n int")
+    assert [tuple(r) for r in new_keys(cand, old, ["k", "n"]).collect()] == [("c", 3)]

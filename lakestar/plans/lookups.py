@@ -299,7 +299,7 @@ def match_candidates(ports: DataFrame, airports: DataFrame, stop_words: int = ST
     return text.exact_similarity_join(prow, arow, "port_id", "airport_id", "state_id")
 
 
-def _pick_best(candidates: DataFrame, airports: DataFrame) -> DataFrame:
+def _pick_best(candidates: DataFrame, airports: DataFrame, keep_state: bool = False) -> DataFrame:
     prio = airports.select("airport_id", "international", "type_id")
     ranked = candidates.join(prio, "airport_id")
     best = best_per_group(
@@ -312,12 +312,16 @@ def _pick_best(candidates: DataFrame, airports: DataFrame) -> DataFrame:
             F.col("airport_id").asc(),
         ],
     )
-    return best.select("port_id", "airport_id", "distance")
+    cols = ["port_id", "airport_id", "distance"] + (["state_id"] if keep_state else [])
+    return best.select(*cols)
 
 
-def match_ports(ports: DataFrame, airports: DataFrame, stop_words: int = STOP_WORDS) -> DataFrame:
-    """ports_to_airports: at most one airport per port, by priority then distance."""
-    return _pick_best(match_candidates(ports, airports, stop_words), airports)
+def match_ports(ports: DataFrame, airports: DataFrame, stop_words: int = STOP_WORDS, keep_state: bool = False) -> DataFrame:
+    """ports_to_airports: at most one airport per port, by priority then distance.
+
+    ``keep_state`` also returns the state both sides share (the blocking key).
+    """
+    return _pick_best(match_candidates(ports, airports, stop_words), airports, keep_state)
 
 
 def match_ports_lsh(

@@ -88,12 +88,13 @@ class LookupSet:
 
     @cached_property
     def ports_to_airports(self) -> DataFrame:
-        return L.match_ports(self.checked("ports").df, self.airports, self.stop_words)
+        """port_id, airport_id, distance, and the state_id port and airport share."""
+        return L.match_ports(self.checked("ports").df, self.airports, self.stop_words, keep_state=True)
 
     @cached_property
     def port_states(self) -> DataFrame:
         """Per matched port, its airport's state: port_id, dst_state_id, dst_state_name."""
-        return port_states(self.checked("ports_to_airports").df, self.airports, self.checked("states").df)
+        return port_states(self.checked("ports_to_airports").df, self.checked("states").df)
 
     @cached_property
     def port_destinations(self) -> DataFrame:
@@ -163,7 +164,9 @@ class PublishedLookups(LookupSet):
 
     @cached_property
     def ports_to_airports(self) -> DataFrame:
-        return self._published("ports_to_airports")
+        """The published bridge, with the state of each matched airport."""
+        bridge = self._published("ports_to_airports")
+        return bridge.join(self.airports.select("airport_id", "state_id"), "airport_id", "left")
 
 
 def _one_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -171,18 +174,18 @@ def _one_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return best_per_group(df, [key], [F.col(order).asc_nulls_last()])
 
 
-def port_states(ports_to_airports: DataFrame, airports: DataFrame, states: DataFrame) -> DataFrame:
-    """Per matched port, the state of its airport (one row per port)."""
+def port_states(ports_to_airports: DataFrame, states: DataFrame) -> DataFrame:
+    """Per matched port, the state of its airport (one row per port).
+
+    Matching only pairs a port with airports of its own state, so the match's
+    ``state_id`` is the airport's state.
+    """
     st = _one_per_key(states, "state_id", "name").select(
-        F.col("state_id").alias("_airport_state"),
-        F.col("state_id").alias("dst_state_id"),
-        F.col("name").alias("dst_state_name"),
+        "state_id", F.col("state_id").alias("dst_state_id"), F.col("name").alias("dst_state_name")
     )
-    ap = airports.select("airport_id", F.col("state_id").alias("_airport_state"))
     return (
-        ports_to_airports.select("port_id", "airport_id")
-        .join(ap, "airport_id", "left")
-        .join(F.broadcast(st), "_airport_state", "left")
+        ports_to_airports.select("port_id", "state_id")
+        .join(F.broadcast(st), "state_id", "left")
         .select("port_id", "dst_state_id", "dst_state_name")
     )
 

@@ -98,7 +98,7 @@ def incomplete_climate_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_ports(spark: SparkSession, folder: str) -> DataFrame:
     _, lk = _setup(spark, folder)
-    return lk.ports_to_airports
+    return lk.ports_to_airports.select("port_id", "airport_id", "distance")
 
 
 def match_ports_lsh(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:

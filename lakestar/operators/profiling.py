@@ -3,9 +3,9 @@
 Nothing here collects rows: each profile is one or two grouped aggregates whose
 output is as small as the profile itself.  Exact quantiles use a value
 histogram -- ``(group, value) -> count`` computed with partial aggregation --
-and cumulative counts over it, so a group never has to hold its raw values in
-one task; the work per group is bounded by its number of *distinct* values
-(days, ages, loads), not its rows.
+and a two-level prefix sum over it (buckets of values from approximate
+quantiles, then values within a bucket), so neither a group's raw values nor
+all of its distinct values ever sit in one task.
 """
 
 from __future__ import annotations
@@ -57,18 +57,32 @@ def duplicate_identities(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other; keeps the left key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     quantiles: Sequence[tuple[str, float]],
+    buckets: int = 32,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For ``n`` non-NULL values sorted ascending, quantile ``q`` sits at position
     ``q*(n-1)`` (from 0) and is interpolated between the two neighbouring
     values.  Returns one row per group with a column per named quantile and the
-    count ``_n``.  Computed from a ``(group, value)`` histogram.
+    count ``_n``.
+
+    The order statistics come from a distributed prefix sum over the group's
+    value histogram, in two levels: approximate quantiles split each group's
+    distinct values into ``buckets`` ordered ranges; cumulative counts are taken
+    first across the (few) buckets of a group, then within each bucket.  No
+    task ever holds more than one bucket of one group's distinct values.
     """
     g = list(group_cols)
     hist = (
@@ -76,8 +90,21 @@ def exact_quantiles(
         .groupBy(*g, value_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    w = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = hist.groupBy(*g).agg(F.percentile_approx(value_col, cuts, 1000).alias("_bounds"))
+    hist = _null_safe_join(hist, bounds, g).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda x: x < F.col(value_col)))
+    ).drop("_bounds")
+    per_bucket = hist.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
+    across = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = per_bucket.select(
+        *g, "_b",
+        (F.sum("_bc").over(across) - F.col("_bc")).alias("_before"),
+        F.sum("_bc").over(Window.partitionBy(*g)).alias("_n"),
+    )
+    hist = _null_safe_join(hist, per_bucket, [*g, "_b"])
+    within = Window.partitionBy(*g, "_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
     aggs: list[Column] = [F.max("_n").alias("_n")]
     for name, q in quantiles:
         pos = F.lit(q) * (F.col("_n") - 1)

@@ -115,3 +115,28 @@ def test_new_keys(spark):
     cand = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "k string, n int")
     old = spark.createDataFrame([("a", 1), ("b", None)], "k string, n int")
     assert [tuple(r) for r in new_keys(cand, old, ["k", "n"]).collect()] == [("c", 3)]
+
+
+def test_exact_quantiles_distributed(spark):
+    import random
+
+    from lakestar.operators.profiling import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = [("a", float(rnd.randint(0, 500))) for _ in range(3000)] + [("b", 7.0)] + [(None, 1.0), (None, 3.0)]
+    rows += [("c", float(x)) for x in (1, 2, 2, 2, 9)] + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [("p10", 0.1), ("p50", 0.5), ("p90", 0.9)], buckets=7).collect()}
+
+    def q(values, p):
+        s = sorted(values)
+        pos = p * (len(s) - 1)
+        lo, hi = int(pos // 1), -int(-pos // 1)
+        return s[lo] + (s[hi] - s[lo]) * (pos - lo)
+
+    for g in ("a", "b", None, "c"):
+        vals = [v for k, v in rows if k == g and v is not None]
+        for name, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
+            assert abs(got[g][name] - q(vals, p)) < 1e-9
+        assert got[g]["_n"] == len(vals)
+    assert "d" not in got

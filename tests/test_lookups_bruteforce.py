@@ -73,3 +73,30 @@ def test_match_ports_lsh_recall(inputs, n_stop):
         assert sum(got.get(p) == a for p, a in exact.items()) >= 0.8 * len(exact)
     again = sorted(tuple(r) for r in L.match_ports_lsh(ports, airports, n_stop, seed=3).collect())
     assert again == sorted(tuple(r) for r in lsh)
+
+
+def test_port_alias_closure(spark, inputs):
+    from lakestar import queries as Q
+
+    got = {r["port_id"]: (r["final_port_id"], r["hops"]) for r in Q.port_alias_closure(spark, inputs.folder).collect()}
+    pairs = L.code_list(inputs.label_lines).where(F.col("section") == "I94PORT").orderBy("file_name", "position")
+    want = B.alias_closure([(r["code"], r["label"]) for r in pairs.collect()])
+    assert got == want
+
+
+def test_clean_airports(inputs):
+    states = L.clean_states(inputs.states)
+    got = sorted(tuple(r) for r in L.clean_airports(inputs.airports, states).collect())
+    ids = {r["state_id"] for r in states.collect()}
+    want = sorted(B.clean_airports([r.asDict() for r in inputs.airports.collect()], ids))
+    assert got == want
+
+
+def test_clean_countries(inputs):
+    pairs = L.code_list(inputs.label_lines)
+    got = sorted(tuple(r) for r in L.clean_countries(pairs).collect())
+    want = []
+    for r in pairs.where(F.col("section") == "I94CIT").collect():
+        cid = int(r["code"]) if r["code"].lstrip("-").isdigit() else None
+        want.append((cid, "MEXICO" if cid == 582 else r["label"]))
+    assert got == sorted(want)

@@ -25,6 +25,29 @@ LOADED = "WITH " + CLEAN_ARRIVALS_CTE_SQL
 ROUTE_ATTRS = ", ".join(c for c in ROUTE_COLUMNS if c.startswith("dst_"))
 
 SQL = {
+    "profile_pattern": """
+SELECT regexp_matches(trim(label), '.*, ?[A-Z]{2}$') AS matches, CAST(count(*) AS BIGINT), CAST(count(DISTINCT code) AS BIGINT)
+FROM code_pairs WHERE section = 'I94PORT' GROUP BY 1
+""",
+    "arrival_checks": "WITH " + CLEAN_ARRIVALS_CTE_SQL + """
+, a AS (SELECT * FROM clean_dated WHERE file_month = 4)
+SELECT 'not_empty', NULL, CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT), count(*) > 0 FROM a
+UNION ALL
+SELECT 'not_null', c, CAST(n AS BIGINT), n = 0 FROM (
+  SELECT 'year' AS c, count(*) FILTER (WHERE year IS NULL) AS n FROM a
+  UNION ALL SELECT 'month_id', count(*) FILTER (WHERE month_id IS NULL) FROM a
+  UNION ALL SELECT 'day', count(*) FILTER (WHERE day(arrival_date) IS NULL) FROM a
+  UNION ALL SELECT 'arrival_date', count(*) FILTER (WHERE arrival_date IS NULL) FROM a
+  UNION ALL SELECT 'airline', count(*) FILTER (WHERE airline IS NULL) FROM a
+  UNION ALL SELECT 'flight_number', count(*) FILTER (WHERE flight_number IS NULL) FROM a
+  UNION ALL SELECT 'port_id', count(*) FILTER (WHERE port_id IS NULL) FROM a
+  UNION ALL SELECT 'citizenship_id', count(*) FILTER (WHERE citizenship_id IS NULL) FROM a
+  UNION ALL SELECT 'residence_id', count(*) FILTER (WHERE residence_id IS NULL) FROM a
+  UNION ALL SELECT 'count', count(*) FILTER (WHERE count IS NULL) FROM a)
+UNION ALL
+SELECT 'foreign_key', 'residence_id', CAST(count(*) AS BIGINT), count(*) = 0 FROM a
+WHERE residence_id NOT IN (SELECT country_id FROM countries WHERE country_id IS NOT NULL)
+""",
     "arrivals_by_mode_month": """
 WITH m AS (SELECT TRY_CAST(code AS INTEGER) AS mode, arg_max(label, file_name || lpad(CAST(position AS VARCHAR), 9, '0')) AS label
            FROM code_pairs WHERE section = 'I94MODE' AND TRY_CAST(code AS INTEGER) IS NOT NULL GROUP BY 1),

@@ -20,7 +20,8 @@ Only the per-check reports (one row per check) are collected to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,15 @@ class GateResult:
     failures: list
 
 
+def run_concurrently(steps: list[Callable[[], "GateResult"]]) -> list["GateResult"]:
+    """Run independent steps as concurrent Spark jobs (one driver thread each), in order of the list."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def batch_name(year: int, month: int) -> str:
     """Name of a monthly load's staging folder (``load=2016m04``)."""
     return f"{year:04d}m{month:02d}"
@@ -73,19 +83,20 @@ class StarLoader:
         batch: str | None = None,
         publish: bool = True,
         checked=None,
+        count_rows: bool = False,
     ) -> GateResult:
         """Stage ``df``, run the dataset's checks, publish only if all pass.
 
         ``checked`` maps the staged data to what the checks see (default: the
         staged data itself); dimensions check their earlier rows plus the staged
-        new ones.
+        new ones.  ``count_rows`` also counts the staged rows (otherwise -1).
         """
         self.lake.stage(df, ds, batch)
         staged = self.lake.read_staged(ds, batch)
         target = checked(staged) if checked is not None else staged
         report = run_checks(target, ds.checks, ds.name, parents).collect()
         failures = [r for r in report if not r["passed"]]
-        rows = staged.count()
+        rows = staged.count() if count_rows else -1
         passed = not failures
         if passed and publish:
             self.lake.publish(ds, batch)
@@ -105,18 +116,27 @@ class StarLoader:
             ds = {d.name: d for d in catalog.LOOKUPS}[name]
             return self.lake.read_staged_first(ds)
 
-        plan = [
-            (catalog.STATES, lambda: lk.states, ()),
-            (catalog.COUNTRY, lambda: lk.countries, ()),
-            (catalog.PORTS, lambda: lk.ports, ("states",)),
-            (catalog.AIRPORTS, lambda: lk.airports, ("states",)),
-            (catalog.DEMOGRAPHICS, lambda: lk.demographics, ("states",)),
-            (catalog.TEMPERATURES, lambda: lk.climates, ()),
-            (catalog.PORTS_TO_AIRPORTS, lambda: lk.ports_to_airports, ("ports", "airports")),
+        def step(ds: Dataset, build, parent_names) -> Callable[[], GateResult]:
+            def run() -> GateResult:
+                parents = {p: staged_or_published(p) for p in parent_names}
+                return self.gate(ds, build(), parents, count_rows=True)
+
+            return run
+
+        # Waves of independent lookups; each wave needs the ones staged before it.
+        waves = [
+            [step(catalog.STATES, lambda: lk.states, ()), step(catalog.COUNTRY, lambda: lk.countries, ())],
+            [
+                step(catalog.PORTS, lambda: lk.ports, ("states",)),
+                step(catalog.AIRPORTS, lambda: lk.airports, ("states",)),
+                step(catalog.DEMOGRAPHICS, lambda: lk.demographics, ("states",)),
+                step(catalog.TEMPERATURES, lambda: lk.climates, ()),
+            ],
+            [step(catalog.PORTS_TO_AIRPORTS, lambda: lk.ports_to_airports, ("ports", "airports"))],
         ]
-        for ds, build, parent_names in plan:
-            parents = {p: staged_or_published(p) for p in parent_names}
-            results.append(self.gate(ds, build(), parents))
+        lk.checked("states")
+        for wave in waves:
+            results.extend(run_concurrently(wave))
         lk.release()
         return results
 
@@ -142,20 +162,26 @@ class StarLoader:
             (catalog.ROUTE_DIM, A.ROUTE_KEY, lambda keys: star.route_rows(keys, lk), loaded),
             (catalog.VISITOR_DIM, A.VISITOR_KEY, lambda keys: star.visitor_rows(keys, lk), loaded),
         ]
-        for ds, key, build, source in dims:
-            earlier = self.lake.read(ds).where(F.col("batch") < month)
-            keys = new_keys(source, earlier, key)
-            new_rows = build(keys).withColumn("batch", F.lit(month))
-            cols = [f.name for f in ds.schema.fields if f.name != "batch"]
-
-            def old_and_new(staged: DataFrame, earlier=earlier, cols=cols) -> DataFrame:
-                return earlier.select(*cols).unionByName(staged.select(*cols))
-
-            res = self.gate(ds, new_rows, batch=b, checked=old_and_new)
-            results.append(res)
-            if not res.passed:
-                break
-        else:
+        def extend(ds, key, build, source) -> Callable[[], GateResult]:
+            def run() -> GateResult:
+                earlier = self.lake.read(ds).where(F.col("batch") < month)
+                keys = new_keys(source, earlier, key)
+                new_rows = build(keys).withColumn("batch", F.lit(month))
+                cols = [f.name for f in ds.schema.fields if f.name != "batch"]
+
+                def old_and_new(staged: DataFrame) -> DataFrame:
+                    return earlier.select(*cols).unionByName(staged.select(*cols))
+
+                return self.gate(ds, new_rows, batch=b, checked=old_and_new)
+
+            return run
+
+        # The three dimensions are independent of each other: extend them concurrently.
+        for name in ("port_destinations", "countries", "states", "climates"):
+            lk.checked(name)
+        dim_results = run_concurrently([extend(*d) for d in dims])
+        results.extend(dim_results)
+        if all(r.passed for r in dim_results):
             fact = star.fact_rows(loaded)
             parents = {d.name: self.lake.read(d) for d in (catalog.TIME_DIM, catalog.ROUTE_DIM, catalog.VISITOR_DIM)}
             results.append(self.gate(catalog.FLIGHT_FACT, fact, parents, batch=b))
@@ -169,9 +195,6 @@ class StarLoader:
             return self.spark.createDataFrame([], PROGRESS.schema)
         return self.lake.read(PROGRESS).where(F.col("year") == year)
 
-    def _is_finished(self, year: int, month: int) -> bool:
-        return not self.finished_months(year).where(F.col("month_id") == month).isEmpty()
-
     def _mark_finished(self, year: int, month: int) -> None:
         row = self.spark.range(1).select(F.lit(year).alias("year"), F.lit(month).alias("month_id"))
         self.lake.save(row, PROGRESS)
@@ -187,8 +210,9 @@ class StarLoader:
         return done
 
     def _load_in_order(self, months, year, lookups, done) -> None:
+        finished = {r["month_id"] for r in self.finished_months(year).collect()}
         for m in months:
-            if self._is_finished(year, m):
+            if m in finished:
                 continue
             results = self.load_month(m, year, lookups)
             done[m] = results

@@ -16,6 +16,7 @@ Design points that matter at scale:
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -57,6 +58,7 @@ class LookupSet:
         self.inputs = inputs
         self.stop_words = stop_words
         self._checked: dict[str, CheckedLookup] = {}
+        self._lock = threading.RLock()
 
     @cached_property
     def code_pairs(self) -> DataFrame:
@@ -108,9 +110,10 @@ class LookupSet:
 
     def checked(self, name: str) -> CheckedLookup:
         """The lookup persisted once, with its row count checked for broadcasting."""
-        if name not in self._checked:
-            self._checked[name] = CheckedLookup(getattr(self, name))
-        return self._checked[name]
+        with self._lock:
+            if name not in self._checked:
+                self._checked[name] = CheckedLookup(getattr(self, name))
+            return self._checked[name]
 
     def side(self, name: str, *cols: str) -> DataFrame:
         return self.checked(name).side(*cols)

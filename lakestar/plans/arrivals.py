@@ -92,7 +92,7 @@ def loaded_arrivals(raw: DataFrame, months: Iterable[int] = MONTHS, year: int =
     )
 
 
-# Reference SQL (DuckDB, over the input tables as views) stating what the
+# Result SQL (DuckDB, over the input tables as views) stating what the
 # cleaning computes; used by the tests to check the Spark jobs.
 CLEAN_ARRIVALS_CTE_SQL = """
 clean AS (

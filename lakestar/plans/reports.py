@@ -417,7 +417,7 @@ def coverage_gap(raw: DataFrame, lookups: LookupSet) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the input tables as views) stating what the
+# Result SQL (DuckDB over the input tables as views) stating what the
 # reports above compute; the tests compare the Spark jobs with it.
 _LOADED = "WITH " + CLEAN_ARRIVALS_CTE_SQL
 

@@ -377,7 +377,7 @@ def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str, list[str]]
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the input tables as views) for the calendar
+# Result SQL (DuckDB over the input tables as views) for the calendar
 # dimension and the fact; keys restate :func:`lakestar.functions.keys.surrogate_key`.
 def _key_sql(*parts: str) -> str:
     enc = [f"COALESCE(concat(CAST(length(CAST({p} AS VARCHAR)) AS VARCHAR), ':', CAST({p} AS VARCHAR)), '-')" for p in parts]

@@ -502,7 +502,7 @@ def stream_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_quarantine(spark, sink).select("i94yr", "i94mon", "cicid", "i94port", "i94res", "reason")
 
 
-# ----------------------------------------------------------------- reference SQL for the profiles
+# ----------------------------------------------------------------- result SQL for the profiles
 # DuckDB SQL over the input tables (as views) stating what the profiling jobs
 # above compute; the tests compare the Spark jobs with it.
 PROFILE_NULLS_SQL = "\nUNION ALL\n".join(

@@ -341,3 +341,40 @@ def match_ports_lsh(
         psets, asets, "port_id", "airport_id", "state_id", seed=seed, bands=bands, rows_per_band=rows_per_band
     )
     return _pick_best(cand, airports)
+
+
+def match_agreement(
+    ports: DataFrame,
+    airports: DataFrame,
+    settings: tuple[tuple[int, int], ...] = ((16, 1), (48, 1), (160, 1), (64, 2)),
+    stop_words: int = STOP_WORDS,
+    seed: int = 7,
+) -> DataFrame:
+    """How well MinHash matching recovers exact matching, per (bands, rows_per_band).
+
+    One row per setting: ports matched exactly, ports matched approximately,
+    ports given the same airport, and the two ratios.
+    """
+    exact = match_ports(ports, airports, stop_words).select("port_id", F.col("airport_id").alias("_exact"))
+    out = None
+    for bands, rows in settings:
+        approx = match_ports_lsh(ports, airports, stop_words, seed=seed, bands=bands, rows_per_band=rows).select(
+            "port_id", F.col("airport_id").alias("_approx")
+        )
+        cmp = exact.join(approx, "port_id", "full").agg(
+            F.count("_exact").alias("exact_matched"),
+            F.count("_approx").alias("approx_matched"),
+            F.count_if(F.col("_exact") == F.col("_approx")).alias("same_airport"),
+            F.count_if(F.col("_exact").isNotNull() & F.col("_approx").isNotNull()).alias("_both"),
+        )
+        row = cmp.select(
+            F.lit(bands).alias("bands"),
+            F.lit(rows).alias("rows_per_band"),
+            F.col("exact_matched").cast("long"),
+            F.col("approx_matched").cast("long"),
+            F.col("same_airport").cast("long"),
+            F.try_divide(F.col("_both").cast("double"), F.col("exact_matched")).alias("recall"),
+            F.try_divide(F.col("same_airport").cast("double"), F.col("exact_matched")).alias("agreement"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -557,3 +557,9 @@ def arrivals_by_airport_type(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded air visitors by destination airport type and international flag."""
     inputs, lk = _setup(spark, folder)
     return reports.arrivals_by_airport_type(_loaded(inputs), lk)
+
+
+def match_ports_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall and agreement of MinHash port matching against exact matching, per band setting."""
+    _, lk = _setup(spark, folder)
+    return L.match_agreement(lk.checked("ports").df, lk.airports)

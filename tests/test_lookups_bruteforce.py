@@ -100,3 +100,17 @@ def test_clean_countries(inputs):
         cid = int(r["code"]) if r["code"].lstrip("-").isdigit() else None
         want.append((cid, "MEXICO" if cid == 582 else r["label"]))
     assert got == sorted(want)
+
+
+def test_match_agreement_rows(inputs):
+    states = L.clean_states(inputs.states)
+    ports = L.clean_ports(L.code_list(inputs.label_lines), states)
+    airports = L.clean_airports(inputs.airports, states)
+    rows = L.match_agreement(ports, airports, settings=((8, 1), (160, 1))).collect()
+    exact = L.match_ports(ports, airports).count()
+    assert [r["bands"] for r in rows] == [8, 160]
+    for r in rows:
+        assert r["exact_matched"] == exact
+        assert r["same_airport"] <= r["approx_matched"] <= exact
+    if exact:
+        assert rows[1]["recall"] >= 0.9

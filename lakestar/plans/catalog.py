@@ -102,7 +102,7 @@ IMMIGRATION = Dataset(
 )
 
 # Dimensions are insert-only: each monthly load adds its new keys as one
-# partition (``batch``), overwritten when the same month is loaded again.
+# partition (``batch`` = yyyymm), overwritten when the same month is loaded again.
 TIME_DIM = Dataset(
     "time_dim",
     "production",

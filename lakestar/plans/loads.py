@@ -4,10 +4,11 @@
   publishes the seven lookups, each only if all its declared checks pass on
   the staged copy.  A lookup that fails stays in staging; its published copy is
   untouched.
-* ``load_month`` cleans one monthly file into staging (its 12 checks gate the
-  rest), adds the month's new keys to the three insert-only dimensions, then
-  builds and publishes the month's fact partition.  Dimensions keep one
-  partition per loading month holding the keys first seen that month, so a
+* ``load_month`` cleans one monthly file into staging (its 12 checks are run
+  and reported; clean arrivals are never published), adds the month's new keys
+  to the three insert-only dimensions, each gated by its checks, then builds
+  and publishes the month's fact partition.  Dimensions keep one partition per
+  loading month (``batch`` = yyyymm) holding the keys first seen that month, so a
   month is (re)published by overwriting exactly its own partitions: a rerun
   after a stop, or a second load of the same month, leaves every table as
   after one clean load.  New keys are computed against the partitions of
@@ -52,7 +53,7 @@ class GateResult:
     failures: list
 
 
-def run_concurrently(steps: list[Callable[[], "GateResult"]]) -> list["GateResult"]:
+def run_concurrently(steps: list[Callable[[], GateResult]]) -> list[GateResult]:
     """Run independent steps as concurrent Spark jobs (one driver thread each), in order of the list."""
     if len(steps) == 1:
         return [steps[0]()]
@@ -162,11 +163,13 @@ class StarLoader:
             (catalog.ROUTE_DIM, A.ROUTE_KEY, lambda keys: star.route_rows(keys, lk), loaded),
             (catalog.VISITOR_DIM, A.VISITOR_KEY, lambda keys: star.visitor_rows(keys, lk), loaded),
         ]
+        batch = year * 100 + month
+
         def extend(ds, key, build, source) -> Callable[[], GateResult]:
             def run() -> GateResult:
-                earlier = self.lake.read(ds).where(F.col("batch") < month)
+                earlier = self.lake.read(ds).where(F.col("batch") < batch)
                 keys = new_keys(source, earlier, key)
-                new_rows = build(keys).withColumn("batch", F.lit(month))
+                new_rows = build(keys).withColumn("batch", F.lit(batch))
                 cols = [f.name for f in ds.schema.fields if f.name != "batch"]
 
                 def old_and_new(staged: DataFrame) -> DataFrame:

@@ -15,7 +15,10 @@ written twice.
   count of a key is the one from its latest batch.  No watermark, so late
   records from later files are still counted in their arrival day.
 * ``dedup``        -- one row per record identity, identities remembered in
-  the state store.
+  the state store.  Copies are combined map-side (a streaming aggregation
+  with partial aggregation), so many copies of one record never pile up in
+  one task; each micro-batch writes the identities it touched to its own
+  batch folder and the kept row of an identity is its first written one.
 * ``unknown_codes`` -- stream-static joins with the port and country lookups
   split each micro-batch into good rows and a quarantine, both written per
   batch id.
@@ -132,19 +135,33 @@ def dedup(
             .dropDuplicatesWithinWatermark(IDENTITY)
             .drop("_file_month")
         )
-    else:
-        unique = src.dropDuplicates(IDENTITY)
+        w = (
+            unique.writeStream.format("parquet")
+            .option("path", sink)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+        )
+        return _trigger(w, available_now).start()
+    # Copies are equal, so any copy's values stand for the identity; the
+    # aggregation combines copies within each task before the shuffle.
+    others = [c for c in src.columns if c not in IDENTITY]
+    firsts = src.groupBy(*IDENTITY).agg(*[F.first(c).alias(c) for c in others])
     w = (
-        unique.writeStream.format("parquet")
-        .option("path", sink)
+        firsts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(_per_batch_writer(sink))
     )
     return _trigger(w, available_now).start()
 
 
 def read_dedup(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+    """The kept row of each identity: the first batch that wrote it."""
+    written = spark.read.parquet(sink)
+    if "batch_id" not in written.columns:
+        return written
+    cols = [c for c in written.columns if c != "batch_id"]
+    first = written.groupBy(*IDENTITY).agg(F.min_by(F.struct(*cols), "batch_id").alias("_row"))
+    return first.select("_row.*")
 
 
 def unknown_codes(

@@ -57,6 +57,7 @@ def test_streams_resume_exactly_once(spark):
     dedup = S.read_dedup(spark, os.path.join(lake.root, "dedup", "sink"))
     assert dedup.count() == raw.select(*S.IDENTITY).distinct().count()
     assert dedup.select(*S.IDENTITY).distinct().count() == dedup.count()
+    assert dedup.select(*raw.columns).subtract(raw).count() == 0
 
     q = S.read_quarantine(spark, os.path.join(lake.root, "codes", "sink"))
     good = S.read_good(spark, os.path.join(lake.root, "codes", "sink"))

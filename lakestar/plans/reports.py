@@ -36,6 +36,7 @@ def _port_states(lookups: LookupSet, *cols: str) -> DataFrame:
 
 
 def arrivals_by_month_state(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Visitors per month and destination state, with the state's share of the month."""
     per_port = loaded.groupBy("month_id", "port_id").agg(_count())
     df = per_port.join(_port_states(lookups, "dst_state_name"), "port_id", "left")
     per_state = df.groupBy("month_id", "dst_state_name").agg(F.sum("visitors").alias("visitors"))
@@ -47,6 +48,7 @@ def arrivals_by_month_state(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
 
 
 def busiest_routes(loaded: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` routes with most visitors in each month (ties broken by route, byte order)."""
     routes = loaded.groupBy("month_id", *ROUTE_KEY).agg(_count())
     top = top_n_per_group(
         routes, ["month_id"], [F.desc("visitors"), *[F.asc(c) for c in ROUTE_KEY]], n
@@ -55,6 +57,7 @@ def busiest_routes(loaded: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_airlines_per_port(loaded: DataFrame, n: int = 3) -> DataFrame:
+    """Per port, the airlines bringing most visitors over the year; tied airlines share a rank."""
     per = loaded.groupBy("port_id", "airline").agg(_count())
     top = top_n_per_group(per, ["port_id"], [F.desc("visitors")], n, ties=True)
     return top.select("port_id", "airline", F.col("visitors").cast("long"), F.col("rank").cast("int"))
@@ -68,6 +71,7 @@ def _residence_names(lookups: LookupSet) -> DataFrame:
 
 
 def visitor_mix_by_residence(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Age-band mix of visitors per residence country (unknown codes form one NULL group)."""
     per = loaded.groupBy("residence_id", "age_id").agg(_count())
     named = per.join(_residence_names(lookups), "residence_id", "left")
     mix = named.groupBy("residence", "age_id").agg(F.sum("visitors").alias("visitors"))
@@ -79,6 +83,7 @@ def visitor_mix_by_residence(loaded: DataFrame, lookups: LookupSet) -> DataFrame
 
 
 def stay_profile_by_visa(loaded: DataFrame) -> DataFrame:
+    """Per visa purpose: visitors, rows with a stay, not departed, mean, deviation and median stay."""
     base = loaded.groupBy("visa_id").agg(
         _count(),
         F.count("stay").alias("with_stay"),
@@ -94,6 +99,7 @@ def stay_profile_by_visa(loaded: DataFrame) -> DataFrame:
 
 
 def weekend_share_by_state(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Share of each destination state's visitors arriving on a Saturday or Sunday."""
     per = loaded.groupBy("port_id").agg(_count(), F.count_if(is_weekend("arrival_date")).alias("weekend_visitors"))
     df = per.join(_port_states(lookups, "dst_state_name"), "port_id", "left")
     agg = df.groupBy("dst_state_name").agg(
@@ -106,6 +112,7 @@ def weekend_share_by_state(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
 
 
 def arrivals_by_climate(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Visitors by the climate of the state they stay in and by age band."""
     per = loaded.groupBy("address_id", "age_id").agg(_count())
     cl = lookups.side("climates").select(F.col("state_id").alias("address_id"), F.col("climate").alias("address_climate"))
     agg = per.join(cl, "address_id", "left").groupBy("address_climate", "age_id").agg(F.sum("visitors").alias("visitors"))
@@ -113,6 +120,7 @@ def arrivals_by_climate(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
 
 
 def arrivals_by_city_size(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Visitors and their mean age by the size band of the destination city."""
     per = loaded.groupBy("port_id").agg(_count(), F.sum("age").alias("_age_sum"), F.count("age").alias("_age_n"))
     df = per.join(_port_states(lookups, "dst_size_id", "dst_size"), "port_id", "left")
     agg = df.groupBy("dst_size_id").agg(
@@ -128,6 +136,7 @@ def arrivals_by_city_size(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
 
 
 def daily_port_trend(loaded: DataFrame, days: int = 7) -> DataFrame:
+    """Daily visitors per port with a trailing ``days``-day average (missing days count as zero)."""
     per = loaded.groupBy("port_id", "arrival_date").agg(_count())
     day_no = F.datediff("arrival_date", F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("port_id").orderBy(day_no).rangeBetween(-(days - 1), 0)
@@ -138,6 +147,7 @@ def daily_port_trend(loaded: DataFrame, days: int = 7) -> DataFrame:
 
 
 def residence_month_growth(loaded: DataFrame, months: int = 12) -> DataFrame:
+    """Month-over-month change in visitors per residence code, every month present."""
     per = loaded.groupBy("residence_id", "month_id").agg(_count())
     grid = per.select("residence_id").distinct().select(
         "residence_id", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("month_id")
@@ -158,6 +168,7 @@ def residence_month_growth(loaded: DataFrame, months: int = 12) -> DataFrame:
 
 
 def citizenship_residence_mismatch(loaded: DataFrame) -> DataFrame:
+    """Visitors per (citizenship, residence) pair where the two differ."""
     return (
         loaded.where(F.col("citizenship_id") != F.col("residence_id"))
         .groupBy("citizenship_id", "residence_id")
@@ -167,6 +178,7 @@ def citizenship_residence_mismatch(loaded: DataFrame) -> DataFrame:
 
 
 def flight_load_distribution(loaded: DataFrame) -> DataFrame:
+    """Per month: flights and the mean, median, 90th percentile and maximum visitors per flight."""
     flights = (
         loaded.where((F.col("airline") != "UNKNOWN") & (F.col("flight_number") != "UNKNOWN"))
         .groupBy("month_id", "arrival_date", *ROUTE_KEY)
@@ -183,6 +195,7 @@ def flight_load_distribution(loaded: DataFrame) -> DataFrame:
 
 
 def repeat_visitors(raw: DataFrame) -> DataFrame:
+    """How many admission numbers made one, two or more distinct trips (air records, all files)."""
     trips = (
         raw.where((F.col("i94mode") == AIR) & F.col("admnum").isNotNull())
         .select("admnum", "arrdate")
@@ -196,6 +209,7 @@ def repeat_visitors(raw: DataFrame) -> DataFrame:
 
 
 def arrivals_rollup(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Visitors by destination state, visa and age band with every subtotal; ``level`` marks rolled-up columns."""
     per = loaded.groupBy("port_id", "visa_id", "age_id").agg(_count())
     df = per.join(_port_states(lookups, "dst_state_id"), "port_id", "left")
     cube = df.cube("dst_state_id", "visa_id", "age_id").agg(
@@ -213,6 +227,7 @@ def _file_month_start() -> F.Column:
 
 
 def late_records_report(raw: DataFrame) -> DataFrame:
+    """Records whose arrival month differs from their file's month, with the largest lag in days."""
     arrival = epoch_days_to_date("arrdate")
     df = raw.select(
         F.col("i94yr").try_cast("int").alias("file_year"),
@@ -250,6 +265,7 @@ def duplicate_records_report(raw: DataFrame) -> DataFrame:
 
 
 def unmatched_port_traffic(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Visitors arriving through ports without a matched airport, and why (unknown port or no airport)."""
     per = loaded.groupBy("port_id").agg(_count())
     total = per.agg(F.sum("visitors").alias("_total"))
     matched = lookups.side("ports_to_airports", "port_id")
@@ -265,6 +281,7 @@ def unmatched_port_traffic(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
 
 
 def overstays_by_visatype(raw: DataFrame) -> DataFrame:
+    """Per class of admission, the share of checked departures after the admitted-until date."""
     air = raw.where(F.col("i94mode") == AIR)
     until = parse_mmddyyyy("dtaddto")
     departure = epoch_days_to_date("depdate")
@@ -281,6 +298,7 @@ def overstays_by_visatype(raw: DataFrame) -> DataFrame:
 
 
 def visitor_trip_gaps(raw: DataFrame) -> DataFrame:
+    """For admission numbers with two or more trips: each trip in order and the days since the last departure."""
     trips = (
         raw.where((F.col("i94mode") == AIR) & F.col("admnum").isNotNull())
         .groupBy("admnum", "arrdate")
@@ -303,6 +321,7 @@ def visitor_trip_gaps(raw: DataFrame) -> DataFrame:
 
 
 def dimension_growth(loaded: DataFrame) -> DataFrame:
+    """Keys first seen per month in the calendar, route and visitor dimensions, with running totals."""
     spark = loaded.sparkSession
 
     def first_seen(keys: list[str], name: str) -> DataFrame:
@@ -328,6 +347,7 @@ def dimension_growth(loaded: DataFrame) -> DataFrame:
 
 
 def reconcile_totals(raw: DataFrame, fact: DataFrame) -> DataFrame:
+    """Air records of the year beside the visitors stored in the fact, and the difference (late rows)."""
     detail = raw.where((F.col("i94yr") == YEAR) & (F.col("i94mode") == AIR)).agg(
         _rows().cast("long").alias("detail_rows")
     )
@@ -349,6 +369,7 @@ def global_aggregates(raw: DataFrame) -> DataFrame:
 
 
 def visa_code_consistency(raw: DataFrame) -> DataFrame:
+    """Records per (visa purpose, class of admission) pair and their share of the purpose."""
     per = raw.groupBy("i94visa", "visatype").agg(_rows().alias("records"))
     w = Window.partitionBy("i94visa")
     return per.select(
@@ -358,12 +379,14 @@ def visa_code_consistency(raw: DataFrame) -> DataFrame:
 
 
 def age_birth_year_check(raw: DataFrame) -> DataFrame:
+    """How far reported age disagrees with file year minus birth year, as a count per difference."""
     df = raw.where(F.col("i94bir").isNotNull() & F.col("biryear").isNotNull() & F.col("i94yr").isNotNull())
     diff = (F.col("i94yr") - F.col("biryear") - F.col("i94bir")).try_cast("int")
     return df.groupBy(diff.alias("difference")).agg(_rows().cast("long").alias("records"))
 
 
 def monthly_temperature_matrix(temperatures: DataFrame) -> DataFrame:
+    """One row per region and year with the twelve monthly maxima and how many are present."""
     months = list(range(1, 13))
     wide = (
         temperatures.select("country", "state", F.year("dt").alias("year"), F.month("dt").alias("_m"), "average_temperature")
@@ -388,6 +411,7 @@ def top_origin_by_state(loaded: DataFrame, lookups: LookupSet) -> DataFrame:
 
 
 def coverage_gap(raw: DataFrame, lookups: LookupSet) -> DataFrame:
+    """Codes used by air records that the cleaned lookups lack, with how many records use each."""
     air = raw.where(F.col("i94mode") == AIR)
 
     def as_int_text(c: str):

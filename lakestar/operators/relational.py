@@ -87,11 +87,11 @@ def new_keys(candidates: DataFrame, existing: DataFrame, key_cols: Sequence[str]
 def attach_totals(df: DataFrame, totals: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Attach aggregate columns of ``totals`` to every row of ``df``.
 
-    With ``on``, ``totals`` holds one row per group and is joined on the group
-    columns; without, it is a one-row aggregate joined through a constant key.
-    Either way the totals side is a small aggregate and is broadcast.
+    With ``on``, ``totals`` holds one row per group (a small aggregate) and is
+    broadcast-joined on the group columns.  Without, ``totals`` is a one-row
+    aggregate whose columns become scalar subqueries: computed once, used as
+    constants, no join.
     """
     if on:
         return df.join(F.broadcast(totals), list(on), "left")
-    key = "_totals_key"
-    return df.withColumn(key, F.lit(0)).join(F.broadcast(totals.withColumn(key, F.lit(0))), key).drop(key)
+    return df.select("*", *[totals.select(c).scalar().alias(c) for c in totals.columns])

@@ -66,5 +66,5 @@ def segment(
     cents = centroids(assigned, "_cluster", feature_cols)
     w = Window.orderBy(*order_by(cents))
     ids = cents.withColumn(id_col, (F.row_number().over(w) - 1).cast("int"))
-    rows = assigned.join(F.broadcast(ids.select("_cluster", id_col)), "_cluster").drop("_cluster")
+    rows = assigned.join(F.broadcast(ids.select("_cluster", id_col)), "_cluster").drop("_cluster")  # k rows
     return rows, ids.drop("_cluster")

@@ -46,6 +46,7 @@ def token_rows(df: DataFrame, id_col: str, block_col: str, stop: DataFrame | Non
     """Distinct ``(id, block, token)`` rows of a table with a ``tokens`` column, stop words removed."""
     rows = df.select(id_col, block_col, F.explode("tokens").alias("token")).distinct()
     if stop is not None:
+        # At most n stop words.
         rows = rows.join(F.broadcast(stop.select(F.col("word").alias("token"))), "token", "left_anti")
     return rows
 

@@ -203,7 +203,7 @@ def city_profiles(demographics: DataFrame, states: DataFrame) -> DataFrame:
     shares = [F.coalesce(F.col(race), F.lit(0.0)).alias(col) for col, race in RACE_SHARES]
     profiles = pivoted.select("city", "state", "total_population", *shares)
     names = states.select(F.col("name").alias("state"), "state_id")
-    profiles = profiles.join(F.broadcast(names), "state", "left")
+    profiles = profiles.join(F.broadcast(names), "state", "left")  # bounded by the state list
     return profiles.select(
         "state_id",
         "city",
@@ -234,7 +234,7 @@ def segment_cities(demographics: DataFrame, states: DataFrame, k: int = ETHNICIT
         profiles, feats, k, "ethnicity_id", lambda c: [F.col(f) for f in feats]
     )
     names = cents.select("ethnicity_id", _two_largest_name(feats).alias("ethnicity"))
-    rows = rows.join(F.broadcast(names), "ethnicity_id")
+    rows = rows.join(F.broadcast(names), "ethnicity_id")  # k rows
     return rows.select(
         "state_id", "city", "asian", "black", "latino", "native", "white",
         "ethnicity_id", "ethnicity", "population", "size_id", "size",
@@ -249,7 +249,7 @@ def climate_vectors(temperatures: DataFrame, states: DataFrame, year: int = CLIM
         (F.col("country") == CLIMATE_COUNTRY) & (F.col("dt") >= F.lit(f"{year}-01-01").cast("date"))
         & (F.col("dt") <= F.lit(f"{year}-12-31").cast("date"))
     ).select(name.alias("name"), F.month("dt").alias("_m"), "average_temperature")
-    df = df.join(F.broadcast(states.select("name", "state_id")), "name")
+    df = df.join(F.broadcast(states.select("name", "state_id")), "name")  # bounded by the state list
     months = list(range(1, 13))
     wide = df.groupBy("state_id").pivot("_m", months).agg(F.max("average_temperature"))
     wide = wide.select("state_id", *[F.col(str(m)).alias(f"m{m}") for m in months])

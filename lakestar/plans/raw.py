@@ -57,7 +57,7 @@ def stage_raw_arrivals(lake: Lake, records: DataFrame) -> DataFrame:
     partition overwrite, so only their partitions are replaced.  The months
     are recorded after the job commits; a stopped run lands them again.
     """
-    done = landed_months(lake)
+    done = landed_months(lake)  # one row per monthly file: bounded, broadcast below
     staged = with_file_partition(records).join(F.broadcast(done), ["year", "month"], "left_anti")
     lake.save(staged, RAW_ARRIVALS, mode="overwrite")
     written = lake.read(RAW_ARRIVALS).select("year", "month").distinct()

@@ -628,7 +628,7 @@ def arrivals_by_mode_month(raw: DataFrame, code_pairs: DataFrame, year: int = YE
         .groupBy(F.col("i94mon").try_cast("int").alias("month_id"), F.col("i94mode").try_cast("int").alias("mode"))
         .agg(_rows().alias("records"))
     )
-    df = per.join(F.broadcast(modes), "mode", "left")
+    df = per.join(F.broadcast(modes), "mode", "left")  # bounded by the code list
     totals = per.groupBy("month_id").agg(F.sum("records").alias("_total"))
     return attach_totals(df, totals, on=["month_id"]).select(
         "month_id", "mode", F.trim("mode_label").alias("mode_label"), F.col("records").cast("long"),

@@ -188,7 +188,7 @@ def port_states(ports_to_airports: DataFrame, states: DataFrame) -> DataFrame:
     )
     return (
         ports_to_airports.select("port_id", "state_id")
-        .join(F.broadcast(st), "state_id", "left")
+        .join(F.broadcast(st), "state_id", "left")  # bounded by the state list
         .select("port_id", "dst_state_id", "dst_state_name")
     )
 
@@ -229,6 +229,7 @@ def port_destinations(
     )
     # Exact (state, city) match; a repeated (state, city) keeps its largest population.
     demo = best_per_group(demo, ["_airport_state", "dst_city"], [F.col("dst_population").desc_nulls_last()])
+    # The lookups joined below are bounded by fixed-size sources (demographics, state list).
     dest = dest.join(F.broadcast(demo), ["_airport_state", "dst_city"], "left")
     st = _one_per_key(states, "state_id", "name").select(
         F.col("state_id").alias("_airport_state"),

@@ -179,6 +179,7 @@ def unknown_codes(
     ``ports`` and ``countries`` are the (small, static) cleaned lookups.
     """
     src = arrival_stream(spark, raw_zone, max_files_per_trigger)
+    # Both lookups are bounded by the code lists, so they are broadcast to every micro-batch.
     port_ids = F.broadcast(ports.select(F.col("port_id").alias("i94port")).distinct().withColumn("_port", F.lit(True)))
     country_ids = F.broadcast(
         countries.where(F.col("country_id").isNotNull())

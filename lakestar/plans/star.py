@@ -19,6 +19,7 @@ from __future__ import annotations
 import threading
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +69,18 @@ class LookupSet:
     def states(self) -> DataFrame:
         return L.clean_states(self.inputs.states)
 
+    @cached_property
+    def shared_code_pairs(self) -> DataFrame:
+        """The parsed code lists, kept for the lookups built from them (never broadcast, so not counted)."""
+        return self.code_pairs.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def countries(self) -> DataFrame:
-        return L.clean_countries(self.checked("code_pairs").df)
+        return L.clean_countries(self.shared_code_pairs)
 
     @cached_property
     def ports(self) -> DataFrame:
-        return L.clean_ports(self.checked("code_pairs").df, self.checked("states").df)
+        return L.clean_ports(self.shared_code_pairs, self.checked("states").df)
 
     @cached_property
     def airports(self) -> DataFrame:
@@ -122,6 +128,8 @@ class LookupSet:
         for c in self._checked.values():
             c.unpersist()
         self._checked.clear()
+        if "shared_code_pairs" in self.__dict__:
+            self.shared_code_pairs.unpersist()
 
 
 class PublishedLookups(LookupSet):

@@ -550,7 +550,7 @@ FROM s GROUP BY country, year
 def arrivals_by_mode_month(spark: SparkSession, folder: str) -> DataFrame:
     """Records of each monthly file by travel mode (air, sea, land, not reported), with mode labels."""
     inputs, lk = _setup(spark, folder)
-    return reports.arrivals_by_mode_month(inputs.arrivals, lk.checked("code_pairs").df)
+    return reports.arrivals_by_mode_month(inputs.arrivals, lk.shared_code_pairs)
 
 
 def arrivals_by_airport_type(spark: SparkSession, folder: str) -> DataFrame:

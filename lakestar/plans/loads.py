@@ -167,13 +167,18 @@ class StarLoader:
 
         def extend(ds, key, build, source) -> Callable[[], GateResult]:
             def run() -> GateResult:
-                earlier = self.lake.read(ds).where(F.col("batch") < batch)
+                stored = self.lake.read(ds)
+                earlier = stored.where(F.col("batch") < batch)
                 keys = new_keys(source, earlier, key)
                 new_rows = build(keys).withColumn("batch", F.lit(batch))
                 cols = [f.name for f in ds.schema.fields if f.name != "batch"]
+                # Checked against every other month's partition: a month loaded
+                # for the first time after a later one would repeat that later
+                # month's keys, and its uniqueness checks refuse it.
+                others = stored.where(F.col("batch") != batch)
 
                 def old_and_new(staged: DataFrame) -> DataFrame:
-                    return earlier.select(*cols).unionByName(staged.select(*cols))
+                    return others.select(*cols).unionByName(staged.select(*cols))
 
                 return self.gate(ds, new_rows, batch=b, checked=old_and_new)
 

@@ -72,3 +72,36 @@ def test_monthly_load_counts_match_declarative_jobs(spark):
         "flight_fact": sum(Q.build_flight_fact(spark, folder, month=m).count() for m in (1, 2, 3)),
     }
     assert got == want
+
+
+def test_out_of_order_first_load_is_refused(spark):
+    import pytest
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    loader = StarLoader(spark, Lake(spark, tempfile.mkdtemp(prefix="lake-o-", dir="/tmp")), Inputs(spark, folder))
+    loader.initial_load()
+    loader.load_months([1, 3])
+    before = snapshot(loader)
+    with pytest.raises(RuntimeError, match="not published"):
+        loader.load_months([2])
+    # The refused month left the published dimensions and fact as they were.
+    after = snapshot(loader)
+    assert after["flight_fact"] == before["flight_fact"]
+    for name in ("time_dim", "route_dim", "visitor_dim"):
+        assert set(after[name]) >= set(before[name])
+
+
+def test_failed_check_leaves_published_copy(spark):
+    from pyspark.sql import types as T
+
+    from lakestar.operators.quality import not_null
+    from lakestar.sources.lake import Dataset
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-f-", dir="/tmp"))
+    loader = StarLoader(spark, lake, Inputs(spark, os.path.join(data_dir(), "sf0.001")))
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    ds = Dataset("gated", "curated", schema, checks=tuple(not_null("k")))
+    assert loader.gate(ds, spark.createDataFrame([("a",)], schema)).published
+    res = loader.gate(ds, spark.createDataFrame([("b",), (None,)], schema))
+    assert not res.passed and not res.published
+    assert [r["k"] for r in lake.read(ds).collect()] == ["a"]

@@ -50,3 +50,16 @@ def test_report_matches_sql(spark, folder, name):
     want = normalized(duck_rows(path, CASES[name]))
     assert len(got) == len(want)
     assert got == want
+
+
+def test_reports_survive_repartitioning(spark):
+    from lakestar.plans.arrivals import loaded_arrivals
+    from lakestar.sources.tables import Inputs
+
+    raw = Inputs(spark, os.path.join(data_dir(), "sf0.01")).arrivals
+    for shuffled in (raw.repartition(13), raw.repartition(3, "i94port")):
+        for fn in (reports.busiest_routes, reports.flight_load_distribution, reports.daily_port_trend,
+                   reports.stay_profile_by_visa):
+            assert normalized(fn(loaded_arrivals(shuffled)).collect()) == normalized(fn(loaded_arrivals(raw)).collect())
+        assert normalized(reports.visitor_trip_gaps(shuffled).collect()) == normalized(
+            reports.visitor_trip_gaps(raw).collect())

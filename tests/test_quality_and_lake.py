@@ -56,3 +56,17 @@ def test_lake_round_trips(spark):
     published_only = Dataset("published_only", "curated", schema)
     lake.save(row, published_only)
     assert [tuple(r) for r in lake.read_staged_first(published_only).collect()] == [("x", 1)]
+
+
+def test_lookup_checks_report_every_declared_check(spark):
+    import os
+
+    from lakestar import queries as Q
+    from lakestar.plans import catalog
+
+    from .conftest import data_dir
+
+    rows = Q.lookup_checks(spark, os.path.join(data_dir(), "sf0.01")).collect()
+    assert len(rows) == sum(len(ds.checks) for ds in catalog.LOOKUPS) == 51
+    assert {r["table_name"] for r in rows} == {ds.name for ds in catalog.LOOKUPS}
+    assert all(r["passed"] == (r["violations"] == 0) for r in rows)

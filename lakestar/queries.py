@@ -12,9 +12,12 @@ as keyword arguments.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestar.functions.columns import STATE_SUFFIX, epoch_days_to_date
 from lakestar.operators import codelists, profiling, sketches
 from lakestar.operators.graph import resolve_chains
 from lakestar.operators.quality import run_checks
@@ -23,7 +26,12 @@ from lakestar.plans import arrivals as A
 from lakestar.plans import catalog, reports
 from lakestar.plans import lookups as L
 from lakestar.plans import star
+from lakestar.plans.loads import StarLoader
+from lakestar.plans.raw import RAW_ARRIVALS
+from lakestar.plans.raw import stage_raw_arrivals as land
+from lakestar.sources.lake import Lake, lake_root
 from lakestar.sources.tables import ARRIVAL_SCHEMA, Inputs
+from lakestar.streaming import arrivals as S
 
 # The month single-month jobs use unless told otherwise.
 DEFAULT_MONTH = 4
@@ -54,8 +62,6 @@ def code_list_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_code_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and section: ordered pair list and code map; also writes one JSON document per file."""
-    from lakestar.sources.lake import lake_root
-
     docs = codelists.code_list_documents(codelists.extract_code_lists(Inputs(spark, folder).label_lines))
     path = lake_root(spark, "code-lists")
     codelists.write_code_list_documents(docs, path)
@@ -331,8 +337,6 @@ def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    from lakestar.functions.columns import STATE_SUFFIX
-
     pairs = codelists.extract_code_lists(Inputs(spark, folder).label_lines).where(F.col("section") == "I94PORT")
     per = pairs.select(F.trim("label").rlike(STATE_SUFFIX).alias("matches"), "code")
     by_code = per.groupBy("matches", "code").agg(F.count(F.lit(1)).alias("_n"))
@@ -361,8 +365,6 @@ def profile_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    from lakestar.functions.columns import epoch_days_to_date
-
     inputs, lk = _setup(spark, folder)
     raw = inputs.arrivals.where(F.col("i94yr") == A.YEAR)
     ports = lk.side("ports", "port_id").distinct().select(F.col("port_id").alias("i94port"), F.lit(True).alias("_port"))
@@ -411,9 +413,6 @@ def sample_flights(
 
 # ----------------------------------------------------------------- lake loads (write to the lake)
 def _loader(spark: SparkSession, folder: str, name: str):
-    from lakestar.plans.loads import StarLoader
-    from lakestar.sources.lake import Lake, lake_root
-
     return StarLoader(spark, Lake(spark, lake_root(spark, name)), Inputs(spark, folder))
 
 
@@ -443,9 +442,6 @@ def load_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Land each monthly file as Parquet partitioned by file year and month."""
-    from lakestar.plans.raw import stage_raw_arrivals as land
-    from lakestar.sources.lake import Lake, lake_root
-
     lake = Lake(spark, lake_root(spark, "raw"))
     raw = land(lake, Inputs(spark, folder).arrivals)
     return raw.select("year", "month", "cicid", "i94port", "arrdate", "i94mode", "admnum")
@@ -454,12 +450,6 @@ def stage_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- streaming
 def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
     """Land the monthly files in a fresh raw zone; return (raw zone, sink, checkpoint) folders."""
-    import os
-
-    from lakestar.plans.raw import RAW_ARRIVALS
-    from lakestar.plans.raw import stage_raw_arrivals as land
-    from lakestar.sources.lake import Lake, lake_root
-
     lake = Lake(spark, lake_root(spark, name))
     land(lake, Inputs(spark, folder).arrivals)
     return lake.path(RAW_ARRIVALS), os.path.join(lake.root, "stream", "sink"), os.path.join(lake.root, "stream", "checkpoint")
@@ -467,8 +457,6 @@ def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str,
 
 def stream_clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Clean air arrivals continuously from landed files (run here until all landed files are done)."""
-    from lakestar.streaming import arrivals as S
-
     raw, sink, ck = _stream_dirs(spark, folder, "stream-clean")
     S.clean(spark, raw, sink, ck).awaitTermination()
     return S.read_clean(spark, sink)
@@ -476,8 +464,6 @@ def stream_clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_port_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running daily air-arrival counts per port, late records included."""
-    from lakestar.streaming import arrivals as S
-
     raw, sink, ck = _stream_dirs(spark, folder, "stream-port-counts")
     S.daily_port_counts(spark, raw, sink, ck).awaitTermination()
     return S.read_daily_port_counts(spark, sink)
@@ -485,8 +471,6 @@ def stream_daily_port_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record identity of the streamed records."""
-    from lakestar.streaming import arrivals as S
-
     raw, sink, ck = _stream_dirs(spark, folder, "stream-dedup")
     S.dedup(spark, raw, sink, ck).awaitTermination()
     return S.read_dedup(spark, sink).select("i94yr", "i94mon", "cicid", "i94port", "arrdate", "admnum")
@@ -494,8 +478,6 @@ def stream_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined streamed air rows whose port or residence code the lookups lack."""
-    from lakestar.streaming import arrivals as S
-
     _, lk = _setup(spark, folder)
     raw, sink, ck = _stream_dirs(spark, folder, "stream-unknown-codes")
     S.unknown_codes(spark, raw, lk.checked("ports").df, lk.checked("countries").df, sink, ck).awaitTermination()

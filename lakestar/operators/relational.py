@@ -1,10 +1,11 @@
 """Joins, top-k, ranking and insert-only extension.
 
-Broadcasts are only ever used behind a size check: a lookup is broadcast when
-its row count is known to be below a bound, and joined by shuffle otherwise.
-Lookups derived from fixed-size sources (code lists, the state list) pass the
-check; those that grow with the data (airports, dimensions) fall back to a
-sort-merge join when they are large, and adaptive execution may still
+Lookups are broadcast behind a size check: a lookup is broadcast when its
+measured row count is below a bound, and joined by shuffle otherwise.  The few
+unconditional broadcasts elsewhere are of tables bounded by construction (k
+cluster rows, n stop words, one row per monthly file, the fixed-size state list
+and code lists) and say so where they happen.  Tables that grow with the data
+(airports, dimensions) are never hinted; adaptive execution may still
 broadcast them at run time when their measured size is small.
 """
 
@@ -16,8 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups at or below this many rows are broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups at or below this many rows are broadcast (a few MB for the lookups'
+# widths; the lookups themselves hold hundreds of rows).
+BROADCAST_MAX_ROWS = 100_000
 
 
 class CheckedLookup:

@@ -140,3 +140,30 @@ def test_exact_quantiles_distributed(spark):
             assert abs(got[g][name] - q(vals, p)) < 1e-9
         assert got[g]["_n"] == len(vals)
     assert "d" not in got
+
+
+def test_checked_lookup_falls_back_to_a_shuffle_join(spark):
+    import contextlib
+    import io
+
+    from lakestar.operators.relational import CheckedLookup
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    lookup = spark.range(50).withColumnRenamed("id", "k")
+    small, over = CheckedLookup(lookup), CheckedLookup(lookup, max_rows=10)
+    assert small.small and small.rows == 50 and not over.small
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(small.side(), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(over.side(), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    small.unpersist()
+    over.unpersist()

@@ -64,6 +64,15 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
 
 
+def value_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """``(group, value) -> _c`` counts of the non-NULL values (partial aggregation map-side)."""
+    return (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, value_col)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -77,19 +86,27 @@ def exact_quantiles(
     ``q*(n-1)`` (from 0) and is interpolated between the two neighbouring
     values.  Returns one row per group with a column per named quantile and the
     count ``_n``.
+    """
+    return histogram_quantiles(value_histogram(df, group_cols, value_col), group_cols, value_col, quantiles, buckets)
+
+
+def histogram_quantiles(
+    hist: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    quantiles: Sequence[tuple[str, float]],
+    buckets: int = 32,
+) -> DataFrame:
+    """Exact quantiles from a ``(group, value, _c)`` histogram (see :func:`exact_quantiles`).
 
-    The order statistics come from a distributed prefix sum over the group's
-    value histogram, in two levels: approximate quantiles split each group's
-    distinct values into ``buckets`` ordered ranges; cumulative counts are taken
-    first across the (few) buckets of a group, then within each bucket.  No
-    task ever holds more than one bucket of one group's distinct values.
+    The order statistics come from a distributed prefix sum over the
+    histogram, in two levels: approximate quantiles split each group's distinct
+    values into ``buckets`` ordered ranges; cumulative counts are taken first
+    across the (few) buckets of a group, then within each bucket.  No task ever
+    holds more than one bucket of one group's distinct values.
     """
     g = list(group_cols)
-    hist = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*g, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    hist = hist.select(*g, value_col, "_c")
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = hist.groupBy(*g).agg(F.percentile_approx(value_col, cuts, 1000).alias("_bounds"))
     hist = _null_safe_join(hist, bounds, g).withColumn(
@@ -120,23 +137,46 @@ def exact_quantiles(
     return res.select(*out)
 
 
+def histogram_moments(hist: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """count, mean, sample deviation, min and max per group from a ``(group, value, _c)`` histogram.
+
+    The deviation is a second pass over the (small) histogram around the mean,
+    which keeps it as accurate as a two-pass computation over the raw values.
+    """
+    g = list(group_cols)
+    v = F.col(value_col).cast("double")
+    first = hist.groupBy(*g).agg(
+        F.sum("_c").alias("count"),
+        (F.sum(v * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min(value_col).cast("double").alias("min"),
+        F.max(value_col).cast("double").alias("max"),
+    )
+    spread = (
+        _null_safe_join(hist.select(*g, value_col, "_c"), first.select(*g, "mean", "count"), g)
+        .groupBy(*g)
+        .agg(F.sum(F.col("_c") * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
+    )
+    res = _null_safe_join(first, spread, g)
+    return res.select(
+        *g, F.col("count").cast("long"), "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        "min", "max",
+    )
+
+
 def numeric_profile(df: DataFrame, cols: Sequence[str] | dict[str, Column]) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75, max per numeric column.
 
-    ``cols`` may map output names to expressions (for derived columns).
+    ``cols`` may map output names to expressions (for derived columns).  All
+    statistics come from one value histogram, so the input is read once.
     """
     exprs = cols if isinstance(cols, dict) else {c: F.col(c) for c in cols}
     wide = df.select(*[e.cast("double").alias(n) for n, e in exprs.items()])
     long = wide.unpivot([], list(exprs), "column_name", "value")
+    hist = value_histogram(long, ["column_name"], "value")
     names = df.sparkSession.createDataFrame([(n,) for n in exprs], "column_name string")
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = exact_quantiles(long, ["column_name"], "value", [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)])
+    moments = histogram_moments(hist, ["column_name"], "value")
+    qs = histogram_quantiles(hist, ["column_name"], "value", [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)])
     res = names.join(moments, "column_name", "left").join(qs.drop("_n"), "column_name", "left")
     return res.select(
         "column_name",

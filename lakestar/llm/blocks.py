@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
 #: Bytes of text that a block holds at most, unless one row alone is longer.
 BLOCK_BYTES = 1 << 20
@@ -41,6 +45,28 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES
             start = stop
 
 
+def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The batches' rows as tuples, one after the other."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1024):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, 1024).columns), strict=True)
+
+
+def record_batches(found: Iterator[tuple], schema: pa.Schema, size: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Tuples as record batches of at most ``size`` rows."""
+    found = iter(found)
+    while part := list(islice(found, size)):
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), schema, strict=True)], schema=schema)
+
+
+def arrow_type(df: DataFrame, column: str) -> pa.DataType:
+    return to_arrow_type(df.schema[column].dataType)
+
+
+def spark_schema(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema)
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     n = 1 << bits

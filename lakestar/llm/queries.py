@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestar.llm.decontamination import contamination
+from lakestar.llm.secrets import find_secrets
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the number of its words that stand in a ten-word passage of a benchmark item."""
     return contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the places of credentials in its text."""
+    return find_secrets(table(spark, folder, "documents"))

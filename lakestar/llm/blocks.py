@@ -89,12 +89,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+class PrefixHashes:
+    """64-bit hashes of any ranges of ``values``; equal ranges have equal hashes, also across arrays."""
+
+    def __init__(self, values: np.ndarray):
+        up, self.down = powers(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[stops] - self.sums[starts]) * self.down[starts] + (stops - starts).astype(np.uint64))
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``values[start:stop]`` for all ranges; equal ranges have equal hashes."""
-    up, down = powers(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
-    return mixed((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
+    """Hashes of ``values[start:stop]`` for all ranges."""
+    return PrefixHashes(values).hashes(starts, stops)
 
 
 def words(flat: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

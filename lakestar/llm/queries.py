@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestar.llm import bpe
 from lakestar.llm.decontamination import contamination
 from lakestar.llm.secrets import find_secrets
 
@@ -20,3 +23,14 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the places of credentials in its text."""
     return find_secrets(table(spark, folder, "documents"))
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """Content of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens: how many, and digests of their ids and of the text that they decode to."""
+    return bpe.digests(bpe.encode(table(spark, folder, "documents"), tokenizer_file()))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestar.llm import bpe
 from lakestar.llm.decontamination import contamination
+from lakestar.llm.quality import fit_quality, score_quality
 from lakestar.llm.secrets import find_secrets
+from lakestar.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +37,35 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens: how many, and digests of their ids and of the text that they decode to."""
     return bpe.digests(bpe.encode(table(spark, folder, "documents"), tokenizer_file()))
+
+
+#: Labelled or unlabelled rows that a classifier is fitted on at most.
+SAMPLE_ROWS = 20_000
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """Stable fold of a row, from its id's text."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(folds))
+
+
+def sampled(docs: DataFrame, ids: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The documents of at most ``rows`` rows of ``ids``, chosen by a hash of doc_id, with the columns of ``ids``."""
+    chosen = ids.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; labels of one fold in five are held out of training."""
+    docs, held_out = table(spark, folder, "documents"), fold("doc_id", 5) == 0
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = score_toxicity(docs, fit_toxicity(sampled(docs, labels)))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from good documents and unlabelled ones; one fold in four is held out."""
+    docs, held_out = table(spark, folder, "documents"), fold("doc_id", 4) == 2
+    good = table(spark, folder, "labels").where(~held_out & (F.col("quality") == 1)).select("doc_id").distinct()
+    unlabelled = docs.where(~held_out).select("doc_id").distinct()
+    scores = score_quality(docs, fit_quality(sampled(docs, good), sampled(docs, unlabelled)))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

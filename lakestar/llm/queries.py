@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm import bpe
 from lakestar.llm.decontamination import contamination
+from lakestar.llm.likelihood import fit_language_model, score_texts
 from lakestar.llm.quality import fit_quality, score_quality
 from lakestar.llm.secrets import find_secrets
 from lakestar.llm.toxicity import fit_toxicity, score_toxicity
@@ -69,3 +70,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     unlabelled = docs.where(~held_out).select("doc_id").distinct()
     scores = score_quality(docs, fit_quality(sampled(docs, good), sampled(docs, unlabelled)))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; one fold in five is held out of the counts."""
+    docs, held_out = table(spark, folder, "documents"), fold("doc_id", 5) == 1
+    model = fit_language_model(docs.where(F.coalesce(~held_out, F.lit(True))), tokenizer_file())
+    return score_texts(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))

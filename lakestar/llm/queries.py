@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm import bpe
 from lakestar.llm.decontamination import contamination
+from lakestar.llm.jaccard import similar_documents
 from lakestar.llm.likelihood import fit_language_model, score_texts
 from lakestar.llm.quality import fit_quality, score_quality
 from lakestar.llm.secrets import find_secrets
@@ -77,3 +78,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = table(spark, folder, "documents"), fold("doc_id", 5) == 1
     model = fit_language_model(docs.where(F.coalesce(~held_out, F.lit(True))), tokenizer_file())
     return score_texts(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of five-word shingles and the group of near copies that it belongs to."""
+    return similar_documents(table(spark, folder, "documents"))

@@ -27,7 +27,10 @@ from lakestar.llm.blocks import PrefixHashes, arrow_type, blocks, lower_table, s
 from lakestar.llm.bpe import Automaton, HashTable
 
 #: Words in the table that tasks look up; it takes about 50 bytes a word.
-TABLE_WORDS = 600_000
+TABLE_WORDS = 400_000
+
+#: Words whose lattices are summed at once.
+CHUNK_WORDS = 16_384
 
 #: Groups with counts of their own; smaller ones share the last.
 GROUPS = 6
@@ -87,10 +90,12 @@ class Pieces:
     def __init__(self, tokenizer: str, sample: list[bytes]):
         """Piece scores: how often the tokenizer uses each piece in the sample's words, every word once."""
         automaton = Automaton(json.loads(tokenizer))
-        used = np.frombuffer(b"".join(automaton.encode([b" " + w for w in sample])), "<u4")
-        counts = np.bincount(used, minlength=len(automaton.bytes)) + 0.01
+        counts = np.full(len(automaton.bytes), 0.01)
+        for i in range(0, len(sample), CHUNK_WORDS):
+            used = b"".join(automaton.encode([b" " + w for w in sample[i : i + CHUNK_WORDS]]))
+            counts += np.bincount(np.frombuffer(used, "<u4"), minlength=len(counts))
         kept = [i for i, piece in enumerate(automaton.bytes) if 0 < len(piece) <= PIECE_BYTES and i not in automaton.special.values()]
-        stop = (len(sample) + 1) / (len(used) + len(sample) + 2)
+        stop = (len(sample) + 1) / (counts.sum() + len(sample) + 2)
         self.score = np.log(counts[kept] / counts[kept].sum() * (1 - stop))
         self.stop = np.log(stop)
         ends = np.cumsum([len(automaton.bytes[i]) for i in kept])
@@ -98,9 +103,11 @@ class Pieces:
         self.arcs = HashTable(prefix.hashes(np.concatenate([[0], ends[:-1]]), ends), np.arange(len(kept), dtype=np.int32))
 
     def log_probability(self, found: list[bytes]) -> np.ndarray:
-        """Natural log of each word's probability: forward recursion, all words one byte further at each step."""
-        if not found:
-            return np.zeros(0)
+        """Natural log of each word's probability."""
+        return np.concatenate([np.zeros(0), *(self._forward(found[i : i + CHUNK_WORDS]) for i in range(0, len(found), CHUNK_WORDS))])
+
+    def _forward(self, found: list[bytes]) -> np.ndarray:
+        """Forward recursion, all words one byte further at each step."""
         lengths = np.array([len(w) + 1 for w in found])
         flat = np.frombuffer(b" " + b" ".join(found), np.uint8)
         first = np.cumsum(lengths) - lengths

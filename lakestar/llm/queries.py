@@ -12,6 +12,8 @@ from lakestar.llm.decontamination import contamination
 from lakestar.llm.jaccard import similar_documents
 from lakestar.llm.likelihood import fit_language_model, score_texts
 from lakestar.llm.quality import fit_quality, score_quality
+from lakestar.llm.repeats import remove_repeats
+from lakestar.llm.search import nearest_codes, sign_code
 from lakestar.llm.secrets import find_secrets
 from lakestar.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -83,3 +85,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of five-word shingles and the group of near copies that it belongs to."""
     return similar_documents(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur anywhere else: counts, and a digest of what is left."""
+    found = remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest codes of every hundredth embedding, among all embeddings."""
+    points = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(points, points.where("id % 100 = 0"))

@@ -167,3 +167,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     for i, w in enumerate(weights):
         total = total + F.col("features")[i] * w
     return window_gains(docs, model).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The document rows, with their own columns, whose score is below ``least``."""
+    *weights, constant = model.weights or (0.0,)
+    limit = np.log(least / (1 - least)) - constant
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordinary, toxic = (c.compress for c in model.compressors())
+        for batch in blocks(batches, text):
+            keep = []
+            for t in batch.column(batch.schema.get_field_index(text)).to_pylist():
+                gains = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows(normalised_words(t or ""))], np.int64)
+                keep.append(not weights or float(np.dot(weights, features(gains))) < limit)
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

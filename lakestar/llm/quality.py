@@ -87,7 +87,7 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray, least: float = 0.5
     if not len(positive) or not len(unlabelled):
         return 0.5
     at = np.quantile(positive, np.linspace(0, 1 - least, 50))
-    chance = len(unlabelled) ** -0.5 + len(positive) ** -0.5
+    chance = (len(unlabelled) ** -0.5 + len(positive) ** -0.5) / 2
     shares = [(unlabelled >= t).mean() / (positive >= t).mean() for t in at]
     return float(np.clip(min(shares) + chance, 0.01, 0.95))
 

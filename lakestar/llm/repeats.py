@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.llm.blocks import PrefixHashes, arrow_type, blocks, rows, saved, spark_schema, utf8
+from lakestar.llm.blocks import PrefixHashes, arrow_type, blocks, record_batches, rows, saved, spark_schema, utf8
 from lakestar.llm.decontamination import merged_spans
 
 #: Suffixes closer than this are told apart by their own bytes.
@@ -35,7 +35,7 @@ COVER = (0, 1, 2, 5, 14, 16, 34, 42, 59)
 GRAM = 200
 
 #: Bytes of text that one task sorts at once, unless the strings around a single anchor take more.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=1)
@@ -187,30 +187,31 @@ def _repeated_runs(strings: DataFrame, length: int) -> DataFrame:
     """digest, start and stop of the bytes that repeated strings cover, from one bucket of anchors after the other."""
     schema = pa.schema([("digest", pa.binary()), ("start", pa.int32()), ("stop", pa.int32())])
 
-    def sort(bucket: list[tuple]) -> pa.RecordBatch:
-        sizes, number = np.array([len(r[4]) for r in bucket]), np.array([r[3] for r in bucket])
-        first = np.cumsum(sizes) - sizes
+    def sort(bucket: dict[bytes, list[tuple[bytes, int]]]) -> Iterator[pa.RecordBatch]:
+        sizes, owners = np.array([len(data) for data in bucket]), list(bucket.values())
+        number, first = sizes - length + 1, np.cumsum(sizes) - sizes
         of = np.repeat(np.arange(len(bucket)), number)
         within = np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
-        found = repeated_suffixes(np.frombuffer(b"".join(r[4] for r in bucket), np.uint8), first[of] + within, length)
+        found = repeated_suffixes(np.frombuffer(b"".join(bucket), np.uint8), first[of] + within, length)
+        found |= np.array([len(own) > 1 for own in owners])[of]
         of, within = of[found], within[found]
         new = np.ones(len(of) + 1, bool)
         new[1:-1] = (of[1:] != of[:-1]) | (within[1:] != within[:-1] + 1)
-        begin, end = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-        base = np.array([r[2] for r in bucket])[of[begin]]
-        digests = pa.array([bucket[i][1] for i in of[begin].tolist()], pa.binary())
-        return pa.record_batch([digests, pa.array(base + within[begin], pa.int32()), pa.array(base + within[end] + length, pa.int32())], schema=schema)
+        begin, end = within[new[:-1]].tolist(), within[new[1:]].tolist()
+        runs = ((digest, start + i, start + j + length) for k, i, j in zip(of[new[:-1]].tolist(), begin, end, strict=True) for digest, start in owners[k])
+        return record_batches(runs, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, size, last = [], 0, None
-        for row in rows(batches):
-            if row[0] != last and size > BUCKET_BYTES:
-                yield sort(bucket)
-                bucket, size = [], 0
-            bucket.append(row)
-            size, last = size + len(row[4]), row[0]
+        bucket: dict[bytes, list[tuple[bytes, int]]] = {}  # equal data is sorted once
+        size, last = 0, None
+        for hashed, digest, start, _, data in rows(batches):
+            if hashed != last and size > BUCKET_BYTES:
+                yield from sort(bucket)
+                bucket, size = {}, 0
+            size, last = size + (0 if data in bucket else len(data)), hashed
+            bucket.setdefault(data, []).append((digest, start))
         if bucket:
-            yield sort(bucket)
+            yield from sort(bucket)
 
     return strings.repartition("hash").sortWithinPartitions("hash").mapInArrow(run, spark_schema(schema))
 

@@ -25,9 +25,6 @@ BANDS, ROWS = 32, 4
 #: Documents of a family that are multiplied with each other, or with as many others, at once.
 BLOCK_DOCS = 1000
 
-#: Size of the filter that finds the families' documents before their texts are shuffled.
-BITMAP_BITS = 1 << 24
-
 #: N-grams in one slice of the product.
 SLICE = 4096
 
@@ -171,7 +168,7 @@ def _family_links(docs: DataFrame, family: DataFrame, n: int, percent: int) -> D
             yield pa.record_batch([*batch.columns[:4], pa.array(grams, pa.binary())], schema=schema)
 
     # Neither side has a bound on its size, so none is broadcast.
-    sets = _members(docs, placed).join(placed.hint("merge"), "doc_id").select("doc_id", "component", "parts", "part", "text").mapInArrow(cut, spark_schema(schema))
+    sets = docs.join(placed.hint("merge"), "doc_id").select("doc_id", "component", "parts", "part", "text").mapInArrow(cut, spark_schema(schema))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     pairs = sets.select("component", "doc_id", "grams", "part", other).select("component", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "doc_id", "part", "grams")
     out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -184,19 +181,3 @@ def _family_links(docs: DataFrame, family: DataFrame, n: int, percent: int) -> D
         return record_batches(((a, b) for a, b in found() if a != b), out)
 
     return pairs.repartition("component", "one", "two").sortWithinPartitions("component", "one", "two").mapInArrow(multiply, spark_schema(out))
-
-
-def _members(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The documents that are in a family, and a few others: a filter of BITMAP_BITS bits spares most texts the shuffle."""
-    at = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS)).cast("int")
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[placed.select(at.alias("at")).distinct().toArrow().column(0).to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-    schema = docs.withColumn("at", at).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            yield batch.filter(pa.array(known[batch.column(batch.schema.get_field_index("at")).to_numpy(zero_copy_only=False)]))
-
-    return docs.where("doc_id is not null").withColumn("at", at).mapInArrow(run, schema).drop("at")

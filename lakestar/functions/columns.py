@@ -67,7 +67,7 @@ def replace_literals(c: str | Column, replacements: Sequence[tuple[str, str]]) -
 def strip_annotation(c: str | Column) -> Column:
     """Remove whatever follows ``, XX `` (a two-capital state and a space).
 
-    ``'LITTLE ROCK, AR (BPS)'`` gives ``'LITTLE ROCK, AR'``.
+    ``'GREEN HARBOR, ME (FERRY)'`` gives ``'GREEN HARBOR, ME'``.
     """
     pattern = r"^(.*, [A-Z]{2}) .*$"
     v = col(c)

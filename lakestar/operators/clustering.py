@@ -27,7 +27,10 @@ def fit_assign(
     max_iter: int = 100,
     cluster_col: str = "_cluster",
 ) -> DataFrame:
-    """Fit k-means on the unscaled feature columns and assign every row a raw cluster id."""
+    """Fit k-means on the unscaled feature columns and assign every row a raw cluster id.
+
+    A fit that still moves after ``max_iter`` iterations is an error.
+    """
     data = df.withColumn("_features", array_to_vector(F.array(*[F.col(c).cast("double") for c in feature_cols])))
     data = data.cache()
     best = None
@@ -35,6 +38,8 @@ def fit_assign(
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features", predictionCol=cluster_col).fit(
             data
         )
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means has not converged after {max_iter} iterations")
         cost = model.summary.trainingCost
         if best is None or cost < best[0] - 1e-9:
             best = (cost, model)

@@ -23,32 +23,49 @@ Lines the grammar cannot place after a data block are returned as rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OPENER = r"^/\* (\w+)"
-EMPTY = r"^[;\s]*$"
-PAIR = r"^\s*'?([^\s']+)'?.*=\s*'?([^']*)'?.*$"
+BLANKS = " \t\r\n\f"
+
+
+def _section_name(line: Column) -> Column:
+    """The name behind the comment mark that starts a section, or an empty string."""
+    return F.when(line.startswith("/* "), F.regexp_extract(F.substring(line, 4, 1000), "^[A-Za-z0-9_]+", 0)).otherwise("")
+
+
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS + ";")) == ""
+
+
+def _code_and_label(line: Column) -> tuple[Column, Column]:
+    """Both sides of the last equals sign; the code is empty if the line is not a pair."""
+    right = F.substring_index(line, "=", -1)
+    left = F.substring(line, F.lit(1), F.length(line) - F.length(right) - 1)
+    code = F.split(F.btrim(left, F.lit(BLANKS + "'")), f"[{BLANKS}']")[0]
+    label = F.ltrim(right, F.lit(BLANKS))
+    return code, F.get(F.split(label, "'"), F.when(label.startswith("'"), 1).otherwise(0))
 
 
 def _marked_lines(lines: DataFrame) -> DataFrame:
     """Every line of every file with its section and role."""
     by_file = Window.partitionBy("file_name")
     running = by_file.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = F.col("value")
-    df = lines.select("file_name", "line_no", F.coalesce(v, F.lit("")).alias("value"))
-    df = df.withColumn("_body_from", F.min(F.when(F.col("value").contains("/"), F.col("line_no"))).over(by_file))
-    df = df.withColumn(
-        "_opener",
-        (F.col("line_no") >= F.col("_body_from")) & F.col("value").rlike(OPENER),
-    )
+    ahead = by_file.orderBy("line_no").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    line = F.col("value")
+    df = lines.select("file_name", "line_no", F.coalesce(line, F.lit("")).alias("value"))
+    df = df.withColumn("_name", _section_name(line))
+    # Of the openers before one comment end, the first counts; the others are inside its comment.
+    df = df.withColumn("_closed_at", F.min(F.when(line.contains("*/"), F.col("line_no"))).over(ahead))
+    opener = F.when(F.col("_name") != "", F.col("line_no"))
+    df = df.withColumn("_opener", opener == F.min(opener).over(Window.partitionBy("file_name", "_closed_at")))
     df = df.withColumn("section_start", F.max(F.when(F.col("_opener"), F.col("line_no"))).over(running))
     df = df.where(F.col("section_start").isNotNull())
 
     by_section = Window.partitionBy("file_name", "section_start")
     df = df.withColumn(
         "section",
-        F.first(F.when(F.col("_opener"), F.regexp_extract("value", OPENER, 1)), ignorenulls=True).over(by_section),
+        F.first(F.when(F.col("_opener"), F.col("_name")), ignorenulls=True).over(by_section),
     )
     df = df.withColumn("_comment_end", F.min(F.when(F.col("value").contains("*/"), F.col("line_no"))).over(by_section))
     df = df.withColumn(
@@ -59,15 +76,15 @@ def _marked_lines(lines: DataFrame) -> DataFrame:
     )
     df = df.withColumn(
         "has_data",
-        F.col("_value_line").isNotNull() & ~F.col("_value_line").rlike(EMPTY),
+        F.col("_value_line").isNotNull() & ~_is_blank(F.col("_value_line")),
     )
     in_body = F.col("has_data") & (F.col("line_no") >= F.col("_comment_end") + 2)
-    df = df.withColumn("_is_pair", F.col("value").rlike(PAIR))
+    df = df.withColumn("_is_pair", _code_and_label(line)[0] != "")
     df = df.withColumn("_break", F.min(F.when(in_body & ~F.col("_is_pair"), F.col("line_no"))).over(by_section))
     df = df.withColumn(
         "role",
         F.when(in_body & (F.col("_break").isNull() | (F.col("line_no") < F.col("_break"))), F.lit("pair"))
-        .when(in_body & ~F.col("value").rlike(EMPTY), F.lit("reject"))
+        .when(in_body & ~_is_blank(line), F.lit("reject"))
         .otherwise(F.lit("other")),
     )
     # The last occurrence (with data) of a section name in a file wins.
@@ -82,12 +99,13 @@ def extract_code_lists(lines: DataFrame) -> DataFrame:
         (F.col("role") == "pair") & (F.col("section_start") == F.col("_winner"))
     )
     w = Window.partitionBy("file_name", "section_start").orderBy("line_no")
+    code, label = _code_and_label(F.col("value"))
     return df.select(
         "file_name",
         "section",
         F.row_number().over(w).cast("int").alias("position"),
-        F.regexp_extract("value", PAIR, 1).alias("code"),
-        F.regexp_extract("value", PAIR, 2).alias("label"),
+        code.alias("code"),
+        label.alias("label"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_EVERY = 4
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_chains(nodes: DataFrame) -> DataFrame:
     """Resolve every alias to its final code.
 
     ``nodes``: one row per known code, ``(code, target)`` with ``target`` NULL
@@ -36,7 +36,6 @@ def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
     )
     done: DataFrame | None = None
     rounds = 0
-    limit = max_rounds if max_rounds is not None else None
     while True:
         step = walkers.join(table, walkers["current"] == table["_at"], "left")
         unknown = F.col("_known").isNull()
@@ -60,8 +59,4 @@ def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
             done = done.checkpoint()
         if walkers.isEmpty():
             break
-        if limit is not None and rounds >= limit:
-            break
-        if limit is None:
-            limit = links.count() + 1
     return done

@@ -8,11 +8,10 @@
   and reported; clean arrivals are never published), adds the month's new keys
   to the three insert-only dimensions, each gated by its checks, then builds
   and publishes the month's fact partition.  Dimensions keep one partition per
-  loading month (``batch`` = yyyymm) holding the keys first seen that month, so a
-  month is (re)published by overwriting exactly its own partitions: a rerun
-  after a stop, or a second load of the same month, leaves every table as
-  after one clean load.  New keys are computed against the partitions of
-  *earlier* months only, which is what makes the rerun reproduce the same rows.
+  loading month (``batch`` = yyyymm) holding the keys that this month brought.  A
+  month loaded again keeps its partition and adds what no partition holds yet, so a
+  rerun leaves every table as after one clean load, and a corrected month never
+  takes away a key that another month's facts use.  Months may come in any order.
 * ``load_months`` runs months in order and records each finished month, so a
   restarted backfill resumes at the first unfinished month.
 
@@ -168,19 +167,15 @@ class StarLoader:
         def extend(ds, key, build, source) -> Callable[[], GateResult]:
             def run() -> GateResult:
                 stored = self.lake.read(ds)
-                earlier = stored.where(F.col("batch") < batch)
-                keys = new_keys(source, earlier, key)
-                new_rows = build(keys).withColumn("batch", F.lit(batch))
                 cols = [f.name for f in ds.schema.fields if f.name != "batch"]
-                # Checked against every other month's partition: a month loaded
-                # for the first time after a later one would repeat that later
-                # month's keys, and its uniqueness checks refuse it.
+                added = build(new_keys(source, stored, key)).select(*cols, F.lit(batch).alias("batch"))
+                own_rows = stored.where(F.col("batch") == batch).select(*cols, "batch").unionByName(added)
                 others = stored.where(F.col("batch") != batch)
 
                 def old_and_new(staged: DataFrame) -> DataFrame:
                     return others.select(*cols).unionByName(staged.select(*cols))
 
-                return self.gate(ds, new_rows, batch=b, checked=old_and_new)
+                return self.gate(ds, own_rows, batch=b, checked=old_and_new)
 
             return run
 

@@ -3,9 +3,9 @@
 Each monthly file becomes one Parquet partition ``year=YYYY/month=M`` (the
 file's own year and month, not the arrival date), written with the full
 34-column schema so that months whose file lacks the drift columns hold NULLs
-there.  Months are written one at a time with dynamic partition overwrite and
-recorded when done: a stopped run is resumed by reloading the months not yet
-recorded, and reloading a month replaces exactly its partition.
+there.  Landing a month again replaces exactly its partition if the file changed,
+and leaves it alone otherwise, so a stopped run can be repeated as a whole and
+streams over the raw zone see no file twice.
 """
 
 from __future__ import annotations
@@ -23,12 +23,6 @@ RAW_ARRIVALS = Dataset(
     T.StructType(list(ARRIVAL_SCHEMA.fields) + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]),
     partition_by=("year", "month"),
 )
-RAW_PROGRESS = Dataset(
-    "arrival_records_landed",
-    "raw",
-    T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]),
-    mode="append",
-)
 
 
 def with_file_partition(records: DataFrame) -> DataFrame:
@@ -42,24 +36,27 @@ def with_file_partition(records: DataFrame) -> DataFrame:
     )
 
 
-def landed_months(lake: Lake) -> DataFrame:
-    """(year, month) of the files already landed (a small table, one row per monthly file)."""
-    if not lake.exists(RAW_PROGRESS):
-        return lake.spark.createDataFrame([], RAW_PROGRESS.schema)
-    return lake.read(RAW_PROGRESS).distinct()
+def month_contents(records: DataFrame) -> DataFrame:
+    """Per file month: number of rows and two sums of row hashes, equal for equal rows in any order."""
+    cells = [c for f in ARRIVAL_SCHEMA.fieldNames() for c in (F.col(f), F.isnull(f))]
+    return records.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*cells).cast("decimal(20,0)")).alias("sum"),
+        F.sum(F.hash(*cells).cast("long")).alias("second_sum"),
+    )
 
 
 def stage_raw_arrivals(lake: Lake, records: DataFrame) -> DataFrame:
-    """Land every monthly file not landed yet, in one pass; return the raw zone as written.
+    """Land the monthly files that are new or changed; return the raw zone as written.
 
-    Months recorded as landed are filtered out (an anti join with the small
-    landed-months table), the rest is written in one job with dynamic
-    partition overwrite, so only their partitions are replaced.  The months
-    are recorded after the job commits; a stopped run lands them again.
+    One job writes them with dynamic partition overwrite.  Months that ``records``
+    lacks stay as they are.
     """
-    done = landed_months(lake)  # one row per monthly file: bounded, broadcast below
-    staged = with_file_partition(records).join(F.broadcast(done), ["year", "month"], "left_anti")
-    lake.save(staged, RAW_ARRIVALS, mode="overwrite")
-    written = lake.read(RAW_ARRIVALS).select("year", "month").distinct()
-    lake.save(written.join(F.broadcast(done), ["year", "month"], "left_anti"), RAW_PROGRESS)
+    staged = with_file_partition(records)
+    if lake.exists(RAW_ARRIVALS):
+        same = month_contents(staged).intersect(month_contents(lake.read(RAW_ARRIVALS)))
+        landed = F.broadcast(same.select(F.col("year").alias("_year"), F.col("month").alias("_month")))  # a row per file
+        known = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
+        staged = staged.join(landed, known, "left_anti")
+    lake.save(staged.hint("rebalance", F.col("year"), F.col("month")), RAW_ARRIVALS, mode="overwrite")
     return lake.read(RAW_ARRIVALS)

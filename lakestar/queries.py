@@ -13,6 +13,7 @@ as keyword arguments.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ from lakestar.plans import arrivals as A
 from lakestar.plans import catalog, reports
 from lakestar.plans import lookups as L
 from lakestar.plans import star
-from lakestar.plans.loads import StarLoader
+from lakestar.plans.loads import StarLoader, batch_name
 from lakestar.plans.raw import RAW_ARRIVALS
 from lakestar.plans.raw import stage_raw_arrivals as land
-from lakestar.sources.lake import Lake, lake_root
+from lakestar.sources.lake import Dataset, Lake, lake_root
 from lakestar.sources.tables import ARRIVAL_SCHEMA, Inputs
 from lakestar.streaming import arrivals as S
 
@@ -69,32 +70,38 @@ def export_code_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- lookups
+def _checked_lookup(spark: SparkSession, folder: str, dataset: Dataset, name: str) -> DataFrame:
+    """Stage a lookup, run its declared checks, publish it if they pass; the staged rows."""
+    loader = _loader(spark, folder, "lookups")
+    lk = star.LookupSet(loader.inputs)
+    parents = {c.parent: lk.countries if c.parent == "country" else getattr(lk, c.parent) for c in dataset.checks if c.parent}
+    loader.gate(dataset, getattr(lk, name), parents)
+    lk.release()
+    return loader.lake.read_staged(dataset)
+
+
 def clean_states(spark: SparkSession, folder: str) -> DataFrame:
-    return L.clean_states(Inputs(spark, folder).states)
+    return _checked_lookup(spark, folder, catalog.STATES, "states")
 
 
 def clean_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return L.clean_countries(L.code_list(Inputs(spark, folder).label_lines))
+    return _checked_lookup(spark, folder, catalog.COUNTRY, "countries")
 
 
 def clean_ports(spark: SparkSession, folder: str) -> DataFrame:
-    _, lk = _setup(spark, folder)
-    return lk.ports
+    return _checked_lookup(spark, folder, catalog.PORTS, "ports")
 
 
 def clean_airports(spark: SparkSession, folder: str) -> DataFrame:
-    _, lk = _setup(spark, folder)
-    return lk.airports
+    return _checked_lookup(spark, folder, catalog.AIRPORTS, "airports")
 
 
 def segment_cities(spark: SparkSession, folder: str) -> DataFrame:
-    _, lk = _setup(spark, folder)
-    return lk.demographics
+    return _checked_lookup(spark, folder, catalog.DEMOGRAPHICS, "demographics")
 
 
 def segment_climates(spark: SparkSession, folder: str) -> DataFrame:
-    _, lk = _setup(spark, folder)
-    return lk.climates
+    return _checked_lookup(spark, folder, catalog.TEMPERATURES, "climates")
 
 
 def incomplete_climate_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +110,8 @@ def incomplete_climate_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_ports(spark: SparkSession, folder: str) -> DataFrame:
-    _, lk = _setup(spark, folder)
-    return lk.ports_to_airports.select("port_id", "airport_id", "distance")
+    with_distance = replace(catalog.PORTS_TO_AIRPORTS, schema=None)
+    return _checked_lookup(spark, folder, with_distance, "ports_to_airports").select("port_id", "airport_id", "distance")
 
 
 def match_ports_lsh(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
@@ -136,7 +143,13 @@ def lookup_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- arrivals and star
 def clean_arrivals(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    return A.clean_arrivals(Inputs(spark, folder).arrivals, month)
+    """One monthly file, cleaned into staging, where its declared checks run before anything reads it."""
+    loader = _loader(spark, folder, "arrivals")
+    lk = star.LookupSet(loader.inputs)
+    clean = A.clean_arrivals(loader.inputs.arrivals, month)
+    batch = batch_name(A.YEAR, month)
+    loader.gate(catalog.IMMIGRATION, clean, {"country": lk.countries}, batch=batch, publish=False)
+    return loader.lake.read_staged(catalog.IMMIGRATION, batch).select(clean.columns)
 
 
 def arrival_checks(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -412,8 +425,9 @@ def sample_flights(
 
 
 # ----------------------------------------------------------------- lake loads (write to the lake)
-def _loader(spark: SparkSession, folder: str, name: str):
-    return StarLoader(spark, Lake(spark, lake_root(spark, name)), Inputs(spark, folder))
+# ``root`` names the lake's folder: a stopped job called again with the same root goes on where it was.
+def _loader(spark: SparkSession, folder: str, name: str, root: str | None = None) -> StarLoader:
+    return StarLoader(spark, Lake(spark, root or lake_root(spark, name)), Inputs(spark, folder))
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,54 +446,54 @@ def monthly_load(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -
     return loader.star_counts()
 
 
-def load_year(spark: SparkSession, folder: str) -> DataFrame:
+def load_year(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Backfill the twelve months of the year, resuming after a stop; one row per month."""
-    loader = _loader(spark, folder, "load-year")
+    loader = _loader(spark, folder, "load-year", root)
     loader.initial_load()
     loader.load_months(A.MONTHS)
     return loader.month_summary()
 
 
-def stage_raw_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stage_raw_arrivals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land each monthly file as Parquet partitioned by file year and month."""
-    lake = Lake(spark, lake_root(spark, "raw"))
+    lake = Lake(spark, root or lake_root(spark, "raw"))
     raw = land(lake, Inputs(spark, folder).arrivals)
     return raw.select("year", "month", "cicid", "i94port", "arrdate", "i94mode", "admnum")
 
 
 # ----------------------------------------------------------------- streaming
-def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
-    """Land the monthly files in a fresh raw zone; return (raw zone, sink, checkpoint) folders."""
-    lake = Lake(spark, lake_root(spark, name))
+def _stream_dirs(spark: SparkSession, folder: str, name: str, root: str | None) -> tuple[str, str, str]:
+    """Land the monthly files in the raw zone; return (raw zone, sink, checkpoint) folders."""
+    lake = Lake(spark, root or lake_root(spark, name))
     land(lake, Inputs(spark, folder).arrivals)
     return lake.path(RAW_ARRIVALS), os.path.join(lake.root, "stream", "sink"), os.path.join(lake.root, "stream", "checkpoint")
 
 
-def stream_clean_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_arrivals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Clean air arrivals continuously from landed files (run here until all landed files are done)."""
-    raw, sink, ck = _stream_dirs(spark, folder, "stream-clean")
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-clean", root)
     S.clean(spark, raw, sink, ck).awaitTermination()
     return S.read_clean(spark, sink)
 
 
-def stream_daily_port_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_port_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running daily air-arrival counts per port, late records included."""
-    raw, sink, ck = _stream_dirs(spark, folder, "stream-port-counts")
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-port-counts", root)
     S.daily_port_counts(spark, raw, sink, ck).awaitTermination()
     return S.read_daily_port_counts(spark, sink)
 
 
-def stream_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One row per record identity of the streamed records."""
-    raw, sink, ck = _stream_dirs(spark, folder, "stream-dedup")
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-dedup", root)
     S.dedup(spark, raw, sink, ck).awaitTermination()
-    return S.read_dedup(spark, sink).select("i94yr", "i94mon", "cicid", "i94port", "arrdate", "admnum")
+    return spark.read.parquet(sink).select("i94yr", "i94mon", "cicid", "i94port", "arrdate", "admnum")
 
 
-def stream_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unknown_codes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantined streamed air rows whose port or residence code the lookups lack."""
     _, lk = _setup(spark, folder)
-    raw, sink, ck = _stream_dirs(spark, folder, "stream-unknown-codes")
+    raw, sink, ck = _stream_dirs(spark, folder, "stream-unknown-codes", root)
     S.unknown_codes(spark, raw, lk.checked("ports").df, lk.checked("countries").df, sink, ck).awaitTermination()
     return S.read_quarantine(spark, sink).select("i94yr", "i94mon", "cicid", "i94port", "i94res", "reason")
 

@@ -148,11 +148,14 @@ class Lake:
     def stage(self, df: DataFrame, ds: Dataset, batch: str | None = None) -> str:
         """Overwrite the staged copy (of one batch, when given) and return its path."""
         path = self.staging_path(ds, batch)
-        self._writer(self.conform(df, ds), ds, "overwrite").parquet(path)
+        writer = self._writer(self.conform(df, ds), ds, "overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(path)  # no partition of an earlier load stays
         return path
 
     def publish(self, ds: Dataset, batch: str | None = None) -> None:
-        """Copy the staged data to the dataset's home with its write mode."""
+        """Copy the staged data to the dataset's home with its write mode; a dataset at home in staging is there already."""
+        if ds.area == "staging":
+            return
         staged = self.read_staged(ds, batch)
         if ds.schema is not None:
             staged = staged.select(*[f.name for f in ds.schema.fields])

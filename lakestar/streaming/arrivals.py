@@ -14,11 +14,8 @@ written twice.
   the batch id (a replayed batch overwrites its own folder), and the current
   count of a key is the one from its latest batch.  No watermark, so late
   records from later files are still counted in their arrival day.
-* ``dedup``        -- one row per record identity, identities remembered in
-  the state store.  Copies are combined map-side (a streaming aggregation
-  with partial aggregation), so many copies of one record never pile up in
-  one task; each micro-batch writes the identities it touched to its own
-  batch folder and the kept row of an identity is its first written one.
+* ``dedup``        -- one row per record identity; the state store remembers the
+  identities only, and the file sink gets the first copy of each.
 * ``unknown_codes`` -- stream-static joins with the port and country lookups
   split each micro-batch into good rows and a quarantine, both written per
   batch id.
@@ -113,57 +110,20 @@ def read_daily_port_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def dedup(
     spark: SparkSession, raw_zone: str, sink: str, checkpoint: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None, forget_after: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """One row per identity.
-
-    By default every identity seen is remembered, so a copy arriving at any
-    later time is still dropped.  ``forget_after`` (for example ``"62 days"``)
-    bounds the state instead: identities are forgotten once the stream has
-    seen files that many days past their file month, which suits feeds whose
-    monthly files arrive in order; copies arriving later than that would then
-    be kept, and whole files arriving later than that would be dropped.
-    """
+    """One row per identity; a copy is dropped however late it arrives."""
     src = arrival_stream(spark, raw_zone, max_files_per_trigger)
-    if forget_after:
-        file_month = F.make_timestamp(
-            F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-        )
-        unique = (
-            src.withColumn("_file_month", file_month)
-            .withWatermark("_file_month", forget_after)
-            .dropDuplicatesWithinWatermark(IDENTITY)
-            .drop("_file_month")
-        )
-        w = (
-            unique.writeStream.format("parquet")
-            .option("path", sink)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-        )
-        return _trigger(w, available_now).start()
-    # Copies are equal, so any copy's values stand for the identity; the
-    # aggregation combines copies within each task before the shuffle.
-    others = [c for c in src.columns if c not in IDENTITY]
-    firsts = src.groupBy(*IDENTITY).agg(*[F.first(c).alias(c) for c in others])
     w = (
-        firsts.writeStream.outputMode("update")
+        src.dropDuplicates(IDENTITY)
+        .writeStream.format("parquet")
+        .option("path", sink)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_per_batch_writer(sink))
+        .outputMode("append")
     )
     return _trigger(w, available_now).start()
 
 
-def read_dedup(spark: SparkSession, sink: str) -> DataFrame:
-    """The kept row of each identity: the first batch that wrote it."""
-    written = spark.read.parquet(sink)
-    if "batch_id" not in written.columns:
-        return written
-    cols = [c for c in written.columns if c != "batch_id"]
-    first = written.groupBy(*IDENTITY).agg(F.min_by(F.struct(*cols), "batch_id").alias("_row"))
-    return first.select("_row.*")
-
-
 def unknown_codes(
     spark: SparkSession,
     raw_zone: str,

@@ -35,14 +35,14 @@ def test_population_band(spark):
 
 
 def test_text_repairs(spark):
-    assert one(spark, columns.strip_footnote("s"), [("Kentucky[E]",), ("Guam",), (" Ohio [12] ",)], "s string") == [
-        "Kentucky", "Guam", "Ohio "]
+    assert one(spark, columns.strip_footnote("s"), [("Westland[B]",), ("Isle",), (" Ohio [12] ",)], "s string") == [
+        "Westland", "Isle", "Ohio "]
     assert one(spark, columns.region_code("r"), [("US-CA",), ("PR-U-A",)], "r string") == ["CA", "PR"]
-    assert one(spark, columns.strip_annotation("l"), [("LITTLE ROCK, AR (BPS)",), ("ASPEN, CO #ARPT",), ("X, Y",)],
-               "l string") == ["LITTLE ROCK, AR", "ASPEN, CO", "X, Y"]
+    assert one(spark, columns.strip_annotation("l"), [("GREEN HARBOR, ME (FERRY)",), ("SNOWTOP, UT #STRIP",), ("X, Y",)],
+               "l string") == ["GREEN HARBOR, ME", "SNOWTOP, UT", "X, Y"]
     name, state = columns.split_place("l")
-    df = spark.createDataFrame([("PASO DEL NORTE,TX",), ("A, B, CD",)], "l string").select(name, state)
-    assert [tuple(r) for r in df.collect()] == [("PASO DEL NORTE", "TX"), ("A, B", "CD")]
+    df = spark.createDataFrame([("OLD FORD,TX",), ("A, B, CD",)], "l string").select(name, state)
+    assert [tuple(r) for r in df.collect()] == [("OLD FORD", "TX"), ("A, B", "CD")]
 
 
 def test_decode_and_coordinates(spark):

@@ -18,6 +18,7 @@ from lakestar.operators.graph import resolve_chains
 from lakestar.plans import lookups as L
 from lakestar.sources.tables import Inputs
 
+from .bruteforce import parse_label_lines
 from .conftest import data_dir
 
 
@@ -120,6 +121,14 @@ def test_label_parser_on_made_up_file(spark):
     assert rejects == [(16, "not a pair")]
 
 
+def test_section_mark_inside_a_comment(spark):
+    text = ["/* ONE - codes", "/* TWO is only mentioned here", " end */", " value one", " 1 = 'A=B'", " 2\t=\tC ", "/* TWO */", " value two", " 'x' = 'D'"]
+    lines = spark.createDataFrame([("demo.sas", i, v) for i, v in enumerate(text)], "file_name string, line_no int, value string")
+    got = sorted(tuple(r) for r in extract_code_lists(lines).collect())
+    assert got == [("demo.sas", "ONE", 1, "1", "B"), ("demo.sas", "ONE", 2, "2", "C "), ("demo.sas", "TWO", 1, "x", "D")]
+    assert got == sorted(parse_label_lines(lines.collect()))
+
+
 def test_export_documents_round_trip(spark):
     lines = spark.createDataFrame(
         [("demo.sas", i + 1, v) for i, v in enumerate(LABEL_TEXT[:15])], "file_name string, line_no int, value string"

@@ -74,21 +74,36 @@ def test_monthly_load_counts_match_declarative_jobs(spark):
     assert got == want
 
 
-def test_out_of_order_first_load_is_refused(spark):
-    import pytest
+def assert_keys_complete(loader):
+    fact = loader.lake.read(catalog.FLIGHT_FACT)
+    for ds in (catalog.TIME_DIM, catalog.ROUTE_DIM, catalog.VISITOR_DIM):
+        key = ds.name.replace("_dim", "_id")
+        dim = loader.lake.read(ds).select(key)
+        assert fact.join(dim, key, "left_anti").isEmpty()
+        assert dim.count() == dim.distinct().count()
 
+
+class ChangingInputs(Inputs):
+    arrivals = None
+
+
+def test_corrected_months_and_any_order_keep_the_star_whole(spark):
     folder = os.path.join(data_dir(), "sf0.001")
-    loader = StarLoader(spark, Lake(spark, tempfile.mkdtemp(prefix="lake-o-", dir="/tmp")), Inputs(spark, folder))
+    inputs = ChangingInputs(spark, folder)
+    every = inputs.arrivals = Inputs(spark, folder).arrivals
+    loader = StarLoader(spark, Lake(spark, tempfile.mkdtemp(prefix="lake-o-", dir="/tmp")), inputs)
     loader.initial_load()
     loader.load_months([1, 3])
-    before = snapshot(loader)
-    with pytest.raises(RuntimeError, match="not published"):
-        loader.load_months([2])
-    # The refused month left the published dimensions and fact as they were.
-    after = snapshot(loader)
-    assert after["flight_fact"] == before["flight_fact"]
-    for name in ("time_dim", "route_dim", "visitor_dim"):
-        assert set(after[name]) >= set(before[name])
+    loader.load_months([2])
+    assert_keys_complete(loader)
+    whole = snapshot(loader)
+    inputs.arrivals = every.where("i94mon > 1 or cicid % 2 = 0")
+    loader.load_month(1)
+    assert_keys_complete(loader)
+    assert len(snapshot(loader)["flight_fact"]) < len(whole["flight_fact"])
+    inputs.arrivals = every
+    loader.load_month(1)
+    assert snapshot(loader) == whole
 
 
 def test_failed_check_leaves_published_copy(spark):

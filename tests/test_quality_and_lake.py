@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestar.operators.quality import CheckFailed, foreign_key, not_empty, not_null, require_passed, run_checks, unique
@@ -15,22 +16,37 @@ def report(df, checks, parents=None):
     return {(r["check_name"], r["column_name"]): r["violations"] for r in run_checks(df, checks, "t", parents).collect()}
 
 
-def test_checks_pass_and_fail(spark):
-    one = spark.createDataFrame([("a",)], "col0 string")
-    empty = spark.createDataFrame([], "col0 string")
-    assert report(one, [not_empty()]) == {("not_empty", None): 0}
-    assert report(empty, [not_empty()]) == {("not_empty", None): 1}
-    with_null = spark.createDataFrame([("a", None)], "col0 string, col1 string")
-    assert report(with_null, not_null("col0", "col1")) == {("not_null", "col0"): 0, ("not_null", "col1"): 1}
-    pairs = spark.createDataFrame([("a", "a"), ("a", "b")], "col0 string, col1 string")
-    assert report(pairs, [unique("col0", "col1")]) == {("unique", "col0,col1"): 0}
-    dup = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "col0 string")
-    assert report(dup, [unique("col0")]) == {("unique", "col0"): 2}
-    ab = spark.createDataFrame([("a",), ("b",), (None,)], "col0 string")
-    assert report(ab, [foreign_key("col0", "p")], {"p": ab}) == {("foreign_key", "col0"): 1}
-    assert report(ab, [foreign_key("col0", "p")], {"p": ab.limit(1)})[("foreign_key", "col0")] == 2
+def test_declared_checks_count_violations(spark):
+    # Made-up gates and flights, with one fault of each kind.
+    gates = spark.createDataFrame([("NOR", "Northport"), ("SUD", None), ("SUD", "Southport")], "port_id string, name string")
+    flights = spark.createDataFrame([("N1", "NOR"), ("S7", "SUD"), ("X0", "XXX"), ("X9", None)], "flight string, port_id string")
+    checks = [not_empty(), *not_null("port_id", "name"), unique("port_id"), unique("port_id", "name")]
+    assert report(gates, checks) == {
+        ("not_empty", None): 0, ("not_null", "port_id"): 0, ("not_null", "name"): 1,
+        ("unique", "port_id"): 1, ("unique", "port_id,name"): 0,
+    }
+    assert report(flights, [foreign_key("port_id", "gates")], {"gates": gates}) == {("foreign_key", "port_id"): 2}
+    require_passed(run_checks(flights, [not_empty(), unique("flight")], "flights"))
     with pytest.raises(CheckFailed):
-        require_passed(run_checks(empty, [not_empty()], "t"))
+        require_passed(run_checks(flights.where("flight = 'none'"), [not_empty()], "flights"))
+
+
+def test_staging_holds_one_load_only(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-stage-", dir="/tmp"))
+    ds = Dataset("gates", "production", partition_by=("month",))
+    both = spark.createDataFrame([("NOR", 1), ("SUD", 2)], "port_id string, month int")
+    lake.stage(both, ds)
+    lake.publish(ds)
+    lake.stage(both.where("month = 2").withColumn("port_id", F.lit("EST")), ds)
+    assert [tuple(r) for r in lake.read_staged(ds).collect()] == [("EST", 2)]
+    lake.publish(ds)
+    assert sorted(tuple(r) for r in lake.read(ds).collect()) == [("EST", 2), ("NOR", 1)]
+    home = Dataset("scratch", "staging")
+    lake.stage(both, home)
+    lake.publish(home)
+    assert lake.read(home).count() == 2
+    with pytest.raises(PermissionError):
+        lake.save(both, Dataset("fixed", writable=False))
 
 
 def test_lake_round_trips(spark):

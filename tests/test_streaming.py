@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.columns import epoch_days_to_date
 from lakestar.plans import lookups as L
 from lakestar.plans.arrivals import clean_columns
-from lakestar.plans.raw import RAW_ARRIVALS, stage_raw_arrivals
+from lakestar.plans.raw import RAW_ARRIVALS, stage_raw_arrivals, with_file_partition
 from lakestar.sources.lake import Lake
 from lakestar.sources.tables import Inputs
 from lakestar.streaming import arrivals as S
@@ -54,7 +54,7 @@ def test_streams_resume_exactly_once(spark):
         F.count(F.lit(1)).alias("visitors"))
     assert rows(S.read_daily_port_counts(spark, os.path.join(lake.root, "counts", "sink"))) == rows(want_counts)
 
-    dedup = S.read_dedup(spark, os.path.join(lake.root, "dedup", "sink"))
+    dedup = spark.read.parquet(os.path.join(lake.root, "dedup", "sink"))
     assert dedup.count() == raw.select(*S.IDENTITY).distinct().count()
     assert dedup.select(*S.IDENTITY).distinct().count() == dedup.count()
     assert dedup.select(*raw.columns).subtract(raw).count() == 0
@@ -72,12 +72,23 @@ def test_streams_resume_exactly_once(spark):
         assert r["reason"] == want
 
 
-def test_dedup_with_bounded_state(spark):
-    inputs = Inputs(spark, os.path.join(data_dir(), "sf0.001"))
-    lake = Lake(spark, tempfile.mkdtemp(prefix="stream-dedup-", dir="/tmp"))
-    stage_raw_arrivals(lake, inputs.arrivals)
-    sink, ck = os.path.join(lake.root, "sink"), os.path.join(lake.root, "ck")
-    S.dedup(spark, lake.path(RAW_ARRIVALS), sink, ck, forget_after="400 days").awaitTermination()
-    out = S.read_dedup(spark, sink)
-    assert out.count() == inputs.arrivals.select(*S.IDENTITY).distinct().count()
-    assert "_file_month" not in out.columns
+def test_landing_replaces_changed_months_only(spark):
+    raw = Inputs(spark, os.path.join(data_dir(), "sf0.001")).arrivals.where("i94mon <= 2")
+    lake = Lake(spark, tempfile.mkdtemp(prefix="landing-", dir="/tmp"))
+    first = stage_raw_arrivals(lake, raw)
+    files = set(first.inputFiles())
+    assert rows(first.select("month", "cicid")) == rows(raw.select(F.col("i94mon").cast("int"), "cicid"))
+    assert set(stage_raw_arrivals(lake, raw).inputFiles()) == files
+    corrected = raw.where("i94mon = 1").limit(5)
+    again = stage_raw_arrivals(lake, corrected)
+    assert again.where("month = 1").count() == 5
+    assert again.where("month = 2").count() == raw.where("i94mon = 2").count()
+
+
+def test_dedup_sink_holds_each_identity_once(spark):
+    raw = Inputs(spark, os.path.join(data_dir(), "sf0.001")).arrivals.where("i94mon = 1")
+    zone, sink, ck = (tempfile.mkdtemp(prefix="stream-dedup-", dir="/tmp") + "/data" for _ in range(3))
+    for _ in range(2):  # the second batch brings copies only
+        with_file_partition(raw).write.mode("append").partitionBy("year", "month").parquet(zone)
+        S.dedup(spark, zone, sink, ck).awaitTermination()
+    assert rows(spark.read.parquet(sink).select(*S.IDENTITY)) == rows(raw.select(*S.IDENTITY).distinct())

@@ -135,114 +135,112 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _anchored(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of a block of texts: bytes, row offsets, and the runs of strings with the same anchor (row, first start, number, anchor)."""
-    flat, offsets = utf8(batch.column(batch.schema.get_field_index("text")))
-    if len(flat) < length:
-        none = np.zeros(0, np.int64)
-        return flat, offsets, none, none, none, none
-    place, _ = anchors(flat, length)
-    at = np.arange(len(place))
-    row = np.searchsorted(offsets, at, "right") - 1
-    at = at[at + length <= offsets[row + 1]]
-    row, place = row[at], place[at]
-    edge = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (row[1:] != row[:-1])])) if len(at) else at
-    return flat, offsets, row[edge], at[edge], np.diff(np.concatenate([edge, [len(at)]])), place[edge]
-
-
-def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
-    """hash, digest and position of every anchor of texts (digest, text)."""
-    schema = pa.schema([("hash", pa.int64()), ("digest", pa.binary()), ("at", pa.int32())])
+def _pieces(texts: DataFrame, length: int) -> DataFrame:
+    """Texts (digest, copy, text) as pieces, each the strings in a row that share an anchor.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            flat, offsets, row, _, _, place = _anchored(batch, length)
-            if len(place):
-                hashes = PrefixHashes(flat).hashes(place, place + GRAM).view(np.int64)
-                yield pa.record_batch([pa.array(hashes), batch.column(0).take(pa.array(row)), pa.array(place - offsets[row], pa.int32())], schema=schema)
-
-    return texts.mapInArrow(run, spark_schema(schema))
-
-
-def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes around anchors that occur again: texts (digest, places, text) to hash, digest, start, number of strings, data."""
-    schema = pa.schema([("hash", pa.int64()), ("digest", pa.binary()), ("start", pa.int32()), ("n", pa.int32()), ("data", pa.binary())])
+    Returns hash (of the anchor), data (hash of the piece's bytes), digest, copy, start (of the
+    first string) and n (number of strings).
+    """
+    schema = pa.schema([("hash", pa.int64()), ("data", pa.int64()), ("digest", pa.binary()), ("copy", pa.int64()), ("start", pa.int32()), ("n", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            flat, offsets, row, start, n, place = _anchored(batch, length)
-            wanted = batch.column(1)
-            of = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy())
-            chosen = np.isin(place, wanted.flatten().to_numpy() + offsets[of])
-            row, start, n, place = row[chosen], start[chosen], n[chosen], place[chosen]
-            data = flat.tobytes()
-            found = [data[a : a + k + length - 1] for a, k in zip(start.tolist(), n.tolist(), strict=True)]
-            hashes = PrefixHashes(flat).hashes(place, place + GRAM).view(np.int64)
-            yield pa.record_batch([pa.array(hashes), batch.column(0).take(pa.array(row)), pa.array(start - offsets[row], pa.int32()), pa.array(n, pa.int32()), pa.array(found, pa.binary())], schema=schema)
+            flat, offsets = utf8(batch.column(2))
+            if len(flat) < length:
+                continue
+            place, hashes = anchors(flat, length)
+            at = np.arange(len(place))
+            row = np.searchsorted(offsets, at, "right") - 1
+            at = at[at + length <= offsets[row + 1]]
+            if not len(at):
+                continue
+            row, place = row[at], place[at]
+            edge = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (row[1:] != row[:-1])]))
+            row, start, n, place = row[edge], at[edge], np.diff(np.concatenate([edge, [len(at)]])), place[edge]
+            data = PrefixHashes(flat).hashes(start, start + n + length - 1)
+            of = pa.array(row)
+            yield pa.record_batch(
+                [
+                    pa.array(hashes[place].view(np.int64)),
+                    pa.array(data.view(np.int64)),
+                    batch.column(0).take(of),
+                    batch.column(1).take(of),
+                    pa.array(start - offsets[row], pa.int32()),
+                    pa.array(n, pa.int32()),
+                ],
+                schema=schema,
+            )
 
     return texts.mapInArrow(run, spark_schema(schema))
 
 
-def _repeated_runs(strings: DataFrame, length: int) -> DataFrame:
-    """digest, start and stop of the bytes that repeated strings cover, from one bucket of anchors after the other."""
+def _repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
+    """digest, start and stop of what repeats in pieces (hash, digest, start, times, bytes), from one bucket of anchors after the other.
+
+    Pieces that occur several times repeat whole; others are compared with them, and they
+    are left out of the result.
+    """
     schema = pa.schema([("digest", pa.binary()), ("start", pa.int32()), ("stop", pa.int32())])
 
-    def sort(bucket: dict[bytes, list[tuple[bytes, int]]]) -> Iterator[pa.RecordBatch]:
+    def sort(bucket: dict[bytes, tuple[bytes, int, int]]) -> Iterator[pa.RecordBatch]:
         sizes, owners = np.array([len(data) for data in bucket]), list(bucket.values())
         number, first = sizes - length + 1, np.cumsum(sizes) - sizes
         of = np.repeat(np.arange(len(bucket)), number)
         within = np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
         found = repeated_suffixes(np.frombuffer(b"".join(bucket), np.uint8), first[of] + within, length)
-        found |= np.array([len(own) > 1 for own in owners])[of]
+        found &= np.array([times == 1 for _, _, times in owners])[of]
         of, within = of[found], within[found]
         new = np.ones(len(of) + 1, bool)
         new[1:-1] = (of[1:] != of[:-1]) | (within[1:] != within[:-1] + 1)
         begin, end = within[new[:-1]].tolist(), within[new[1:]].tolist()
-        runs = ((digest, start + i, start + j + length) for k, i, j in zip(of[new[:-1]].tolist(), begin, end, strict=True) for digest, start in owners[k])
+        runs = ((owners[k][0], owners[k][1] + i, owners[k][1] + j + length) for k, i, j in zip(of[new[:-1]].tolist(), begin, end, strict=True))
         return record_batches(runs, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket: dict[bytes, list[tuple[bytes, int]]] = {}  # equal data is sorted once
+        bucket: dict[bytes, tuple[bytes, int, int]] = {}  # a repeated row brings its pieces again
         size, last = 0, None
-        for hashed, digest, start, _, data in rows(batches):
+        for hashed, digest, start, times, data in rows(batches):
             if hashed != last and size > BUCKET_BYTES:
                 yield from sort(bucket)
                 bucket, size = {}, 0
             size, last = size + (0 if data in bucket else len(data)), hashed
-            bucket.setdefault(data, []).append((digest, start))
+            bucket[data] = (digest, start, times)
         if bucket:
             yield from sort(bucket)
 
-    return strings.repartition("hash").sortWithinPartitions("hash").mapInArrow(run, spark_schema(schema))
+    return pieces.repartition("hash").sortWithinPartitions("hash").mapInArrow(run, spark_schema(schema))
 
 
 def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
     """Per document row: doc_id, kept (the remaining bytes), n_bytes, n_removed and n_spans.
 
     Texts are UTF-8 bytes; a null text is empty.  All occurrences of a repeated string
-    go, the first as well, and what is left may end within a character.  Of equal texts
-    one is sorted; if there are several and they are long enough, they go whole.
+    go, the first as well, and what is left may end within a character.  Pieces are counted
+    by their hashes first, so a passage that stands in many documents is sorted once.
     """
     if length < GRAM:
         raise ValueError(f"length must be {GRAM} at least")
-    own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
-    texts = own.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    again = Window.partitionBy("hash")
-    here = F.struct("digest", "at")
-    found = _anchor_rows(own.select("digest", "text"), length).withColumns({"low": F.min(here).over(again), "high": F.max(here).over(again)})
-    places = found.where("low <> high").groupBy("digest").agg(F.collect_set("at").alias("places"))
-    chosen = own.join(places.join(texts, "digest"), "digest").where(F.col("doc_id").eqNullSafe(F.col("first"))).select("digest", "places", "text")
-    strings = _strings(chosen, length).dropDuplicates(["hash", "digest", "start"])
-    spans = saved(_repeated_runs(strings, length)).groupBy("digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    marked = own.join(texts.select("digest", "copies").join(spans, "digest", "left"), "digest").select("doc_id", "copies", "spans", "text")
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    own = own.withColumns({"digest": F.unhex(F.md5("text")), "copy": F.xxhash64("doc_id")})
+    pieces = saved(_pieces(own.select("digest", "copy", "text"), length))
+    kinds = pieces.groupBy("hash", "data").agg(F.count("*").alias("times")).withColumn("kinds", F.count("*").over(Window.partitionBy("hash")))
+    again = saved(pieces.join(kinds.where("times > 1 or kinds > 1"), ["hash", "data"]))
+    # Pieces that share an anchor but not all bytes are compared, each kind by the bytes of one occurrence.
+    one = again.where("kinds > 1").groupBy("hash", "data", "times").agg(F.min(F.struct("digest", "copy", "start", "n")).alias("at"))
+    wanted = one.groupBy("at.digest", "at.copy").agg(F.collect_list(F.struct("hash", "times", "at.start", "at.n")).alias("pieces"))
+    cut_out = own.join(wanted, ["digest", "copy"]).select("digest", F.col("text").cast("binary").alias("bytes"), "pieces").select("digest", "bytes", F.inline("pieces"))
+    compared = cut_out.select("hash", "digest", "start", "times", F.substring("bytes", F.col("start") + 1, F.col("n") + length - 1).alias("data"))
+    whole = again.where("times > 1").select("digest", "start", (F.col("start") + F.col("n") + length - 1).cast("int").alias("stop"))
+    spans = _repeated_runs(compared, length).unionByName(whole).groupBy("digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    marked = own.join(spans, "digest", "left").select("doc_id", "spans", "text")
     schema = pa.schema([("doc_id", arrow_type(own, "doc_id")), ("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             out = []
-            for copies, spans, text in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            for spans, text in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 data = text.encode()
-                gone = [(0, len(data))] if copies > 1 and len(data) >= length else merged_spans((s["start"], s["stop"]) for s in spans or ())
+                gone = merged_spans((s["start"], s["stop"]) for s in spans or ())
                 edges = [0, *(x for span in gone for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 out.append((kept, len(data), len(data) - len(kept), len(gone)))

@@ -123,6 +123,24 @@ def test_repeats_are_removed(spark):
     assert [found[i].n_removed for i in (4, 5, 6, 7, 8)] == [0] * 5
 
 
+def test_removed_bytes_equal_a_plain_count(spark):
+    # A passage in different contexts, copies, a repeated row, and periodic text.
+    passage = prose(120, 11)[:450]
+    rows = [(i, f"{prose(30, 20 + i)} {passage[i % 3 * 20 :]} {prose(30, 60 + i)}") for i in range(12)]
+    rows += [(20, prose(200, 12)), (21, prose(200, 12)), (22, "ab " * 400), (23, f"{prose(40, 13)} {'ab ' * 200}é"), (None, prose(200, 12)), rows[0], rows[0]]
+    texts = [text.encode() for _, text in rows]
+    counts = Counter(text[i : i + 400] for text in texts for i in range(len(text) - 399))
+    want = []
+    for (doc_id, _), text in zip(rows, texts, strict=True):
+        gone = np.zeros(len(text) + 1, bool)
+        for i in range(len(text) - 399):
+            if counts[text[i : i + 400]] > 1:
+                gone[i : i + 400] = True
+        want.append((str(doc_id), bytes(b for b, g in zip(text, gone, strict=False) if not g), int(gone.sum()), int((gone[1:] < gone[:-1]).sum())))
+    found = [(str(r.doc_id), bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(spark.createDataFrame(rows, TEXT)).collect()]
+    assert sorted(found) == sorted(want)
+
+
 def test_nearest_codes_are_exact(spark):
     rng = random.Random(10)
     codes = [(i, rng.getrandbits(63) if i % 3 else 5) for i in range(400)]

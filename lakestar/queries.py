@@ -161,22 +161,30 @@ def arrival_checks(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH)
     )
 
 
+def _extended(spark: SparkSession, folder: str, dataset: Dataset, build, month: int) -> DataFrame:
+    """Add the keys of months 1..month to an empty dimension: staged, checked, published if the checks pass; the staged rows."""
+    loader = _loader(spark, folder, dataset.name)
+    lk = star.LookupSet(loader.inputs)
+    rows = build(_loaded(loader.inputs, range(1, month + 1)), lk)
+    batch = batch_name(A.YEAR, month)
+    loader.gate(dataset, rows.withColumn("batch", F.lit(A.YEAR * 100 + month)), batch=batch)
+    lk.release()
+    return loader.lake.read_staged(dataset, batch).select(rows.columns)
+
+
 def extend_time_dim(spark: SparkSession, folder: str, month: int = 12) -> DataFrame:
     """Calendar dimension after loading months 1..month."""
-    inputs, _ = _setup(spark, folder)
-    return star.time_rows(_loaded(inputs, range(1, month + 1)))
+    return _extended(spark, folder, catalog.TIME_DIM, lambda loaded, _: star.time_rows(loaded), month)
 
 
 def extend_route_dim(spark: SparkSession, folder: str, month: int = 12) -> DataFrame:
     """Route dimension after loading months 1..month."""
-    inputs, lk = _setup(spark, folder)
-    return star.route_rows(_loaded(inputs, range(1, month + 1)), lk)
+    return _extended(spark, folder, catalog.ROUTE_DIM, star.route_rows, month)
 
 
 def extend_visitor_dim(spark: SparkSession, folder: str, month: int = 12) -> DataFrame:
     """Visitor dimension after loading months 1..month."""
-    inputs, lk = _setup(spark, folder)
-    return star.visitor_rows(_loaded(inputs, range(1, month + 1)), lk)
+    return _extended(spark, folder, catalog.VISITOR_DIM, star.visitor_rows, month)
 
 
 def build_flight_fact(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:

@@ -5,9 +5,6 @@
 * State list: headed CSV in ISO-8859-1.
 * Label files: text, turned into ``(file_name, line_no, value)`` lines.
 * Exported code lists: one multi-line JSON document per file.
-* Monthly admission files in SAS7BDAT: decoded with pandas inside
-  ``mapInPandas``, one task per file, read in chunks so a task never holds a
-  whole file.
 
 Every reader applies a declared schema (no inference) and renames the source's
 headers to the column names the jobs use.
@@ -23,7 +20,6 @@ from pyspark.sql import types as T
 
 from lakestar.sources.tables import (
     AIRPORT_SCHEMA,
-    ARRIVAL_SCHEMA,
     DEMOGRAPHICS_SCHEMA,
     STATE_SCHEMA,
     TEMPERATURE_SCHEMA,
@@ -115,41 +111,3 @@ def read_code_list_json(spark: SparkSession, path: str) -> DataFrame:
         F.col("_pair")[0].alias("code"),
         F.col("_pair")[1].alias("label"),
     )
-
-
-SAS_CHUNK_ROWS = 200_000
-
-
-def read_sas_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: T.StructType = ARRIVAL_SCHEMA,
-    chunk_rows: int = SAS_CHUNK_ROWS,
-) -> DataFrame:
-    """Monthly SAS7BDAT files as one DataFrame with the declared schema.
-
-    The DataFrame of paths is spread one file per partition; each task decodes
-    its file chunk by chunk with ``pandas.read_sas`` and yields Arrow batches.
-    Columns are taken by name, so a file with extra columns fits the schema
-    and a file lacking one yields NULLs there.  Executors must be able to open
-    the paths.
-    """
-    names = [f.name for f in schema.fields]
-    file_df = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)), "path")
-
-    def decode(batches):
-        import pandas as pd
-
-        for batch in batches:
-            for p in batch["path"]:
-                reader = pd.read_sas(p, format="sas7bdat", chunksize=chunk_rows, encoding="latin-1")
-                for chunk in reader:
-                    out = pd.DataFrame({n: chunk[n] if n in chunk.columns else None for n in names})
-                    for f in schema.fields:
-                        if isinstance(f.dataType, T.StringType):
-                            out[f.name] = out[f.name].astype(object).where(out[f.name].notna(), None)
-                        else:
-                            out[f.name] = pd.to_numeric(out[f.name], errors="coerce")
-                    yield out
-
-    return file_df.mapInPandas(decode, schema)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -66,10 +65,3 @@ def test_code_list_json_round_trip(spark, src):
     write_code_list_documents(code_list_documents(pairs), out)
     back = files.read_code_list_json(spark, out)
     assert normalized(back.collect()) == normalized(pairs.collect())
-
-
-def test_sas_reader_schema(spark):
-    # No SAS7BDAT writer is available, so only the plan (schema, one task per file) is checked.
-    df = files.read_sas_files(spark, ["/nonexistent/a.sas7bdat", "/nonexistent/b.sas7bdat"])
-    assert [f.name for f in df.schema.fields][:3] == ["cicid", "i94yr", "i94mon"]
-    assert isinstance(pd.__version__, str)

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lakestar import queries
 from lakestar.plans import catalog
 from lakestar.plans.loads import StarLoader
 from lakestar.sources.lake import Lake
@@ -120,3 +121,11 @@ def test_failed_check_leaves_published_copy(spark):
     res = loader.gate(ds, spark.createDataFrame([("b",), (None,)], schema))
     assert not res.passed and not res.published
     assert [r["k"] for r in lake.read(ds).collect()] == ["a"]
+
+
+def test_dimension_job_publishes_what_it_staged(spark):
+    found = queries.extend_time_dim(spark, os.path.join(data_dir(), "sf0.001"))
+    root = found.inputFiles()[0].split("/staging/")[0]
+    published = Lake(spark, root).read(catalog.TIME_DIM).select(found.columns)
+    rows = normalized(found.collect())
+    assert rows and rows == normalized(published.collect())

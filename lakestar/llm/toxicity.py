@@ -1,14 +1,12 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-Each text is cut into short windows of whole words; a window that the toxic
-dictionary compresses better than the ordinary one by at least a calibrated number
-of bytes speaks for toxicity, and a document's score follows from its windows.
-
-The toxic dictionary holds the words typical of toxic documents; the ordinary one holds
-the same strings as ordinary text has them, inside longer words.  So most windows
-compress equally with either, and a toxic word that stands by itself makes the same
-difference, the length of a gap between words, whatever its own length.
+Two zstandard dictionaries are trained: one on toxic texts, of the words that are typical
+of them, and one on ordinary texts, of the words that are common there.  Each word of a
+text, with a gap on either side, is a window.  A window that the toxic dictionary
+compresses better than the ordinary one speaks for toxicity, by the bytes that it gains;
+words that only begin like a toxic one gain less, and those that also begin like an
+ordinary one gain nothing.  A document's score follows from how many of its windows gain
+how much, with weights that are calibrated on texts held out of the dictionaries.
 """
 
 from __future__ import annotations
@@ -20,19 +18,25 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.llm.blocks import arrow_type, blocks, spark_schema
+from lakestar.llm.blocks import arrow_type, blocks, saved, spark_schema
 
 _SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
-#: Bytes of a window, up to the end of its last word.  Below 64 bytes zstandard keeps literals as they are, which makes lengths comparable.
-WINDOW_BYTES = 46
-
-#: Between words, in windows and dictionaries; its length is what a toxic word gains.
+#: On either side of each word, in windows and dictionaries, so that whole words match further than parts.
 _GAP = b"   "
 
+#: An ordinary word stands in at least this share of the ordinary texts; rarer ones would bring in the beginnings of toxic words too.
+ORDINARY_SHARE = 0.01
+
+#: Bytes that a window gains at least, for each group of features.
+GAINS = (1, 3, 5, 7, 9, 12)
+
+#: Distinct words whose gains a task remembers.
+KNOWN_WORDS = 200_000
+
 #: Stands at the end of both dictionaries and in front of each window, so that no window is stored uncompressed.
 _CARRIER = b"0123456789 9876543210 0123498765 5678943210"
 
@@ -41,19 +45,6 @@ def normalised_words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_SPACED).split()
 
 
-def windows(found: list[bytes]) -> Iterator[bytes]:
-    """All words in order, in strings of about WINDOW_BYTES, with a space on either side."""
-    part, size = [], 0
-    for word in found:
-        part.append(word)
-        size += len(word) + len(_GAP)
-        if size >= WINDOW_BYTES:
-            yield _GAP.join([_CARRIER, *part, b""])
-            part, size = [], 0
-    if part:
-        yield _GAP.join([_CARRIER, *part, b""])
-
-
 @dataclass
 class ToxicityModel:
     """Two dictionaries' contents, and the weights of a document's features."""
@@ -63,11 +54,11 @@ class ToxicityModel:
     weights: tuple[float, ...] = ()
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
-        out = []
+        out, size = [], max(13, max(len(self.ordinary), len(self.toxic)).bit_length() + 1)
         for content in (self.ordinary, self.toxic):
             data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             parameters = zstandard.ZstdCompressionParameters(
-                window_log=13, hash_log=14, chain_log=14, search_log=1, min_match=7, target_length=0, strategy=zstandard.STRATEGY_FAST,
+                window_log=size, hash_log=size, chain_log=size, search_log=1, min_match=7, target_length=0, strategy=zstandard.STRATEGY_FAST,
                 write_checksum=False, write_content_size=False, write_dict_id=False,
             )
             data.precompute_compress(compression_params=parameters)
@@ -75,10 +66,26 @@ class ToxicityModel:
         return out
 
 
-def features(gains: np.ndarray) -> tuple[float, ...]:
-    """What a document's window gains say: how many are those of one toxic word, and how many are higher, as of words that only begin alike."""
-    n, one, more = max(1, len(gains)), int((gains == len(_GAP)).sum()), int((gains > len(_GAP)).sum())
-    return float(one > 0), float(np.log1p(one)), 10 * one / n, float(np.log1p(more)), 10 * more / n
+class Gains:
+    """Bytes that each word of a text gains with the toxic dictionary over the ordinary one."""
+
+    def __init__(self, model: ToxicityModel):
+        self.ordinary, self.toxic = (c.compress for c in model.compressors())
+        self.known: dict[bytes, int] = {}
+
+    def of_word(self, word: bytes) -> int:
+        window = _GAP.join([_CARRIER, word, b""])
+        if len(self.known) >= KNOWN_WORDS:
+            self.known.clear()
+        gain = self.known[word] = len(self.ordinary(window)) - len(self.toxic(window))
+        return gain
+
+    def features(self, text: str | None) -> list[float]:
+        """For each least gain: whether any window has it, how many have, and their share."""
+        found, known = normalised_words(text or ""), self.known
+        gains = np.array([known[w] if w in known else self.of_word(w) for w in found], np.int64)
+        counts = np.array([(gains >= least).sum() for least in GAINS], float)
+        return np.concatenate([counts > 0, np.log1p(counts), 10 * counts / max(1, len(found))]).tolist()
 
 
 def window_gains(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -86,66 +93,69 @@ def window_gains(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     schema = pa.schema([("doc_id", arrow_type(docs, "doc_id")), ("features", pa.list_(pa.float64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordinary, toxic = (c.compress for c in model.compressors())
+        gains = Gains(model)
         for batch in blocks(batches, "text"):
-            out = []
-            for text in batch.column(1).to_pylist():
-                gains = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows(normalised_words(text or ""))], np.int64)
-                out.append(features(gains))
+            out = [gains.features(text) for text in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(out, schema.field(1).type)], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, spark_schema(schema))
 
 
-def _contents(labelled: DataFrame, typical: int) -> tuple[bytes, bytes]:
-    """Dictionary contents from the labelled texts' words, counted once a document.
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """word, held, and how many toxic (t) and ordinary (o) texts have it; the empty word counts the texts.
 
-    Typical words are those that toxic documents contain far more often, after many
-    different words: what a group of copies repeats always follows the same word.
-    The best stand last.
+    ``before`` has a bit for each hash of a word that it follows in toxic texts.
     """
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            counts: dict[tuple[bytes, int], list[int]] = {}
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            counts: dict[tuple[bytes, bool], list[int]] = {}
+            for text, toxic, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found = normalised_words(text)
-                for word, before in dict(zip(found, [b"", *found], strict=False)).items():
-                    entry = counts.setdefault((word, toxic), [0, 0])
-                    entry[0] += 1
-                    entry[1] |= 1 << crc32(before) % 63
-            columns = ([w for w, _ in counts], pa.binary()), ([t for _, t in counts], pa.int32()), ([n for n, _ in counts.values()], pa.int64()), ([b for _, b in counts.values()], pa.int64())
-            yield pa.record_batch([pa.array(*c) for c in columns], ["word", "toxic", "n", "before"])
-
-    n_toxic, n_all = labelled.agg(F.sum("label"), F.count("*")).first()
-    n_toxic, n_ordinary = n_toxic or 0, (n_all or 0) - (n_toxic or 0)
-    counts = labelled.select("text", F.col("label").cast("int")).mapInArrow(words, "word binary, toxic int, n long, before long")
-    of = lambda k: F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0))
-    counts = counts.groupBy("word").agg(of(1).alias("t"), of(0).alias("o"), F.bit_count(F.bit_or(F.when(F.col("toxic") == 1, F.col("before")).otherwise(0))).alias("t_after"))
-    rate_t, rate_o = (F.col("t") + 0.5) / (n_toxic + 1), (F.col("o") + 0.5) / (n_ordinary + 1)
-
-    gain = F.log(rate_t / rate_o)
+                for word, before in {b"": b"", **dict(zip(found, [b"", *found], strict=False))}.items():
+                    entry = counts.setdefault((word, held), [0, 0, 0])
+                    entry[0 if toxic else 1] += 1
+                    entry[2] |= toxic << crc32(before) % 63
+            values = list(zip(*counts.values(), strict=True))
+            columns = [pa.array([w for w, _ in counts], pa.binary()), pa.array([h for _, h in counts], pa.bool_()), *(pa.array(v, pa.int64()) for v in values)]
+            yield pa.record_batch(columns, ["word", "held", "t", "o", "before"])
+
+    counts = sample.select("text", F.col("label").cast("int"), "held").mapInArrow(run, "word binary, held boolean, t long, o long, before long")
+    return counts.groupBy("word", "held").agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.bit_or("before").alias("before"))
+
+
+def _contents(counts: DataFrame, typical: int) -> tuple[bytes, bytes]:
+    """Contents of the toxic and the ordinary dictionary; the best words stand last.
+
+    Toxic words are those that toxic texts contain far more often, after many
+    different words: what a group of copies repeats always follows the same word.
+    """
+    counts = counts.groupBy("word").agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.bit_count(F.bit_or("before")).alias("t_after"))
+    n_toxic, n_ordinary = next(((r.t, r.o) for r in counts.where(F.col("word") == F.lit(b"")).collect()), (0, 0))
+    gain = F.log((F.col("t") + 0.5) / (n_toxic + 1) / ((F.col("o") + 0.5) / (n_ordinary + 1)))
     spread = F.col("t_after") >= F.greatest(F.lit(3), F.least(F.lit(24), F.col("t") / 4))
     found = counts.where(spread & (gain > 1.6)).select("word", (F.col("t") * gain).alias("weight")).orderBy(F.col("weight").desc(), "word").limit(typical).collect()
     toxic = [bytes(r.word) for r in found if r.weight >= 0.04 * found[0].weight][::-1]
-    ordinary = [b"-" + word for word in toxic]
+    common = counts.where((F.col("o") >= ORDINARY_SHARE * n_ordinary) & (F.col("o") > 0) & (F.col("word") != F.lit(b""))).orderBy("o", "word").select("word").collect()
+    chosen = set(toxic)
+    ordinary = [word for r in common if (word := bytes(r.word)) not in chosen]
     return _GAP.join([b"", *toxic, _CARRIER]), _GAP.join([b"", *ordinary, _CARRIER])
 
 
 def fit_toxicity(labelled: DataFrame, *, typical: int = 100) -> ToxicityModel:
     """Dictionaries and calibration from a bounded sample of labelled rows (doc_id, text, label 0 or 1).
 
-    Three quarters of the sample train the dictionaries, the rest sets the weights.
-    Without rows of both classes every score is the share of toxic rows.
+    Dictionaries from one half of the sample set the weights on the other half; the
+    model's own dictionaries are then trained on the whole sample.  Without rows of
+    both classes every score is the share of toxic rows.
     """
-    sample = labelled.where("label in (0, 1)").withColumn("text", F.coalesce("text", F.lit("")))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
-    toxic, ordinary = _contents(sample.where(part > 0), typical)
-    model = ToxicityModel(toxic, ordinary)
-    held = sample.where(part == 0)
-    rows = window_gains(held, model).join(held.select("doc_id", "label").distinct(), "doc_id").select("features", "label").toPandas()
-    model.weights = _logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), -1), rows["label"].to_numpy(float))
-    return model
+    held = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0, F.lit(False))
+    sample = labelled.where("label in (0, 1)").withColumn("text", F.coalesce("text", F.lit(""))).withColumn("held", held)
+    counts, held_out = saved(_word_counts(sample)), sample.where("held")
+    model = ToxicityModel(*_contents(counts.where("not held"), typical))
+    rows = window_gains(held_out, model).join(held_out.select("doc_id", "label").distinct(), "doc_id").select("features", "label").toPandas()
+    weights = _logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), -1), rows["label"].to_numpy(float))
+    return ToxicityModel(*_contents(counts, typical), weights)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50) -> tuple[float, ...]:
@@ -175,12 +185,10 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
     limit = np.log(least / (1 - least)) - constant
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordinary, toxic = (c.compress for c in model.compressors())
+        gains = Gains(model)
         for batch in blocks(batches, text):
-            keep = []
-            for t in batch.column(batch.schema.get_field_index(text)).to_pylist():
-                gains = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows(normalised_words(t or ""))], np.int64)
-                keep.append(not weights or float(np.dot(weights, features(gains))) < limit)
+            texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
+            keep = [not weights or float(np.dot(weights, gains.features(t))) < limit for t in texts]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -41,6 +41,13 @@ def test_toxicity(texts):
     assert without_toxic(odd, model).count() == 2
 
 
+def test_ordinary_texts_train_a_dictionary(texts):
+    model = fit_toxicity(texts.select("doc_id", "text", F.col("toxic").alias("label")))
+    insults = {b"blockhead", b"dimwit", b"nitwit"}
+    assert insults <= set(model.toxic.split())
+    assert {w.encode() for w in WORDS} <= set(model.ordinary.split()) and not insults & set(model.ordinary.split())
+
+
 def test_quality(texts):
     known = texts.where("doc_id < 400")
     model = fit_quality(known.where("quality = 1"), known)

@@ -18,7 +18,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.llm.blocks import arrow_type, blocks, saved, spark_schema
@@ -31,6 +31,9 @@ _GAP = b"   "
 #: An ordinary word stands in at least this share of the ordinary texts; rarer ones would bring in the beginnings of toxic words too.
 ORDINARY_SHARE = 0.01
 
+#: How many times more often toxic texts have a toxic word.
+LEAST_RATIO = 3
+
 #: Bytes that a window gains at least, for each group of features.
 GAINS = (1, 3, 5, 7, 9, 12)
 
@@ -102,60 +105,66 @@ def window_gains(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """word, held, and how many toxic (t) and ordinary (o) texts have it; the empty word counts the texts.
+    """word, and how many toxic (t) and ordinary (o) texts have it; the empty word counts the texts.
 
-    ``before`` has a bit for each hash of a word that it follows in toxic texts.
+    ``t_after`` tells after how many different words it stands in toxic texts, up to 63.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            counts: dict[tuple[bytes, bool], list[int]] = {}
-            for text, toxic, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            counts: dict[bytes, list[int]] = {}
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found = normalised_words(text)
                 for word, before in {b"": b"", **dict(zip(found, [b"", *found], strict=False))}.items():
-                    entry = counts.setdefault((word, held), [0, 0, 0])
+                    entry = counts.setdefault(word, [0, 0, 0])
                     entry[0 if toxic else 1] += 1
                     entry[2] |= toxic << crc32(before) % 63
             values = list(zip(*counts.values(), strict=True))
-            columns = [pa.array([w for w, _ in counts], pa.binary()), pa.array([h for _, h in counts], pa.bool_()), *(pa.array(v, pa.int64()) for v in values)]
-            yield pa.record_batch(columns, ["word", "held", "t", "o", "before"])
+            yield pa.record_batch([pa.array(list(counts), pa.binary()), *(pa.array(v, pa.int64()) for v in values)], ["word", "t", "o", "before"])
 
-    counts = sample.select("text", F.col("label").cast("int"), "held").mapInArrow(run, "word binary, held boolean, t long, o long, before long")
-    return counts.groupBy("word", "held").agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.bit_or("before").alias("before"))
+    counts = sample.select("text", F.col("label").cast("int")).mapInArrow(run, "word binary, t long, o long, before long")
+    return counts.groupBy("word").agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.bit_count(F.bit_or("before")).alias("t_after"))
 
 
-def _contents(counts: DataFrame, typical: int) -> tuple[bytes, bytes]:
+def _contents(counts: DataFrame) -> tuple[bytes, bytes]:
     """Contents of the toxic and the ordinary dictionary; the best words stand last.
 
-    Toxic words are those that toxic texts contain far more often, after many
-    different words: what a group of copies repeats always follows the same word.
+    Toxic words are those that toxic texts contain more often than chance explains, each
+    by its own counts: its log-likelihood ratio is one that chance reaches for less than
+    one of all the words compared.  Those follow many different words, as what a group
+    of copies repeats always follows the same word.
     """
-    counts = counts.groupBy("word").agg(F.sum("t").alias("t"), F.sum("o").alias("o"), F.bit_count(F.bit_or("before")).alias("t_after"))
     n_toxic, n_ordinary = next(((r.t, r.o) for r in counts.where(F.col("word") == F.lit(b"")).collect()), (0, 0))
-    gain = F.log((F.col("t") + 0.5) / (n_toxic + 1) / ((F.col("o") + 0.5) / (n_ordinary + 1)))
-    spread = F.col("t_after") >= F.greatest(F.lit(3), F.least(F.lit(24), F.col("t") / 4))
-    found = counts.where(spread & (gain > 1.6)).select("word", (F.col("t") * gain).alias("weight")).orderBy(F.col("weight").desc(), "word").limit(typical).collect()
-    toxic = [bytes(r.word) for r in found if r.weight >= 0.04 * found[0].weight][::-1]
+    t, o, share = F.col("t"), F.col("o"), n_toxic / max(1, n_toxic + n_ordinary)
+
+    def surplus(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
+
+    without = n_toxic + n_ordinary - t - o
+    evidence = surplus(t, (t + o) * share) + surplus(o, (t + o) * (1 - share)) + surplus(n_toxic - t, without * share) + surplus(n_ordinary - o, without * (1 - share))
+    spread = F.col("t_after") >= F.greatest(F.lit(3), F.least(F.lit(24), t / 4))
+    least = 2 * np.log(max(1, counts.where(spread).count()))
+    typical = counts.where(spread & (t * n_ordinary > LEAST_RATIO * o * n_toxic)).select("word", evidence.alias("evidence"))
+    toxic = [bytes(r.word) for r in typical.where(F.col("evidence") >= float(least)).orderBy("evidence", "word").collect()]
     common = counts.where((F.col("o") >= ORDINARY_SHARE * n_ordinary) & (F.col("o") > 0) & (F.col("word") != F.lit(b""))).orderBy("o", "word").select("word").collect()
     chosen = set(toxic)
     ordinary = [word for r in common if (word := bytes(r.word)) not in chosen]
     return _GAP.join([b"", *toxic, _CARRIER]), _GAP.join([b"", *ordinary, _CARRIER])
 
 
-def fit_toxicity(labelled: DataFrame, *, typical: int = 100) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Dictionaries and calibration from a bounded sample of labelled rows (doc_id, text, label 0 or 1).
 
-    Dictionaries from one half of the sample set the weights on the other half; the
-    model's own dictionaries are then trained on the whole sample.  Without rows of
-    both classes every score is the share of toxic rows.
+    Three quarters of the sample train the dictionaries, the rest sets the weights.
+    Without rows of both classes every score is the share of toxic rows.
     """
-    held = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0, F.lit(False))
-    sample = labelled.where("label in (0, 1)").withColumn("text", F.coalesce("text", F.lit(""))).withColumn("held", held)
-    counts, held_out = saved(_word_counts(sample)), sample.where("held")
-    model = ToxicityModel(*_contents(counts.where("not held"), typical))
-    rows = window_gains(held_out, model).join(held_out.select("doc_id", "label").distinct(), "doc_id").select("features", "label").toPandas()
-    weights = _logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), -1), rows["label"].to_numpy(float))
-    return ToxicityModel(*_contents(counts, typical), weights)
+    sample = labelled.where("label in (0, 1)").withColumn("text", F.coalesce("text", F.lit("")))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
+    model = ToxicityModel(*_contents(saved(_word_counts(sample.where(part > 0)))))
+    held = sample.where(part == 0)
+    rows = window_gains(held, model).join(held.select("doc_id", "label").distinct(), "doc_id").select("features", "label").toPandas()
+    model.weights = _logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), -1), rows["label"].to_numpy(float))
+    return model
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50) -> tuple[float, ...]:

@@ -48,6 +48,19 @@ def test_ordinary_texts_train_a_dictionary(texts):
     assert {w.encode() for w in WORDS} <= set(model.ordinary.split()) and not insults & set(model.ordinary.split())
 
 
+def test_toxic_words_of_a_rare_language(spark):
+    """Made-up texts: most toxic ones share a few insults, some have others that only they know."""
+    rng, rows = random.Random(3), []
+    rare = [f"schuft{c}" for c in "abcdef"]
+    for i in range(900):
+        found = prose(rng, 60)
+        for _ in range(4 * (i % 3 == 0)):
+            found[rng.randrange(60)] = rng.choice(rare if i % 45 == 0 else ["blockhead", "dimwit"])
+        rows.append((i, " ".join(found), int(i % 3 == 0)))
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert set(rare) <= {w.decode() for w in model.toxic.split()}
+
+
 def test_quality(texts):
     known = texts.where("doc_id < 400")
     model = fit_quality(known.where("quality = 1"), known)

@@ -213,7 +213,7 @@ class Automaton:
 
 
 @lru_cache(maxsize=2)
-def _compiled(spec: str) -> Automaton:
+def compiled(spec: str) -> Automaton:
     return Automaton(json.loads(spec))
 
 
@@ -258,7 +258,7 @@ def encode(docs: DataFrame, tokenizer: str, *, doc_id: str = "doc_id", text: str
     spec = own.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(_compiled(spec.value))
+        encoder = Encoder(compiled(spec.value))
         for batch in blocks(batches, "text"):
             ids = encoder([t or "" for t in batch.column(1).to_pylist()])
             texts = [encoder.automaton.decode(np.frombuffer(i, "<u4")).decode("utf-8", "replace") for i in ids]

@@ -14,7 +14,6 @@ all others are joined with the counts.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.llm.blocks import PrefixHashes, arrow_type, blocks, lower_table, saved, spark_schema, utf8, words
-from lakestar.llm.bpe import Automaton, HashTable
+from lakestar.llm.bpe import HashTable, compiled
 
 #: Words in the table that tasks look up; it takes about 50 bytes a word.
 TABLE_WORDS = 400_000
@@ -84,18 +83,33 @@ def _counted(counts: dict[tuple[int, bytes], int]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([w for _, w in part], pa.binary()), pa.array([g for g, _ in part], pa.int32()), pa.array(values[k : k + 20_000], pa.int64())], ["word", "group_no", "n"])
 
 
+def count_pieces(found: DataFrame, tokenizer: str) -> dict[int, int]:
+    """How often the tokenizer uses each piece in the words of ``found``, every row once."""
+    spec = found.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = compiled(spec.value)
+        counts = np.zeros(len(automaton.bytes), np.int64)
+        for batch in batches:
+            used = b"".join(automaton.encode([b" " + w for w in batch.column(0).to_pylist()]))
+            counts += np.bincount(np.frombuffer(used, "<u4"), minlength=len(counts))
+        pieces = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(pieces, pa.int32()), pa.array(counts[pieces], pa.int64())], ["piece", "n"])
+
+    used = found.select("word").mapInArrow(run, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return {r.piece: r.n for r in used.collect()}
+
+
 class Pieces:
     """Log probabilities of the vocabulary's pieces, and of words as the sum over all their segmentations."""
 
-    def __init__(self, tokenizer: str, sample: list[bytes]):
-        """Piece scores: how often the tokenizer uses each piece in the sample's words, every word once."""
-        automaton = Automaton(json.loads(tokenizer))
+    def __init__(self, tokenizer: str, used: dict[int, int], types: int):
+        """Piece scores from how often the tokenizer uses each piece in ``types`` distinct words."""
+        automaton = compiled(tokenizer)
         counts = np.full(len(automaton.bytes), 0.01)
-        for i in range(0, len(sample), CHUNK_WORDS):
-            used = b"".join(automaton.encode([b" " + w for w in sample[i : i + CHUNK_WORDS]]))
-            counts += np.bincount(np.frombuffer(used, "<u4"), minlength=len(counts))
+        counts[list(used)] += list(used.values())
         kept = [i for i, piece in enumerate(automaton.bytes) if 0 < len(piece) <= PIECE_BYTES and i not in automaton.special.values()]
-        stop = (len(sample) + 1) / (counts.sum() + len(sample) + 2)
+        stop = (types + 1) / (counts.sum() + types + 2)
         self.score = np.log(counts[kept] / counts[kept].sum() * (1 - stop))
         self.stop = np.log(stop)
         ends = np.cumsum([len(automaton.bytes[i]) for i in kept])
@@ -156,7 +170,7 @@ def _grouped(docs: DataFrame, group: str | None, groups: list[str]) -> Column:
 
 
 def fit_language_model(training: DataFrame, tokenizer: str, *, text: str = "text", group: str | None = "lang") -> LanguageModel:
-    """Counts over all training documents; the piece scores come from the frequent words.
+    """Counts over all training documents; the piece scores come from all their distinct words.
 
     Null texts count as empty ones, which are an end and nothing else; a null group
     is in the last one.  ``group=None`` keeps one group.
@@ -182,7 +196,7 @@ def fit_language_model(training: DataFrame, tokenizer: str, *, text: str = "text
             break
     frequent = counts.where(F.col("n") >= least).toArrow()
     found = frequent.column("word").to_pylist()
-    pieces = Pieces(tokenizer, [w for w in found if w != END])
+    pieces = Pieces(tokenizer, count_pieces(counts.where(~is_end), tokenizer), int(totals[0]) - int(values[2].sum() > 0))
     ends = np.cumsum([len(w) for w in found]) if found else np.zeros(0, np.int64)
     keys = PrefixHashes(np.frombuffer(b"".join(found), np.uint8)).hashes(np.concatenate([[0], ends[:-1]]).astype(np.int64), ends) if found else np.zeros(0, np.uint64)
     table = np.column_stack([frequent.column(f"n{i}").to_numpy() for i in range(k)]).astype(np.float64)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar.llm import likelihood
 from lakestar.llm.likelihood import fit_language_model, score_texts
 from lakestar.llm.quality import fit_quality, score_quality
 from lakestar.llm.queries import tokenizer_file
@@ -85,3 +86,16 @@ def test_likelihood(spark):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (by_id[i].n_tokens, by_id[i].n_known, by_id[i].train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert by_id[i].base_score == pytest.approx(base) and by_id[i].score < 0
+
+
+def test_likelihood_is_the_same_with_a_small_table(spark, monkeypatch):
+    rng = random.Random(4)
+    rare = ["".join(rng.choices("abehinorst", k=9)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join([*prose(rng, 30), *rare[5 * i : 5 * i + 6]]), "en") for i in range(60)], "doc_id long, text string, lang string")
+
+    def scores() -> dict[int, float]:
+        return {r.doc_id: r.score for r in score_texts(docs, fit_language_model(docs.where("doc_id < 50"), tokenizer_file())).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(likelihood, "TABLE_WORDS", 200)
+    assert scores() == pytest.approx(whole, rel=1e-5)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -15,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from lakestar.sources.lake import checkpoint_dir
+from lakestar.sources.lake import lake_root
 
 #: Bytes of text that a block holds at most, unless one row alone is longer.
 BLOCK_BYTES = 1 << 20
@@ -70,11 +68,9 @@ def arrow_type(df: DataFrame, column: str) -> pa.DataType:
 def saved(df: DataFrame) -> DataFrame:
     """The rows, written once to a new folder that all executors share and read from there.
 
-    The folder lies in the session's checkpoint folder; without one, as in a local
-    session, in the temporary folder.
+    The folder lies in the session's checkpoint folder, which must be set.
     """
-    root = checkpoint_dir(df.sparkSession) or tempfile.gettempdir()
-    path = f"{root}/saved-{uuid.uuid4().hex}"
+    path = lake_root(df.sparkSession, "saved")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

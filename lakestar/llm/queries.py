@@ -15,7 +15,9 @@ from lakestar.llm.quality import fit_quality, score_quality
 from lakestar.llm.repeats import remove_repeats
 from lakestar.llm.search import nearest_codes, sign_code
 from lakestar.llm.secrets import find_secrets
+from lakestar.llm.sequences import id_type, in_order, read_documents, tokenized, write_sequences
 from lakestar.llm.toxicity import fit_toxicity, score_toxicity
+from lakestar.sources.lake import lake_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +99,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest codes of every hundredth embedding, among all embeddings."""
     points = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(points, points.where("id % 100 = 0"))
+
+
+#: Token id that closes every document in files of sequences.
+END_ID = 2
+
+
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's tokens to files of equal-length sequences, and describe each document as the files hold it."""
+    target, tokenizer = lake_root(spark, "sequences"), tokenizer_file()
+    tokens = tokenized(in_order(table(spark, folder, "documents")), tokenizer, END_ID)
+    write_sequences(tokens, target, dtype=id_type(tokenizer, END_ID))
+    return read_documents(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

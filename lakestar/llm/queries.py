@@ -17,6 +17,7 @@ from lakestar.llm.search import nearest_codes, sign_code
 from lakestar.llm.secrets import find_secrets
 from lakestar.llm.sequences import id_type, in_order, read_documents, tokenized, write_sequences
 from lakestar.llm.toxicity import fit_toxicity, score_toxicity
+from lakestar.llm.whitening import fit_whitening, whiten
 from lakestar.sources.lake import lake_root
 
 
@@ -111,3 +112,21 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     tokens = tokenized(in_order(table(spark, folder, "documents")), tokenizer, END_ID)
     write_sequences(tokens, target, dtype=id_type(tokenizer, END_ID))
     return read_documents(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first 16 principal components, scaled to unit variance.
+
+    Entries are first rounded down to 64ths and moved to positive whole numbers, so that sums are
+    exact.  Rows with a missing or infinite entry are left out, and so are those with one beyond 2^40.
+    """
+    usable = F.forall("embedding", lambda c: F.coalesce(F.abs(c.cast("double")) < 2.0**40, F.lit(False)))
+    points = table(spark, folder, "embeddings").where(usable)
+    points = points.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("vector"))
+    model = fit_whitening(points)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    explained = F.element_at(shares, F.col("component"))
+    rows = whiten(points, model)
+    return rows.select("vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -18,6 +19,9 @@ from lakestar.sources.lake import lake_root
 #: Bytes of text that a block holds at most, unless one row alone is longer.
 BLOCK_BYTES = 1 << 20
 
+#: Tasks' arrays that the driver adds up itself.
+SUMS = 64
+
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
@@ -75,6 +79,31 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def total(df: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum of the arrays that ``part`` makes of each partition; all have one shape.
+
+    Beyond ``SUMS`` partitions, tasks add the arrays up in groups before the driver does.
+    """
+    schema = pa.schema([("sums", pa.binary()), ("kind", pa.string())])
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = part(batch for batch in batches if batch.num_rows)
+        yield pa.record_batch([[found.tobytes()], [found.dtype.str]], schema=schema)
+
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for sums, kind in rows(batches):
+            found = np.frombuffer(sums, kind) + (0 if found is None else found)
+        if found is not None:
+            yield pa.record_batch([[found.tobytes()], [found.dtype.str]], schema=schema)
+
+    sums, parts = df.mapInArrow(first, spark_schema(schema)), df.rdd.getNumPartitions()
+    while parts > SUMS:
+        parts = math.isqrt(parts)
+        sums = sums.repartition(parts).mapInArrow(again, spark_schema(schema))
+    return sum(np.frombuffer(r.sums, r.kind) for r in sums.collect())
+
+
 def spark_schema(schema: pa.Schema) -> StructType:
     return from_arrow_schema(schema)
 

@@ -12,6 +12,7 @@ from lakestar.llm.decontamination import contamination
 from lakestar.llm.jaccard import similar_documents
 from lakestar.llm.likelihood import fit_language_model, score_texts
 from lakestar.llm.quality import fit_quality, score_quality
+from lakestar.llm.ranking import build_index, rank_documents
 from lakestar.llm.repeats import remove_repeats
 from lakestar.llm.search import nearest_codes, sign_code
 from lakestar.llm.secrets import find_secrets
@@ -130,3 +131,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     explained = F.element_at(shares, F.col("component"))
     rows = whiten(points, model)
     return rows.select("vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return rank_documents(build_index(table(spark, folder, "documents")), table(spark, folder, "benchmark"))

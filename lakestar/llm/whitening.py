@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.llm.blocks import arrow_type, saved, spark_schema
+from lakestar.llm.blocks import arrow_type, saved, spark_schema, total
 
 #: Residual, as a share of the largest eigenvalue, that certifies a component; it is then lowered as far as doubles allow.
 CERTIFIED = 1e-12
@@ -32,9 +32,6 @@ GROWTH = 1e8
 #: Passes after which the iteration gives up.
 PASSES = 2000
 
-#: Tasks' sums that the driver adds up itself.
-SUMS = 64
-
 
 @dataclass(frozen=True)
 class Whitening:
@@ -48,9 +45,10 @@ class Whitening:
     identity_error: float
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Packed vectors as rows."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, width)
+def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """Each batch's packed vectors as rows."""
+    for batch in batches:
+        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64).reshape(-1, width)
 
 
 def _packed(points: DataFrame, width: int) -> DataFrame:
@@ -65,29 +63,6 @@ def _packed(points: DataFrame, width: int) -> DataFrame:
     return points.where(F.size("vector") == width).select("vector").mapInArrow(run, spark_schema(schema))
 
 
-def _total(vectors: DataFrame, parts: int, part: Callable[[Iterator[np.ndarray]], np.ndarray], width: int) -> np.ndarray:
-    """Sum of ``part`` over the partitions; beyond ``SUMS`` partitions, tasks add them up in groups first."""
-    schema = pa.schema([("sums", pa.binary()), ("kind", pa.string())])
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = part(_matrix(batch.column(0), width) for batch in batches if batch.num_rows)
-        yield pa.record_batch([[found.tobytes()], [found.dtype.str]], schema=schema)
-
-    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for sums, kind in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total = np.frombuffer(sums, kind) + (0 if total is None else total)
-        if total is not None:
-            yield pa.record_batch([[total.tobytes()], [total.dtype.str]], schema=schema)
-
-    sums = vectors.mapInArrow(first, spark_schema(schema))
-    while parts > SUMS:
-        parts = math.isqrt(parts)
-        sums = sums.repartition(parts).mapInArrow(again, spark_schema(schema))
-    return sum(np.frombuffer(r.sums, r.kind) for r in sums.collect())
-
-
 def leading(product: Callable[[np.ndarray], np.ndarray], width: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues of a positive semidefinite V, their vectors q, and Vq; ``product`` gives V times a block."""
     size = min(width, 2 * count)
@@ -135,39 +110,38 @@ def fit_whitening(points: DataFrame, *, components: int = 16) -> Whitening | Non
         return None
     width = usual.width
     vectors = saved(_packed(points, width).distinct())
-    parts = vectors.rdd.getNumPartitions()
 
-    def counted(blocks: Iterator[np.ndarray]) -> np.ndarray:
-        return sum((np.array([len(x), *x.sum(axis=0)], np.int64) for x in blocks), np.zeros(width + 1, np.int64))
+    def counted(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((np.array([len(x), *x.sum(axis=0)], np.int64) for x in _matrices(batches, width)), np.zeros(width + 1, np.int64))
 
-    n, *sums = _total(vectors, parts, counted, width).tolist()
+    n, *sums = total(vectors, counted).tolist()
     # The mean as a whole number and a fraction: differences from it keep all their digits.
     whole = np.array([round(s / n) for s in sums], np.int64)
     rest = np.array([(s - n * w) / n for s, w in zip(sums, whole.tolist(), strict=True)])
 
-    def squares(blocks: Iterator[np.ndarray]) -> np.ndarray:
-        return np.array([sum(float((((x - whole) - rest) ** 2).sum()) for x in blocks)])
+    def squares(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return np.array([sum(float((((x - whole) - rest) ** 2).sum()) for x in _matrices(batches, width))])
 
-    total = float(_total(vectors, parts, squares, width)[0]) / n
-    if not total:
+    total_variance = float(total(vectors, squares)[0]) / n
+    if not total_variance:
         return None
 
     def product(q: np.ndarray) -> np.ndarray:
-        def part(blocks: Iterator[np.ndarray]) -> np.ndarray:
+        def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             found = np.zeros(q.shape)
-            for x in blocks:
+            for x in _matrices(batches, width):
                 centred = (x - whole) - rest
                 found += centred.T @ (centred @ q)
             return found.ravel()
 
-        return _total(vectors, parts, part, width).reshape(q.shape) / n
+        return total(vectors, part).reshape(q.shape) / n
 
     values, q, w = leading(product, width, min(components, width))
     kept = values > CERTIFIED * values[0]
     values, q, w = values[kept], q[:, kept], w[:, kept]
     scale = np.sqrt(values)
     error = np.abs((q.T @ w) / np.outer(scale, scale) - np.eye(len(values))).max()
-    return Whitening(n, np.array(sums, np.int64), q, values, total, float(error))
+    return Whitening(n, np.array(sums, np.int64), q, values, total_variance, float(error))
 
 
 def whiten(points: DataFrame, model: Whitening, *, vec_id: str = "vec_id") -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from lakestar.llm import blocks
 from lakestar.llm.queries import whitened_embeddings
 from lakestar.llm.whitening import fit_whitening, leading, whiten
 
@@ -55,9 +56,7 @@ def test_whitened_rows(spark):
 
 
 def test_many_partitions_are_summed_in_groups(spark, monkeypatch):
-    from lakestar.llm import whitening
-
-    monkeypatch.setattr(whitening, "SUMS", 2)
+    monkeypatch.setattr(blocks, "SUMS", 2)
     vectors = [[i % 7, i % 11, i % 13] for i in range(500)]
     model = fit_whitening(spark.createDataFrame(list(enumerate(vectors)), POINTS).repartition(9))
     assert np.allclose(model.variances, dense(vectors)[1], rtol=1e-12)

@@ -1,11 +1,12 @@
 """Token ids as files of equal-length sequences, for random access without copying.
 
 Every file is an Arrow IPC file whose record batches hold ``SEQUENCES`` sequences each
-(the last one fewer), in three columns:
+(the last one fewer), in four columns:
 
 * ``ids``: fixed-size lists of token ids, two bytes each where the vocabulary allows it;
-* ``mask``: fixed-size lists of bytes: 0 behind the last token, 1 for a token, 2 for a document's last one;
-* ``ended``: the ids of the documents that end in the sequence, in order.
+* ``mask``: fixed-size lists of bits: true for a token, false behind the file's last one;
+* ``ended``: the ids of the documents that end in the sequence, in order;
+* ``stops``: how many of the sequence's tokens come before the end of each of them.
 
 Sequence ``i`` of a file is thus row ``i % SEQUENCES`` of batch ``i // SEQUENCES``, and a
 training process maps the file into memory and takes views of it (``Sequences``).
@@ -42,8 +43,6 @@ SEQUENCES = 64
 #: Bytes of ids that a task hands over at once when it reads documents back, unless one document alone is longer.
 READ_BYTES = 1 << 22
 
-TOKEN, LAST = 1, 2
-
 #: The same words as SPLIT finds, for texts of ASCII characters alone.
 ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 
@@ -123,7 +122,7 @@ def id_type(tokenizer: str, end_id: int) -> str:
 
 def _file_schema(length: int, dtype: str, doc_id: pa.DataType) -> pa.Schema:
     ids = pa.from_numpy_dtype(np.dtype(dtype))
-    return pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.uint8(), length)), ("ended", pa.list_(doc_id))])
+    return pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length)), ("ended", pa.list_(doc_id)), ("stops", pa.list_(pa.int32()))])
 
 
 class _Writer:
@@ -131,9 +130,12 @@ class _Writer:
 
     def __init__(self, sink: pa.NativeFile, schema: pa.Schema, length: int, dtype: str):
         self.file, self.schema, self.length = pa.ipc.new_file(sink, schema), schema, length
-        self.ids, self.mask = np.zeros(SEQUENCES * length, dtype), np.zeros(SEQUENCES * length, np.uint8)
-        self.ended: list[list] = [[] for _ in range(SEQUENCES)]
-        self.used = self.tokens = self.sequences = 0
+        self.ids = np.zeros(SEQUENCES * length, dtype)
+        self.tokens = self.sequences = 0
+        self._start()
+
+    def _start(self) -> None:
+        self.used, self.ended, self.stops = 0, [[] for _ in range(SEQUENCES)], [[] for _ in range(SEQUENCES)]
 
     def add(self, doc_id: object, ids: np.ndarray) -> None:
         if not len(ids):
@@ -142,24 +144,25 @@ class _Writer:
         while len(ids):
             part = ids[: len(self.ids) - self.used]
             ids = ids[len(part) :]
-            stop = self.used + len(part)
-            self.ids[self.used : stop], self.mask[self.used : stop] = part, TOKEN
+            self.ids[self.used : self.used + len(part)] = part
+            self.used += len(part)
             if not len(ids):
-                self.mask[stop - 1] = LAST
-                self.ended[(stop - 1) // self.length].append(doc_id)
-            self.used = stop
-            if stop == len(self.ids):
+                row, last = divmod(self.used - 1, self.length)
+                self.ended[row].append(doc_id)
+                self.stops[row].append(last + 1)
+            if self.used == len(self.ids):
                 self.flush()
 
     def flush(self) -> None:
         rows = -(-self.used // self.length)
         if rows:
-            self.mask[self.used :] = 0
             self.ids[self.used :] = 0
-            flat = [pa.FixedSizeListArray.from_arrays(pa.array(x[: rows * self.length]), self.length) for x in (self.ids, self.mask)]
-            self.file.write_batch(pa.record_batch([*flat, pa.array(self.ended[:rows], self.schema.field("ended").type)], schema=self.schema))
+            flat = (self.ids[: rows * self.length], np.arange(rows * self.length) < self.used)
+            lists = (pa.array(own[:rows], self.schema.field(name).type) for name, own in (("ended", self.ended), ("stops", self.stops)))
+            fixed = (pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in flat)
+            self.file.write_batch(pa.record_batch([*fixed, *lists], schema=self.schema))
         self.sequences += rows
-        self.used, self.ended = 0, [[] for _ in range(SEQUENCES)]
+        self._start()
 
 
 def write_sequences(tokens: DataFrame, folder: str, *, length: int = 2048, dtype: str = "<u4") -> DataFrame:
@@ -237,17 +240,18 @@ def _documents(file: pa.ipc.RecordBatchFileReader, start: int, schema: pa.Schema
     size = 0
     for b in range(file.num_record_batches):
         batch = file.get_batch(b)
-        ids, mask = (column.flatten().to_numpy() for column in batch.columns[:2])
-        begin = 0
-        for doc_id, stop in zip(batch.column(2).flatten().to_pylist(), (np.flatnonzero(mask == LAST) + 1).tolist(), strict=True):
+        ids, used = batch.column(0).flatten().to_numpy(), batch.column(1).flatten().true_count
+        length, begin = len(ids) // batch.num_rows, 0
+        stops = batch.column(3).flatten().to_numpy() + batch.column(3).value_parent_indices().to_numpy() * length
+        for doc_id, stop in zip(batch.column(2).flatten().to_pylist(), stops.tolist(), strict=True):
             own = np.concatenate([*open_part, ids[begin:stop]]).astype("<u4")
             rows.append((doc_id, start, len(own), own.tobytes()))
             start, begin, size, open_part = start + len(own), stop, size + own.nbytes, []
             if size > READ_BYTES:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
                 rows, size = [], 0
-        if begin < len(ids) and mask[begin] == TOKEN:
-            open_part.append(ids[begin:])
+        if begin < used:
+            open_part.append(ids[begin:used])
     if rows:
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
@@ -255,8 +259,8 @@ def _documents(file: pa.ipc.RecordBatchFileReader, start: int, schema: pa.Schema
 class Sequences:
     """Random access to the sequences of a folder, as training needs it.
 
-    ``sequences[i]`` is a pair of arrays, ids and mask.  On a local or mounted
-    folder both are views of the mapped file: nothing is read before it is used.
+    ``sequences[i]`` is a pair: ids as a numpy array, and the mask as an Arrow array of bits.  On a
+    local or mounted folder both are views of the mapped file: nothing is read before it is used.
     """
 
     def __init__(self, folder: str):
@@ -271,7 +275,7 @@ class Sequences:
     def __len__(self) -> int:
         return int(self._first[-1])
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         if not 0 <= i < len(self):
             raise IndexError(i)
         k = int(np.searchsorted(self._first, i, "right")) - 1
@@ -279,5 +283,4 @@ class Sequences:
             self._files[k] = pa.ipc.open_file(self._open(self._names[k]))
         b, row = divmod(i - int(self._first[k]), SEQUENCES)
         batch = self._files[k].get_batch(b)
-        ids, mask = batch.column(0)[row].values, batch.column(1)[row].values
-        return ids.to_numpy(zero_copy_only=True), mask.to_numpy(zero_copy_only=True)
+        return batch.column(0)[row].values.to_numpy(zero_copy_only=True), batch.column(1)[row].values

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakestar.llm.queries import token_sequences, tokenizer_file
-from lakestar.llm.sequences import LAST, Sequences, in_order, read_documents, tokenized, write_sequences
+from lakestar.llm.sequences import Sequences, in_order, read_documents, tokenized, write_sequences
 from lakestar.sources.lake import lake_root
 
 END = 2  # also the id of an ordinary token, "#"
@@ -45,8 +45,7 @@ def test_documents_come_back_in_order(spark, length):
     pairs = [sequences[i] for i in range(len(sequences))]
     ids, mask = (np.concatenate(x) for x in zip(*pairs, strict=True))
     assert all(len(i) == len(m) == length and not i.flags.owndata for i, m in pairs)
-    assert ids[mask > 0].astype("<u4").tobytes() == b"".join(w[3] for w in want)
-    assert (mask == LAST).sum() == len(ROWS)
+    assert ids[mask].astype("<u4").tobytes() == b"".join(w[3] for w in want)
     with pytest.raises(IndexError):
         sequences[len(sequences)]
 

@@ -16,7 +16,7 @@ from lakestar.llm.ranking import build_index, rank_documents
 from lakestar.llm.repeats import remove_repeats
 from lakestar.llm.search import nearest_codes, sign_code
 from lakestar.llm.secrets import find_secrets
-from lakestar.llm.sequences import id_type, in_order, read_documents, tokenized, write_sequences
+from lakestar.llm.sequences import in_order, read_documents, write_sequences
 from lakestar.llm.toxicity import fit_toxicity, score_toxicity
 from lakestar.llm.whitening import fit_whitening, whiten
 from lakestar.sources.lake import lake_root
@@ -109,9 +109,8 @@ END_ID = 2
 
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's tokens to files of equal-length sequences, and describe each document as the files hold it."""
-    target, tokenizer = lake_root(spark, "sequences"), tokenizer_file()
-    tokens = tokenized(in_order(table(spark, folder, "documents")), tokenizer, END_ID)
-    write_sequences(tokens, target, dtype=id_type(tokenizer, END_ID))
+    target = lake_root(spark, "sequences")
+    write_sequences(in_order(table(spark, folder, "documents")), target, tokenizer_file(), END_ID)
     return read_documents(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

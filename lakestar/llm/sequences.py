@@ -23,7 +23,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm.blocks import arrow_type, blocks, spark_schema
-from lakestar.llm.bpe import REMEMBERED_WORDS, SPLIT, byte_letters
+from lakestar.llm.blocks import arrow_type, blocks, range_hashes, spark_schema, utf8
+from lakestar.llm.bpe import SPLIT, byte_letters
 
 #: Sequences in a record batch.
 SEQUENCES = 64
@@ -43,45 +46,108 @@ SEQUENCES = 64
 #: Bytes of ids that a task hands over at once when it reads documents back, unless one document alone is longer.
 READ_BYTES = 1 << 22
 
-#: The same words as SPLIT finds, for texts of ASCII characters alone.
-ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
+#: Pieces of text, words, and ids of pieces that a worker remembers before it starts anew.
+REMEMBERED = 500_000, 500_000, 4_000_000
 
+#: A space within other white space, which belongs to a run of white space and parts no words.
+INNER_SPACE = re.compile(r"\s \s")
 
-class WordIds(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, asked from the tokenizers library when first seen."""
+
+class Words(dict):
+    """Ids of words, asked from the tokenizers library when first seen."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.letters = str.maketrans({chr(byte): letter for letter, byte in byte_letters().items()})
+        self.tokenize = Tokenizer.from_str(spec).model.tokenize
+        self.table = str.maketrans({chr(byte): letter for letter, byte in byte_letters().items()})
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-        ids = self[word] = np.array([token.id for token in found], "<u4").tobytes()
+    def __missing__(self, word: str) -> list[int]:
+        ids = self[word] = [t.id for t in self.tokenize(word.encode().decode("latin-1").translate(self.table))]
         return ids
 
 
 class Tokens:
-    """Texts to ids with a byte-level BPE tokenizer; words are looked up, so each is encoded once."""
+    """Texts to ids with a byte-level BPE tokenizer.
+
+    A single space always starts a new word.  So texts are cut before spaces, and each distinct piece
+    is encoded once; all others are looked up together, by 64-bit hashes.
+    """
 
     def __init__(self, spec: str):
-        self.words = WordIds(spec)
-        self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in json.loads(spec)["added_tokens"]}
+        self.words, self.split = Words(spec), regex.compile(SPLIT)
+        self.special = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
         marks = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.marks = regex.compile(f"({marks})") if marks else None
-        self.split, self.ascii_split = regex.compile(SPLIT), re.compile(ASCII_SPLIT, re.ASCII)
-
-    def __call__(self, text: str) -> bytes:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        parts = self.marks.split(text) if self.marks else [text]
-        return b"".join(self.special[part] if i % 2 else self._plain(part) for i, part in enumerate(parts))
-
-    def _plain(self, text: str) -> bytes:
-        split = self.ascii_split if text.isascii() else self.split
-        return b"".join(map(self.words.__getitem__, split.findall(text)))
+        # Bytes that can begin white space or a special token: pieces without them are split together.
+        self.odd = np.isin(np.arange(256), [*b"\t\n\v\f\r \xc2\xe1\xe2\xe3", *(mark.encode()[0] for mark in self.special)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words.clear()
+        self.places: dict[int, int] = {}  # by hash, the number of a piece
+        self.ids, self.ends = array("I"), array("q", [0])  # ids of all pieces, and where each piece's end
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and the n + 1 offsets of the texts; null is empty."""
+        flat, at = utf8(texts)
+        cut = flat == ord(" ")
+        for i, text in enumerate(texts.to_pylist()):
+            if text and INNER_SPACE.search(text):
+                cut[at[i] : at[i + 1]] = False
+        cut[at[:-1][at[:-1] < at[1:]]] = True
+        starts = np.flatnonzero(cut)
+        stops = np.r_[starts[1:], len(flat)][: len(starts)]
+        hashes, first, piece = np.unique(range_hashes(flat, starts, stops), return_index=True, return_inverse=True)
+        if any(len(own) > most for own, most in zip((self.places, self.words, self.ids), REMEMBERED, strict=True)):
+            self._forget()
+        places = np.fromiter((self.places.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            begin, end = starts[first[new]], stops[first[new]]
+            odd = np.r_[0, np.cumsum(self.odd[flat])]
+            plain = (flat[begin] == ord(" ")) & (odd[end] - odd[begin] == 1) & (end - begin > 1)
+            order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+            places[new[order]] = np.arange(len(self.places), len(self.places) + len(new))
+            self.places.update(zip(hashes[new[order]].tolist(), places[new[order]].tolist(), strict=True))
+            data = flat.tobytes()
+            pieces = [data[i:j] for i, j in zip(begin[order].tolist(), end[order].tolist(), strict=True)]
+            self._add_plain(b"".join(pieces[: plain.sum()]).decode())
+            for own in pieces[plain.sum() :]:
+                self._add(own.decode())
+        ids, ends = np.array(self.ids, np.uint32), np.array(self.ends)
+        sizes, begins = (ends[places + 1] - ends[places])[piece], ends[places][piece]
+        after = np.r_[0, np.cumsum(sizes)]
+        found = ids[np.repeat(begins - after[:-1], sizes) + np.arange(after[-1])]
+        return found, after[np.searchsorted(starts, at)]
+
+    def _add_plain(self, pieces: str) -> None:
+        """Add pieces that have one space each, at their start."""
+        words = self.split.findall(pieces)
+        end = self.ends[-1]
+        for word, ids in zip(words, map(self.words.__getitem__, words), strict=True):
+            if word[0] == " " and end > self.ends[-1]:
+                self.ends.append(end)
+            self.ids.extend(ids)
+            end += len(ids)
+        if words:
+            self.ends.append(end)
+
+    def _add(self, piece: str) -> None:
+        for i, part in enumerate(self.marks.split(piece) if self.marks else [piece]):
+            if i % 2:
+                self.ids.append(self.special[part])
+            else:
+                for word in self.split.findall(part):
+                    self.ids.extend(self.words[word])
+        self.ends.append(len(self.ids))
+
+
+@lru_cache(maxsize=1)
+def tokens(spec: str) -> Tokens:
+    """The tokenizer of this worker process, which later tasks find with its memory."""
+    return Tokens(spec)
 
 
 def in_order(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -95,25 +161,7 @@ def in_order(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") ->
     return own.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id and ids (binary: little-endian unsigned 32-bit integers) of each row, in the rows' order.
-
-    ``tokenizer`` is the content of a byte-level BPE tokenizer's JSON file.  ``end_id``
-    closes every document, so an empty or null text has one token.
-    """
-    schema = pa.schema([("doc_id", arrow_type(docs, "doc_id")), ("ids", pa.binary())])
-    spec, end = docs.sparkSession.sparkContext.broadcast(tokenizer), np.array([end_id], "<u4").tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Tokens(spec.value)
-        for batch in blocks(batches, "text"):
-            ids = [encode(text or "") + end for text in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], schema=schema)
-
-    return docs.select("doc_id", "text").mapInArrow(run, spark_schema(schema))
-
-
-def id_type(tokenizer: str, end_id: int) -> str:
+def _id_type(tokenizer: str, end_id: int) -> str:
     """Numpy type of the ids in files: two bytes where all ids fit."""
     spec = json.loads(tokenizer)
     largest = max([end_id, *spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])])
@@ -128,9 +176,10 @@ def _file_schema(length: int, dtype: str, doc_id: pa.DataType) -> pa.Schema:
 class _Writer:
     """Cuts documents into sequences and writes a batch whenever ``SEQUENCES`` of them are full."""
 
-    def __init__(self, sink: pa.NativeFile, schema: pa.Schema, length: int, dtype: str):
-        self.file, self.schema, self.length = pa.ipc.new_file(sink, schema), schema, length
-        self.ids = np.zeros(SEQUENCES * length, dtype)
+    def __init__(self, sink: pa.NativeFile, schema: pa.Schema):
+        ids = schema.field("ids").type
+        self.file, self.schema, self.length = pa.ipc.new_file(sink, schema), schema, ids.list_size
+        self.ids = np.zeros(SEQUENCES * self.length, ids.value_type.to_pandas_dtype())
         self.tokens = self.sequences = 0
         self._start()
 
@@ -138,8 +187,6 @@ class _Writer:
         self.used, self.ended, self.stops = 0, [[] for _ in range(SEQUENCES)], [[] for _ in range(SEQUENCES)]
 
     def add(self, doc_id: object, ids: np.ndarray) -> None:
-        if not len(ids):
-            raise ValueError(f"document {doc_id} has no tokens, so no sequence can hold its end")
         self.tokens += len(ids)
         while len(ids):
             part = ids[: len(self.ids) - self.used]
@@ -165,41 +212,42 @@ class _Writer:
         self._start()
 
 
-def write_sequences(tokens: DataFrame, folder: str, *, length: int = 2048, dtype: str = "<u4") -> DataFrame:
-    """Write documents' ids to ``folder``, one file per partition, in the rows' order; returns the manifest.
+def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int, *, length: int = 2048) -> DataFrame:
+    """Write documents' token ids to ``folder``, one file per partition, in the rows' order; returns the manifest.
 
-    ``tokens`` has doc_id and ids, as ``tokenized`` gives them; every document needs
-    one token at least.  The manifest has one row per file, in order: file,
-    first_token, tokens, first_sequence, sequences.  Its rows are also written to
-    ``folder``/manifest, last of all: a folder without it is unfinished.
+    ``docs`` has doc_id and text, as ``in_order`` gives them.  ``tokenizer`` is the content of a byte-level BPE
+    tokenizer's JSON file.  ``end_id`` closes every document, so an empty or null text has one token.
+    The manifest has one row per file, in order: file, first_token, tokens, first_sequence, sequences.  Its
+    rows are also written to ``folder``/manifest, last of all: a folder without it is unfinished.
     """
-    doc_type = arrow_type(tokens, "doc_id")
+    own = docs.select("doc_id", "text")
+    file_schema = _file_schema(length, _id_type(tokenizer, end_id), arrow_type(own, "doc_id"))
     schema = pa.schema([("part", pa.int64()), ("file", pa.string()), ("tokens", pa.int64()), ("sequences", pa.int64())])
+    spec, end = own.sparkSession.sparkContext.broadcast(tokenizer), np.uint32(end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = None
-        for batch in batches:
-            if writer is None and batch.num_rows:
-                part, store = TaskContext.get().partitionId(), _store(folder)
-                name = f"part-{part:06d}-{uuid.uuid4().hex}.arrow"
-                sink = store.open_output_stream(name)
-                writer = _Writer(sink, _file_schema(length, dtype, doc_type), length, dtype)
-            for i in range(batch.num_rows):
-                writer.add(batch.column(0)[i].as_py(), np.frombuffer(batch.column(1)[i].as_buffer(), "<u4"))
-        if writer is not None:
+        first = next(rows := blocks(batches, "text"), None)
+        if first is None:
+            return
+        part, encode = TaskContext.get().partitionId(), tokens(spec.value).encode
+        name = f"part-{part:06d}-{uuid.uuid4().hex}.arrow"
+        with _store(folder).open_output_stream(name) as sink:
+            writer = _Writer(sink, file_schema)
+            for batch in chain([first], rows):
+                ids, at = encode(batch.column("text"))
+                for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                    writer.add(doc_id, np.append(ids[at[i] : at[i + 1]], end))
             writer.flush()
             writer.file.close()
-            sink.close()
-            yield pa.record_batch([[part], [name], [writer.tokens], [writer.sequences]], schema=schema)
+        yield pa.record_batch([[part], [name], [writer.tokens], [writer.sequences]], schema=schema)
 
     # One small row per file, as in a file listing.
-    files = sorted(tokens.select("doc_id", "ids").mapInArrow(run, spark_schema(schema)).collect())
-    rows, first_token, first_sequence = [], 0, 0
+    files = sorted(own.mapInArrow(run, spark_schema(schema)).collect())
+    listed, first_token, first_sequence = [], 0, 0
     for _, name, n_tokens, n_sequences in files:
-        rows.append((name, first_token, n_tokens, first_sequence, n_sequences))
+        listed.append((name, first_token, n_tokens, first_sequence, n_sequences))
         first_token, first_sequence = first_token + n_tokens, first_sequence + n_sequences
-    spark = tokens.sparkSession
-    manifest = spark.createDataFrame(rows, "file string, first_token long, tokens long, first_sequence long, sequences long")
+    manifest = own.sparkSession.createDataFrame(listed, "file string, first_token long, tokens long, first_sequence long, sequences long")
     manifest.coalesce(1).write.parquet(f"{folder}/manifest")
     return manifest
 

@@ -4,11 +4,12 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from lakestar.llm.queries import token_sequences, tokenizer_file
-from lakestar.llm.sequences import Sequences, in_order, read_documents, tokenized, write_sequences
+from lakestar.llm.sequences import Sequences, Tokens, in_order, read_documents, write_sequences
 from lakestar.sources.lake import lake_root
 
 END = 2  # also the id of an ordinary token, "#"
@@ -35,7 +36,7 @@ def test_documents_come_back_in_order(spark, length):
     order = [tuple(r) for r in docs.collect()]
     assert [d for d, _ in order] == [None, 1, 3, 3, 7, 7, 8, 9]
     folder = lake_root(spark, "test")
-    manifest = write_sequences(tokenized(docs, tokenizer_file(), END), folder, length=length, dtype="<u2")
+    manifest = write_sequences(docs, folder, tokenizer_file(), END, length=length)
     want = expected(order)
     assert [tuple(r) for r in read_documents(spark, folder).collect()] == want
 
@@ -52,7 +53,7 @@ def test_documents_come_back_in_order(spark, length):
 
 def test_empty_table(spark):
     folder = lake_root(spark, "test")
-    write_sequences(tokenized(in_order(spark.createDataFrame([], "doc_id long, text string")), tokenizer_file(), END), folder)
+    write_sequences(in_order(spark.createDataFrame([], "doc_id long, text string")), folder, tokenizer_file(), END)
     assert read_documents(spark, folder).isEmpty()
     assert len(Sequences(folder)) == 0
 
@@ -63,3 +64,13 @@ def test_job_over_a_folder(spark, tmp_path):
     order = [tuple(r) for r in in_order(spark.read.parquet(f"{folder}/documents.parquet")).collect()]
     want = [(d, start, n, zlib.crc32(ids)) for d, start, n, ids in expected(order)]
     assert [tuple(r) for r in token_sequences(spark, folder).collect()] == want
+
+
+def test_pieces_between_spaces_give_the_librarys_ids():
+    library, own = Tokenizer.from_str(tokenizer_file()), Tokens(tokenizer_file())
+    rng = np.random.default_rng(2)
+    letters = [" ", " ", " ", "\n", "\t", "\x1c", "\u00a0", "\u2003", "a", "B", "'s", "'", "7", "é", "ß", "²", "日", "_", "-", "<|endoftext|>", "😀"]
+    texts = ["".join(rng.choice(letters, rng.integers(0, 14))) for _ in range(20_000)]
+    ids, at = own.encode(pa.array(texts))
+    for i, want in enumerate(library.encode_batch(texts, add_special_tokens=False)):
+        assert ids[at[i] : at[i + 1]].tolist() == want.ids, repr(texts[i])

@@ -12,8 +12,12 @@
   month loaded again keeps its partition and adds what no partition holds yet, so a
   rerun leaves every table as after one clean load, and a corrected month never
   takes away a key that another month's facts use.  Months may come in any order.
-* ``load_months`` runs months in order and records each finished month, so a
-  restarted backfill resumes at the first unfinished month.
+* ``land`` puts monthly files into the raw zone; months are then loaded from their
+  partition alone.
+* ``load_months`` runs months in order and records each finished month with the landing
+  that it was loaded from.  A restarted backfill so resumes at the first unfinished
+  month, and a month whose file has changed since is loaded again.
+* ``correct_month`` puts a corrected file in a month's place, from the raw zone to the fact.
 
 Only the per-check reports (one row per check) are collected to the driver.
 """
@@ -32,13 +36,14 @@ from lakestar.operators.quality import run_checks
 from lakestar.operators.relational import new_keys
 from lakestar.plans import arrivals as A
 from lakestar.plans import catalog, star
+from lakestar.plans.raw import stage_raw_arrivals
 from lakestar.sources.lake import Dataset, Lake
 from lakestar.sources.tables import Inputs
 
 PROGRESS = Dataset(
     "load_progress",
     "production",
-    T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month_id", T.IntegerType())]),
+    T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month_id", T.IntegerType()), T.StructField("landed", T.LongType())]),
     mode="append",
 )
 
@@ -73,6 +78,25 @@ class StarLoader:
         self.spark = spark
         self.lake = lake
         self.inputs = inputs
+        self.zone: DataFrame | None = None
+
+    # -- the raw zone --------------------------------------------------------
+    def land(self, records: DataFrame | None = None) -> None:
+        """Land monthly files (default: the input table); from then on months are loaded from the raw zone."""
+        self.zone = stage_raw_arrivals(self.lake, self.inputs.arrivals if records is None else records)
+
+    def month_records(self, month: int, year: int = A.YEAR) -> DataFrame:
+        """Records of one monthly file."""
+        if self.zone is None:
+            return self.inputs.arrivals
+        return self.zone.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
+
+    def _landings(self, year: int) -> dict[int, int]:
+        """The landing in force of each monthly file."""
+        if self.zone is None:
+            return {}
+        months = self.zone.where(F.col("year") == year).groupBy("month").agg(F.max("landed").alias("landed"))
+        return {r.month: r.landed for r in months.collect()}
 
     # -- the gate ------------------------------------------------------------
     def gate(
@@ -150,7 +174,7 @@ class StarLoader:
         lk = lookups if lookups is not None else star.PublishedLookups(self.lake, self.inputs)
         results = []
 
-        clean = A.clean_arrivals(self.inputs.arrivals, month, year)
+        clean = A.clean_arrivals(self.month_records(month, year), month, year)
         # Clean arrivals live in staging only: their checks are reported, and
         # the steps that publish (dimensions, fact) carry their own gates.
         results.append(self.gate(catalog.IMMIGRATION, clean, {"country": lk.countries}, batch=b, publish=False))
@@ -198,12 +222,12 @@ class StarLoader:
             return self.spark.createDataFrame([], PROGRESS.schema)
         return self.lake.read(PROGRESS).where(F.col("year") == year)
 
-    def _mark_finished(self, year: int, month: int) -> None:
-        row = self.spark.range(1).select(F.lit(year).alias("year"), F.lit(month).alias("month_id"))
+    def _mark_finished(self, year: int, month: int, landed: int | None) -> None:
+        row = self.spark.range(1).select(F.lit(year).alias("year"), F.lit(month).alias("month_id"), F.lit(landed).alias("landed"))
         self.lake.save(row, PROGRESS)
 
     def load_months(self, months: Iterable[int], year: int = A.YEAR) -> dict[int, list[GateResult]]:
-        """Load months in order, skipping months already recorded as finished."""
+        """Load months in order, skipping those recorded as finished unless their file has changed since."""
         done: dict[int, list[GateResult]] = {}
         lookups = star.PublishedLookups(self.lake, self.inputs)
         try:
@@ -213,9 +237,10 @@ class StarLoader:
         return done
 
     def _load_in_order(self, months, year, lookups, done) -> None:
-        finished = {r["month_id"] for r in self.finished_months(year).collect()}
+        finished = {(r["month_id"], r["landed"]) for r in self.finished_months(year).collect()}
+        landings = self._landings(year)
         for m in months:
-            if m in finished:
+            if (m, landings.get(m)) in finished:
                 continue
             results = self.load_month(m, year, lookups)
             done[m] = results
@@ -226,7 +251,17 @@ class StarLoader:
                     for r in refused
                 )
                 raise RuntimeError(f"month {m} not published, checks failed: {detail}")
-            self._mark_finished(year, m)
+            self._mark_finished(year, m, landings.get(m))
+
+    def correct_month(self, records: DataFrame, month: int, year: int = A.YEAR) -> dict[int, list[GateResult]]:
+        """Put a corrected monthly file in the place of the one that was loaded.
+
+        The raw zone and the fact hold the new file's rows afterwards, and only those, for this month; other
+        months stay as they are.  Dimensions gain the new file's keys and lose none.  Correcting with the same
+        file again changes nothing, and after a stop it finishes what was left.
+        """
+        self.land(records.where((F.col("i94yr") == year) & (F.col("i94mon") == month)))
+        return self.load_months([month], year)
 
     # -- what is stored ------------------------------------------------------------
     def star_counts(self) -> DataFrame:
@@ -241,6 +276,13 @@ class StarLoader:
             out = out.unionByName(p)
         return out
 
+    def month_totals(self, year: int = A.YEAR) -> DataFrame:
+        """Per month, the facts that find their date, route and visitor category: month_id, fact_rows, visitors."""
+        fact = self.lake.read(catalog.FLIGHT_FACT).where(F.col("year") == year)
+        for ds, key in ((catalog.TIME_DIM, "time_id"), (catalog.ROUTE_DIM, "route_id"), (catalog.VISITOR_DIM, "visitor_id")):
+            fact = fact.join(self.lake.read(ds).select(key), key, "left_semi")
+        return fact.groupBy("month_id").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("num_visitors").alias("visitors"))
+
     def month_summary(self, year: int = A.YEAR) -> DataFrame:
         """Per loaded month: fact rows and visitors stored, air rows and late rows of the file."""
         fact = (

@@ -4,13 +4,17 @@ Each monthly file becomes one Parquet partition ``year=YYYY/month=M`` (the
 file's own year and month, not the arrival date), written with the full
 34-column schema so that months whose file lacks the drift columns hold NULLs
 there.  Landing a month again replaces exactly its partition if the file changed,
-and leaves it alone otherwise, so a stopped run can be repeated as a whole and
-streams over the raw zone see no file twice.
+and leaves it alone otherwise, so a stopped run can be repeated as a whole.  The
+column ``landed`` tells one landing of a month from the next: loads see by it that
+a month has changed, and streams that its earlier rows no longer hold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,19 +24,24 @@ from lakestar.sources.tables import ARRIVAL_SCHEMA
 RAW_ARRIVALS = Dataset(
     "arrival_records",
     "raw",
-    T.StructType(list(ARRIVAL_SCHEMA.fields) + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]),
+    T.StructType(
+        [*ARRIVAL_SCHEMA.fields, T.StructField("landed", T.LongType()), T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
+    ),
     partition_by=("year", "month"),
 )
 
 
 def with_file_partition(records: DataFrame) -> DataFrame:
-    """The records with the full schema plus their file's ``year`` and ``month``."""
+    """The records with the full schema, the time of this call as ``landed``, and their file's ``year`` and ``month``."""
     cols = [
         (F.col(f.name) if f.name in records.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in ARRIVAL_SCHEMA.fields
     ]
     return records.select(
-        *cols, F.col("i94yr").try_cast("int").alias("year"), F.col("i94mon").try_cast("int").alias("month")
+        *cols,
+        F.lit(time.time_ns()).alias("landed"),
+        F.col("i94yr").try_cast("int").alias("year"),
+        F.col("i94mon").try_cast("int").alias("month"),
     )
 
 
@@ -54,9 +63,16 @@ def stage_raw_arrivals(lake: Lake, records: DataFrame) -> DataFrame:
     """
     staged = with_file_partition(records)
     if lake.exists(RAW_ARRIVALS):
-        same = month_contents(staged).intersect(month_contents(lake.read(RAW_ARRIVALS)))
-        landed = F.broadcast(same.select(F.col("year").alias("_year"), F.col("month").alias("_month")))  # a row per file
-        known = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
-        staged = staged.join(landed, known, "left_anti")
+        # One row per monthly file; only the stored months that the records hold are read.
+        brought = month_contents(staged).collect()
+        stored = month_contents(lake.read(RAW_ARRIVALS).where(_in_months(brought)))
+        known = set(map(tuple, stored.collect()))
+        staged = staged.where(_in_months([r for r in brought if tuple(r) not in known]))
     lake.save(staged.hint("rebalance", F.col("year"), F.col("month")), RAW_ARRIVALS, mode="overwrite")
     return lake.read(RAW_ARRIVALS)
+
+
+def _in_months(files: list[Row]) -> Column:
+    """Whether a row belongs to one of the monthly files."""
+    same = (F.col("year").eqNullSafe(F.lit(r.year)) & F.col("month").eqNullSafe(F.lit(r.month)) for r in files)
+    return reduce(Column.__or__, same, F.lit(False))

@@ -348,6 +348,15 @@ def fact_rows(loaded: DataFrame, fill_std: float | None = None) -> DataFrame:
     )
 
 
+def dimension_keys(loaded: DataFrame) -> dict[str, DataFrame]:
+    """The surrogate keys that these arrivals put into each dimension, by dimension."""
+    return {
+        "time_dim": loaded.select(surrogate_key("arrival_date").alias("time_id")).distinct(),
+        "route_dim": loaded.select(*ROUTE_KEY).distinct().select(surrogate_key(*ROUTE_KEY).alias("route_id")),
+        "visitor_dim": loaded.select(*VISITOR_KEY).distinct().select(surrogate_key(*VISITOR_KEY).alias("visitor_id")),
+    }
+
+
 def wide_view(fact: DataFrame, lookups: LookupSet) -> DataFrame:
     """The fact denormalised with date, route and visitor attributes.
 

@@ -188,9 +188,13 @@ def extend_visitor_dim(spark: SparkSession, folder: str, month: int = 12) -> Dat
 
 
 def build_flight_fact(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    """The fact rows of one month (keys as in the dimensions)."""
-    inputs, _ = _setup(spark, folder)
-    return star.fact_rows(_loaded(inputs, [month])).drop("year", "month_id")
+    """One month's fact, staged, checked against the keys that months 1..month bring, and published; the staged rows."""
+    loader = _loader(spark, folder, "flight-fact")
+    fact = star.fact_rows(_loaded(loader.inputs, [month]))
+    keys = star.dimension_keys(_loaded(loader.inputs, range(1, month + 1)))
+    batch = batch_name(A.YEAR, month)
+    loader.gate(catalog.FLIGHT_FACT, fact, keys, batch=batch)
+    return loader.lake.read_staged(catalog.FLIGHT_FACT, batch).select(fact.drop("year", "month_id").columns)
 
 
 def star_wide_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,18 +442,19 @@ def _loader(spark: SparkSession, folder: str, name: str, root: str | None = None
     return StarLoader(spark, Lake(spark, root or lake_root(spark, name)), Inputs(spark, folder))
 
 
-def initial_load(spark: SparkSession, folder: str) -> DataFrame:
+def initial_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Create the empty star and publish the seven checked lookups; one status row per lookup."""
-    loader = _loader(spark, folder, "initial-load")
+    loader = _loader(spark, folder, "initial-load", root)
     results = loader.initial_load()
     rows = [(r.table_name, r.rows, r.passed, r.published) for r in results]
     return spark.createDataFrame(rows, "table_name string, rows bigint, passed boolean, published boolean")
 
 
-def monthly_load(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH) -> DataFrame:
-    """Load months 1..month in order into an empty star; rows stored per star table."""
-    loader = _loader(spark, folder, "monthly-load")
+def monthly_load(spark: SparkSession, folder: str, month: int = DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    """Load months 1..month in order, by default into an empty star; rows stored per star table."""
+    loader = _loader(spark, folder, "monthly-load", root)
     loader.initial_load()
+    loader.land()
     loader.load_months(range(1, month + 1))
     return loader.star_counts()
 
@@ -458,6 +463,7 @@ def load_year(spark: SparkSession, folder: str, root: str | None = None) -> Data
     """Backfill the twelve months of the year, resuming after a stop; one row per month."""
     loader = _loader(spark, folder, "load-year", root)
     loader.initial_load()
+    loader.land()
     loader.load_months(A.MONTHS)
     return loader.month_summary()
 

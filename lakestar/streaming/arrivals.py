@@ -7,9 +7,15 @@ through an exactly-once sink, so a job stopped at any point and restarted
 with the same checkpoint ends with the same rows: nothing lost, nothing
 written twice.
 
+When a month's file is replaced by a corrected one, the stream brings the new file's rows beside
+those of the old.  Each row says which landing it came from, so readers of ``clean``,
+``daily_port_counts`` and ``unknown_codes`` take each month's latest landing and no other: what they
+return equals a fresh run over the files in force.  (A correction without any row
+leaves no trace in the stream, so it withdraws nothing.)
+
 * ``clean``        -- typed air arrivals, file sink partitioned by arrival
   year and month (the file sink's commit log makes it exactly-once).
-* ``daily_port_counts`` -- running counts per (day, port) kept in the state
+* ``daily_port_counts`` -- running counts per (landing, day, port) kept in the state
   store; each micro-batch's updated counts are written to a folder named by
   the batch id (a replayed batch overwrites its own folder), and the current
   count of a key is the one from its latest batch.  No watermark, so late
@@ -49,6 +55,18 @@ def arrival_stream(spark: SparkSession, raw_zone: str, max_files_per_trigger: in
     return reader.parquet(raw_zone)
 
 
+#: What tells one delivery of a monthly file from others.
+LANDING = ["year", "month", "landed"]
+
+
+def in_force(rows: DataFrame, months: list[str], among: DataFrame | None = None) -> DataFrame:
+    """Rows of each month's latest landing ``among`` some rows, by default these; ``months`` names the file's year and month."""
+    latest = (rows if among is None else among).groupBy(*months).agg(F.max("landed").alias("_latest"))
+    latest = latest.select(*(F.col(m).alias(f"_{m}") for m in months), "_latest")  # a row per monthly file
+    same = [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in months]
+    return rows.join(F.broadcast(latest), [*same, F.col("landed") == F.col("_latest")], "left_semi")
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
@@ -58,8 +76,8 @@ def clean(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     src = arrival_stream(spark, raw_zone, max_files_per_trigger)
-    rows = src.where(F.col("i94mode") == AIR).select(*clean_columns(src))
-    out = rows.select(*STREAM_CLEAN_COLUMNS, "year", "month_id")
+    rows = src.where(F.col("i94mode") == AIR).select(*clean_columns(src), "landed")
+    out = rows.select(*STREAM_CLEAN_COLUMNS, "landed", "year", "month_id")
     w = (
         out.writeStream.format("parquet")
         .option("path", sink)
@@ -71,7 +89,8 @@ def clean(
 
 
 def read_clean(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*STREAM_CLEAN_COLUMNS)
+    """The sink's rows from the monthly files in force."""
+    return in_force(spark.read.parquet(sink), ["file_year", "file_month"]).select(*STREAM_CLEAN_COLUMNS)
 
 
 def _per_batch_writer(path: str):
@@ -88,8 +107,8 @@ def daily_port_counts(
     src = arrival_stream(spark, raw_zone, max_files_per_trigger)
     counts = (
         src.where(F.col("i94mode") == AIR)
-        .select(epoch_days_to_date("arrdate").alias("arrival_date"), F.col("i94port").alias("port_id"))
-        .groupBy("arrival_date", "port_id")
+        .select(*LANDING, epoch_days_to_date("arrdate").alias("arrival_date"), F.col("i94port").alias("port_id"))
+        .groupBy(*LANDING, "arrival_date", "port_id")
         .agg(F.count(F.lit(1)).alias("visitors"))
     )
     w = (
@@ -100,14 +119,21 @@ def daily_port_counts(
     return _trigger(w, available_now).start()
 
 
-def read_daily_port_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current count per (day, port): the value written by the key's latest batch."""
-    updates = spark.read.parquet(sink)
-    return updates.groupBy("arrival_date", "port_id").agg(
-        F.max_by("visitors", "batch_id").cast("long").alias("visitors")
+def read_port_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Current count per (file_year, file_month, arrival_date, port_id): that of the key's latest batch, in the files in force."""
+    keys = [*LANDING, "arrival_date", "port_id"]
+    counts = spark.read.parquet(sink).groupBy(*keys).agg(F.max_by("visitors", "batch_id").cast("long").alias("visitors"))
+    return in_force(counts, ["year", "month"]).select(
+        F.col("year").alias("file_year"), F.col("month").alias("file_month"), "arrival_date", "port_id", "visitors"
     )
 
 
+def read_daily_port_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Current count per (day, port) over all monthly files."""
+    counts = read_port_counts(spark, sink).groupBy("arrival_date", "port_id")
+    return counts.agg(F.sum("visitors").alias("visitors"))
+
+
 def dedup(
     spark: SparkSession, raw_zone: str, sink: str, checkpoint: str, available_now: bool = True,
     max_files_per_trigger: int | None = None,
@@ -177,9 +203,15 @@ def unknown_codes(
     return _trigger(w, available_now).start()
 
 
+def _read_split(spark: SparkSession, sink: str, part: str) -> DataFrame:
+    good, bad = (spark.read.parquet(os.path.join(sink, name)) for name in ("good", "quarantine"))
+    landings = good.select(*LANDING).unionByName(bad.select(*LANDING))
+    return in_force(good if part == "good" else bad, ["year", "month"], landings).drop("batch_id", "landed")
+
+
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(sink, "quarantine")).drop("batch_id")
+    return _read_split(spark, sink, "quarantine")
 
 
 def read_good(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(sink, "good")).drop("batch_id")
+    return _read_split(spark, sink, "good")

@@ -107,6 +107,56 @@ def test_corrected_months_and_any_order_keep_the_star_whole(spark):
     assert snapshot(loader) == whole
 
 
+def test_corrected_file_replaces_its_month_only(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    inputs = Inputs(spark, folder)
+
+    def loaded(name, records):
+        own = ChangingInputs(spark, folder)
+        own.arrivals = records
+        loader = StarLoader(spark, Lake(spark, tempfile.mkdtemp(prefix=f"lake-{name}-", dir="/tmp")), own)
+        loader.initial_load()
+        loader.land()
+        loader.load_months([1, 2, 3])
+        return loader
+
+    # A made-up correction of February: half of its records, filed with an airline that no month had before.
+    old = inputs.arrivals.where("i94mon <= 3")
+    corrected = old.where("i94mon = 2 and cicid % 2 = 0").withColumn("airline", F.lit("NEW"))
+    loader = loaded("c", old)
+    before, routes = snapshot(loader), loader.lake.read(catalog.ROUTE_DIM).select("route_id").collect()
+    assert loader.load_months([1, 2, 3]) == {}  # nothing has changed
+
+    # The load stops after the file has landed, and goes on in another session.
+    loader.land(corrected)
+    resumed = StarLoader(spark, loader.lake, loader.inputs)
+    assert list(resumed.correct_month(corrected, 2)) == [2]
+    assert_keys_complete(resumed)
+    after = snapshot(resumed)
+    assert resumed.correct_month(corrected.repartition(3), 2) == {} and snapshot(resumed) == after
+
+    fresh = loaded("d", old.where("i94mon <> 2").unionByName(corrected))
+    assert after["flight_fact"] == snapshot(fresh)["flight_fact"] != before["flight_fact"]
+    assert set(routes) < set(resumed.lake.read(catalog.ROUTE_DIM).select("route_id").collect())
+    assert normalized(resumed.month_totals().collect()) == normalized(fresh.month_totals().collect())
+
+
+def test_stopped_monthly_load_goes_on_in_its_folder(spark):
+    folder, root = os.path.join(data_dir(), "sf0.001"), tempfile.mkdtemp(prefix="lake-m-", dir="/tmp")
+    queries.monthly_load(spark, folder, month=1, root=root)
+    resumed = normalized(queries.monthly_load(spark, folder, month=2, root=root).collect())
+    assert resumed == normalized(queries.monthly_load(spark, folder, month=2).collect())
+
+
+def test_fact_is_published_by_month(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    found = queries.build_flight_fact(spark, folder, month=3)
+    root = found.inputFiles()[0].split("/staging/")[0]
+    published = Lake(spark, root).read(catalog.FLIGHT_FACT)
+    assert published.select("year", "month_id").distinct().collect() == [(2016, 3)]
+    assert normalized(found.collect()) == normalized(published.select(found.columns).collect())
+
+
 def test_failed_check_leaves_published_copy(spark):
     from pyspark.sql import types as T
 

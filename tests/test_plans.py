@@ -9,6 +9,10 @@ import os
 import pytest
 
 from lakestar import queries as Q
+from lakestar.plans.arrivals import clean_arrivals
+from lakestar.plans.loads import StarLoader
+from lakestar.sources.lake import Lake, lake_root
+from lakestar.sources.tables import Inputs
 
 from .conftest import data_dir
 
@@ -46,12 +50,20 @@ def test_no_python_and_no_cartesian(spark, folder, name):
 
 
 def test_month_filter_reaches_the_scan(spark, folder):
-    text = plan(Q.clean_arrivals(spark, folder))
+    text = plan(clean_arrivals(Inputs(spark, folder).arrivals, 4))
     assert "EqualTo(i94mon,4.0)" in text and "EqualTo(i94mode,1.0)" in text
     scan = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert "visapost" not in scan and "delete_days" not in scan
 
 
+def test_landed_months_are_read_from_their_partition(spark, folder):
+    loader = StarLoader(spark, Lake(spark, lake_root(spark, "plans")), Inputs(spark, folder))
+    loader.land()
+    text = plan(clean_arrivals(loader.month_records(4), 4))
+    partitions = [line for line in text.splitlines() if line.startswith("PartitionFilters")][0]
+    assert "year" in partitions and "month" in partitions
+
+
 def test_top_k_limits_before_the_shuffle(spark, folder):
     text = plan(Q.busiest_routes(spark, folder))
     assert text.count("WindowGroupLimit") >= 2

@@ -92,3 +92,31 @@ def test_dedup_sink_holds_each_identity_once(spark):
         with_file_partition(raw).write.mode("append").partitionBy("year", "month").parquet(zone)
         S.dedup(spark, zone, sink, ck).awaitTermination()
     assert rows(spark.read.parquet(sink).select(*S.IDENTITY)) == rows(raw.select(*S.IDENTITY).distinct())
+
+
+def test_corrected_months_replace_streamed_rows(spark):
+    raw = Inputs(spark, os.path.join(data_dir(), "sf0.001")).arrivals.where("i94mon <= 3")
+    inputs = Inputs(spark, os.path.join(data_dir(), "sf0.001"))
+    pairs = L.code_list(inputs.label_lines)
+    ports, countries = L.clean_ports(pairs, L.clean_states(inputs.states)), L.clean_countries(pairs)
+    # A made-up correction of February: half of the records withdrawn, all others moved to a port that no list knows.
+    corrected = raw.where("i94mon = 2 and cicid % 2 = 0").withColumn("i94port", F.lit("ZZZ"))
+    in_force = raw.where("i94mon <> 2").unionByName(corrected)
+
+    def run(lake: Lake) -> list:
+        zone, own = lake.path(RAW_ARRIVALS), lambda name: (os.path.join(lake.root, name, "sink"), os.path.join(lake.root, name, "ck"))
+        S.clean(spark, zone, *own("clean")).awaitTermination()
+        S.daily_port_counts(spark, zone, *own("counts")).awaitTermination()
+        S.unknown_codes(spark, zone, ports, countries, *own("codes")).awaitTermination()
+        results = S.read_clean(spark, own("clean")[0]), S.read_port_counts(spark, own("counts")[0])
+        results += S.read_good(spark, own("codes")[0]), S.read_quarantine(spark, own("codes")[0])
+        return [sorted(map(str, df.collect())) for df in results]
+
+    lake, fresh = (Lake(spark, tempfile.mkdtemp(prefix="stream-corrected-", dir="/tmp")) for _ in range(2))
+    stage_raw_arrivals(lake, raw)
+    before = run(lake)
+    stage_raw_arrivals(lake, corrected)
+    after = run(lake)
+    stage_raw_arrivals(lake, corrected)  # delivered again
+    stage_raw_arrivals(fresh, in_force)
+    assert before != after == run(lake) == run(fresh)

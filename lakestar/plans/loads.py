@@ -24,7 +24,7 @@ Only the per-check reports (one row per check) are collected to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -316,6 +316,20 @@ class StarLoader:
             F.col("late_rows").cast("long"),
         )
 
+    def group_star(self, attributes: Sequence[str], condition: str | None = None) -> DataFrame:
+        """Visitors of the published fact, summed over any attributes of the published dimensions."""
+        named = [(catalog.TIME_DIM, "time_id"), (catalog.ROUTE_DIM, "route_id"), (catalog.VISITOR_DIM, "visitor_id")]
+        dimensions = [(self.lake.read(ds).drop("batch"), key) for ds, key in named]
+        keys = ["time_id", "route_id", "visitor_id", "year", "month_id", *A.ROUTE_KEY, *A.VISITOR_KEY]
+        return star.group_star(self.lake.read(catalog.FLIGHT_FACT).select(*keys, "num_visitors"), dimensions, attributes, condition)
+
+    def outdated_routes(self, airport_list: DataFrame) -> DataFrame:
+        """Stored routes that would have other destination attributes with this airport list, and their visitors."""
+        lookups = star.RenewedAirports(self.lake, self.inputs, airport_list)
+        found = star.route_changes(self.lake.read(catalog.ROUTE_DIM), lookups.side("port_destinations"))
+        visitors = self.lake.read(catalog.FLIGHT_FACT).groupBy("route_id").agg(F.sum("num_visitors").alias("visitors"))
+        return found.join(visitors, "route_id", "left").drop("route_id")
+
     def wide_view(self) -> DataFrame:
         """The published fact joined to the published dimensions on their surrogate keys."""
         fact = self.lake.read(catalog.FLIGHT_FACT).select("time_id", "route_id", "visitor_id", "num_visitors")

@@ -16,12 +16,16 @@ Design points that matter at scale:
 
 from __future__ import annotations
 
+import re
 import threading
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakestar.functions.bands import age_label, stay_label
 from lakestar.functions.columns import calendar_attributes, decode_labels, split_coordinates
@@ -180,6 +184,22 @@ class PublishedLookups(LookupSet):
         return bridge.join(self.airports.select("airport_id", "state_id"), "airport_id", "left")
 
 
+class RenewedAirports(PublishedLookups):
+    """The lookups of a lake as they would be with another airport list: ports are matched anew, all else stays."""
+
+    def __init__(self, lake, inputs: Inputs, airport_list: DataFrame):
+        super().__init__(lake, inputs)
+        self.airport_list = airport_list
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return L.clean_airports(self.airport_list, self.checked("states").df)
+
+    @cached_property
+    def ports_to_airports(self) -> DataFrame:
+        return L.match_ports(self.checked("ports").df, self.airports, self.stop_words, keep_state=True)
+
+
 def _one_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Guard against repeated lookup keys: keep one row per key, deterministically."""
     return best_per_group(df, [key], [F.col(order).asc_nulls_last()])
@@ -394,6 +414,67 @@ def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str, list[str]]
     return df
 
 
+def group_star(
+    fact: DataFrame, dimensions: list[tuple[DataFrame, str]], attributes: Sequence[str], condition: str | None = None
+) -> DataFrame:
+    """Sum of ``num_visitors`` as ``count`` over any attributes of the fact and of its dimensions.
+
+    ``dimensions`` pairs each dimension with the fact's key to it.  ``condition`` is SQL on such attributes, which need not
+    be grouped by; rows for which it is NULL are left out.  Attributes that the fact has itself are taken from
+    there, and only dimensions that the others need are joined, after the fact has been summed over their keys.
+    """
+    owners = {c: key for dim, key in reversed(dimensions) for c in dim.columns if c != key} | dict.fromkeys(fact.columns)
+    unknown = [a for a in attributes if a not in owners]
+    if unknown:
+        raise ValueError(f"no dimension has the attributes {unknown}")
+    needed = list(dict.fromkeys([*attributes, *_columns_used(condition, fact, dimensions)]))
+    joined = [(dim, key) for dim, key in dimensions if key in {owners[c] for c in needed}]
+    own = list(dict.fromkeys([c for c in needed if owners[c] is None] + [key for _, key in joined]))
+    rows = fact.groupBy(*own).agg(F.sum("num_visitors").alias("_visitors"))
+    for dim, key in joined:
+        rows = rows.join(dim.select(key, *(c for c in needed if owners[c] == key)), key, "left")
+    if condition is not None:
+        rows = rows.where(condition)
+    return rows.groupBy(*attributes).agg(F.sum("_visitors").alias("count"))
+
+
+def _columns_used(condition: str | None, fact: DataFrame, dimensions: list[tuple[DataFrame, str]]) -> list[str]:
+    """The attributes that a condition names: those without which it cannot be resolved."""
+    if condition is None:
+        return []
+    fields = {f.name: f for df in (*(dim for dim, _ in dimensions), fact) for f in df.schema.fields}
+    every = fact.sparkSession.createDataFrame([], T.StructType(list(fields.values())))
+    every.select(F.expr(condition)).schema  # an attribute that no dimension has is an error here
+
+    def resolves_without(name: str) -> bool:
+        try:
+            every.drop(name).select(F.expr(condition)).schema
+        except AnalysisException:
+            return False
+        return True
+
+    return [name for name in fields if re.search(rf"\b{re.escape(name)}\b", condition, re.IGNORECASE) and not resolves_without(name)]
+
+
+def route_changes(routes: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Stored routes whose destination attributes differ from those that ``destinations`` gives their port.
+
+    NULL equals NULL; everything else is compared exactly.  ``changed`` names the attributes that differ, in alphabetical order,
+    ``change`` says whether the port has gained or lost its airport, moved to another one, or kept it ("revised").
+    ``old_`` and ``new_`` columns hold the airport before and after.
+    """
+    attributes = sorted(c for c in ROUTE_COLUMNS if c.startswith("dst_"))
+    now = destinations.select("port_id", *(F.col(c).alias(f"_new_{c}") for c in attributes))
+    rows = routes.join(now, "port_id", "left")
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_new_{c}")), F.lit(c)) for c in attributes]
+    old, new = F.col("dst_airport_id"), F.col("_new_dst_airport_id")
+    change = F.when(old.eqNullSafe(new), "revised").when(old.isNull(), "gained").when(new.isNull(), "lost").otherwise("moved")
+    shown = ("airport_id", "airport_name", "airport_type", "city", "state_name")
+    both = [F.col(f"{prefix}dst_{c}").alias(f"{age}_{c}") for c in shown for age, prefix in (("old", ""), ("new", "_new_"))]
+    changed = rows.withColumn("changed", F.array_compact(F.array(*differs))).where(F.size("changed") > 0)
+    return changed.select("route_id", *ROUTE_KEY, change.alias("change"), "changed", *both)
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB over the input tables as views) for the calendar
 # dimension and the fact; keys restate :func:`lakestar.functions.keys.surrogate_key`.

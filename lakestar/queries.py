@@ -13,6 +13,7 @@ as keyword arguments.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,14 @@ from lakestar.operators.graph import resolve_chains
 from lakestar.operators.quality import run_checks
 from lakestar.operators.sampling import bernoulli_by_key, cluster_sample
 from lakestar.plans import arrivals as A
-from lakestar.plans import catalog, reports
+from lakestar.plans import catalog, flights, presence, reports
 from lakestar.plans import lookups as L
 from lakestar.plans import star
 from lakestar.plans.loads import StarLoader, batch_name
 from lakestar.plans.raw import RAW_ARRIVALS
 from lakestar.plans.raw import stage_raw_arrivals as land
 from lakestar.sources.lake import Dataset, Lake, lake_root
-from lakestar.sources.tables import ARRIVAL_SCHEMA, Inputs
+from lakestar.sources.tables import ARRIVAL_SCHEMA, Inputs, table_path
 from lakestar.streaming import arrivals as S
 
 # The month single-month jobs use unless told otherwise.
@@ -468,6 +469,40 @@ def load_year(spark: SparkSession, folder: str, root: str | None = None) -> Data
     return loader.month_summary()
 
 
+def group_star(
+    spark: SparkSession, folder: str, attributes: Sequence[str] = ("month_id", "dst_state_name", "address_state"), condition: str | None = None
+) -> DataFrame:
+    """Visitors of the loaded year by any attributes of the star, by default from the state of landing to the state of stay."""
+    loader = _loader(spark, folder, "group-star")
+    loader.initial_load()
+    loader.land()
+    loader.load_months(A.MONTHS)
+    return loader.group_star(attributes, condition)
+
+
+class DatedExport(Inputs):
+    """Inputs whose airport list is the first or last of several dated exports."""
+
+    def export(self, last: bool) -> DataFrame:
+        exports = self.spark.read.parquet(table_path(self.folder, "airport_exports"))
+        date = exports.agg((F.max if last else F.min)("exported").alias("exported"))
+        return exports.join(F.broadcast(date), "exported", "left_semi").drop("exported")
+
+    @property
+    def airports(self) -> DataFrame:
+        return self.export(last=False)
+
+
+def route_dim_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes loaded with the first airport export whose destination attributes the latest export would change."""
+    inputs = DatedExport(spark, folder)
+    loader = StarLoader(spark, Lake(spark, lake_root(spark, "route-history")), inputs)
+    loader.initial_load()
+    loader.land()
+    loader.load_months(A.MONTHS)
+    return loader.outdated_routes(inputs.export(last=True))
+
+
 def stage_raw_arrivals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land each monthly file as Parquet partitioned by file year and month."""
     lake = Lake(spark, root or lake_root(spark, "raw"))
@@ -573,3 +608,14 @@ def match_ports_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Recall and agreement of MinHash port matching against exact matching, per band setting."""
     _, lk = _setup(spark, folder)
     return L.match_agreement(lk.checked("ports").df, lk.airports)
+
+
+def visitors_present_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Air visitors in each state on each day of the year, with those who arrive and those on their last day."""
+    inputs, lk = _setup(spark, folder)
+    return presence.visitors_present_daily(inputs.arrivals, lk.states)
+
+
+def segment_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flight of the loaded year with the mix of its passengers and the segment of flights like it."""
+    return flights.segment_flights(_loaded(Inputs(spark, folder)))

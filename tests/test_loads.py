@@ -59,6 +59,9 @@ def test_lake_wide_view_matches_lookup_view(spark):
     lk = star.LookupSet(inputs)
     via_lookups = normalized(star.wide_view(star.fact_rows(loaded_arrivals(inputs.arrivals)), lk).collect())
     assert via_keys == via_lookups
+    by_state = loader.group_star(["month", "dst_state_name", "residence"], "stay_id <> 9")
+    want = loader.wide_view().where("stay is not null").groupBy(F.date_format("date", "MMM"), "dst_state_name", "residence").agg(F.sum("num_visitors"))
+    assert normalized(by_state.collect()) == normalized(want.collect())
 
 
 def test_monthly_load_counts_match_declarative_jobs(spark):

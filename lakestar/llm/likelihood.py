@@ -34,9 +34,6 @@ CHUNK_WORDS = 16_384
 #: Groups with counts of their own; smaller ones share the last.
 GROUPS = 6
 
-#: Longest piece, in bytes, of the lattice.
-PIECE_BYTES = 16
-
 #: The token that ends each text; no word contains a space.
 END = b" end"
 
@@ -108,11 +105,12 @@ class Pieces:
         automaton = compiled(tokenizer)
         counts = np.full(len(automaton.bytes), 0.01)
         counts[list(used)] += list(used.values())
-        kept = [i for i, piece in enumerate(automaton.bytes) if 0 < len(piece) <= PIECE_BYTES and i not in automaton.special.values()]
+        kept = [i for i, piece in enumerate(automaton.bytes) if piece and i not in automaton.special.values()]
         stop = (types + 1) / (counts.sum() + types + 2)
         self.score = np.log(counts[kept] / counts[kept].sum() * (1 - stop))
         self.stop = np.log(stop)
-        ends = np.cumsum([len(automaton.bytes[i]) for i in kept])
+        lengths = [len(automaton.bytes[i]) for i in kept]
+        self.sizes, ends = np.unique(lengths), np.cumsum(lengths)
         prefix = PrefixHashes(np.frombuffer(b"".join(automaton.bytes[i] for i in kept), np.uint8))
         self.arcs = HashTable(prefix.hashes(np.concatenate([[0], ends[:-1]]), ends), np.arange(len(kept), dtype=np.int32))
 
@@ -125,23 +123,21 @@ class Pieces:
         lengths = np.array([len(w) + 1 for w in found])
         flat = np.frombuffer(b" " + b" ".join(found), np.uint8)
         first = np.cumsum(lengths) - lengths
-        prefix, sizes = PrefixHashes(flat), np.arange(1, PIECE_BYTES + 1)
-        forward = np.full((len(found), PIECE_BYTES), -np.inf)  # of the last positions, the nearest first
-        forward[:, 0] = 0.0
+        prefix, longest = PrefixHashes(flat), int(self.sizes[-1])
         out, alive = np.zeros(len(found)), np.argsort(-lengths, kind="stable")
-        forward = forward[alive]
+        forward = np.zeros((len(found), 1))  # of the last positions, the nearest first
         for n in range(1, int(lengths.max()) + 1):
             count = int(np.searchsorted(-lengths[alive], -n, "right"))
             alive, forward = alive[:count], forward[:count]
-            width = min(n, PIECE_BYTES)
+            sizes = self.sizes[: np.searchsorted(self.sizes, n, "right")]
             stop = (first[alive] + n)[:, None]
-            arc = self.arcs.get(prefix.hashes(stop - sizes[:width], np.broadcast_to(stop, (count, width))).ravel()).reshape(count, width)
-            paths = np.where(arc >= 0, self.score[arc] + forward[:, :width], -np.inf)
+            arc = self.arcs.get(prefix.hashes(stop - sizes, np.broadcast_to(stop, (count, len(sizes)))).ravel()).reshape(count, len(sizes))
+            paths = np.where(arc >= 0, self.score[arc] + forward[:, sizes - 1], -np.inf)
             top = paths.max(1)
             here = top + np.log(np.exp(paths - top[:, None]).sum(1))
             done = lengths[alive] == n
             out[alive[done]] = here[done] + self.stop
-            forward = np.column_stack([here, forward[:, :-1]])
+            forward = np.column_stack([here, forward[:, : longest - 1]])
         return out
 
 

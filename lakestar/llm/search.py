@@ -1,7 +1,7 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-A code of 64 bits is four segments of 16.  Codes within distance d of a query agree
-with it in one segment up to d // 4 bits.  So the search looks up each segment with no
+A code is a list of 64-bit words, each of four segments of 16 bits.  Codes within distance d of
+a query agree with it in one of all m segments up to d // m bits.  So the search looks up each segment with no
 bit changed, then with one, two and more, verifies the distances of what it finds, and
 stops when the k-th best is within the distance that the radius reached covers.
 """
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lakestar.llm.blocks import arrow_type, record_batches, rows, spark_schema
 
@@ -29,56 +30,74 @@ _MASKS = [np.flatnonzero(_FLIPS == r) for r in range(SEGMENT_BITS + 1)]
 
 
 def sign_code(vector: Column) -> Column:
-    """64-bit code of a vector: a bit for each of the first 64 numbers, set if it is above 0; null for null or empty vectors."""
-    bits = F.aggregate(F.slice(vector, 1, 64), F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("long")))
-    return F.when(F.size(vector) > 0, bits)
+    """Code of a vector, a bit for each of its numbers that is set if the number is above 0; null for null or empty vectors.
+
+    Every 64 numbers make one word of the code, a long.
+    """
+
+    def word(first: Column) -> Column:
+        return F.aggregate(F.slice(vector, first, 64), F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("long")))
+
+    return F.when(F.size(vector) > 0, F.transform(F.sequence(F.lit(1), F.greatest(F.size(vector), F.lit(1)), F.lit(64)), word))
 
 
 class MultiIndex:
-    """Distinct codes, sorted by each of their segments."""
+    """Distinct codes (rows of 64-bit words), sorted by each of their segments."""
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        segments = [(codes >> np.uint64(SEGMENT_BITS * s)).astype(np.int64) & ((1 << SEGMENT_BITS) - 1) for s in range(SEGMENTS)]
+        segments = self._segments(codes)
         self.orders = [np.argsort(x, kind="stable") for x in segments]
         self.starts = [np.searchsorted(x[o], np.arange((1 << SEGMENT_BITS) + 1)) for x, o in zip(segments, self.orders, strict=True)]
 
-    def nearest(self, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _segments(codes: np.ndarray) -> list[np.ndarray]:
+        return [(word >> np.uint64(SEGMENT_BITS * s)).astype(np.int64) & ((1 << SEGMENT_BITS) - 1) for word in codes.T for s in range(SEGMENTS)]
+
+    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Indices and distances of the k nearest codes and of all others as near as the k-th."""
         found, away = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        segments = [int(x[0]) for x in self._segments(query[None])]
         for radius, masks in enumerate(_MASKS):
             new = [found]
-            for s in range(SEGMENTS):
-                keys = (query >> SEGMENT_BITS * s & (1 << SEGMENT_BITS) - 1) ^ masks
+            for s, segment in enumerate(segments):
+                keys = segment ^ masks
                 low, size = self.starts[s][keys], self.starts[s][keys + 1] - self.starts[s][keys]
                 low, size = low[size > 0], size[size > 0]
                 at = np.repeat(low - (np.cumsum(size) - size), size) + np.arange(size.sum())
                 new.append(self.orders[s][at])
             found = np.unique(np.concatenate(new))
-            away = np.bitwise_count(self.codes[found] ^ np.uint64(query)).astype(np.int64)
-            covered = SEGMENTS * (radius + 1) - 1
+            away = np.bitwise_count(self.codes[found] ^ query).sum(axis=1, dtype=np.int64)
+            covered = len(segments) * (radius + 1) - 1
             if (away <= covered).sum() >= min(k, len(self.codes)):
                 break
         last = np.partition(away, min(k, len(away)) - 1)[min(k, len(away)) - 1]
         return found[away <= last], away[away <= last]
 
 
+def _words(df: DataFrame) -> Column:
+    return F.col("code") if isinstance(df.schema["code"].dataType, ArrayType) else F.array("code")
+
+
 def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k nearest points of every query: query_id, point_id, distance and rank.
 
-    Both tables have ``id`` and ``code`` (64 bits as a long); rows without one of them are
-    left out.  Equal distances are ranked by point id, and repeated rows count once.  A query
+    Both tables have ``id`` and ``code`` (one or more words of 64 bits, as a long or an array of longs); rows without
+    one of them are left out, and words that a shorter code lacks are 0.  Equal distances are ranked by point id, and repeated rows count once.  A query
     that is a point finds itself.  Every shard of points is indexed in a task and meets all
     queries, which arrive in batches; points with equal codes are one entry.
     """
-    points, queries = (x.where("id is not null and code is not null").select("id", "code").distinct() for x in (points, queries))
+    points, queries = (x.where("id is not null and code is not null").select("id", _words(x).alias("code")) for x in (points, queries))
+    longest = points.select("code").unionByName(queries.select("code")).agg(F.max(F.size("code"))).first()[0] or 1
+    full = F.concat("code", F.array_repeat(F.lit(0).cast("long"), F.lit(longest) - F.size("code")))
+    points, queries = (x.select("id", full.alias("code")).distinct() for x in (points, queries))
     equal = Window.partitionBy("code").orderBy("id")
     near = points.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k).drop("place")
     shards = max(1, -(-near.select("code").distinct().count() // SHARD_CODES))
     index = near.select(F.pmod(F.xxhash64("code"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("kind"), "id", "code")
     asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("kind"), "id", "code")
     parts = F.pmod(F.xxhash64("id"), F.lit(16)).cast("int")
-    schema = pa.schema([("query_id", arrow_type(queries, "id")), ("code", pa.int64()), ("distance", pa.int32())])
+    schema = pa.schema([("query_id", arrow_type(queries, "id")), ("code", pa.list_(pa.int64())), ("distance", pa.int32())])
 
     def search(found: Iterator[tuple]) -> Iterator[tuple]:
         for _, shard in groupby(found, key=lambda r: r[:2]):
@@ -88,9 +107,9 @@ def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
                 if kind == 0:
                     codes.append(code)
                     continue
-                searcher = searcher or MultiIndex(np.unique(np.array(codes, np.int64).view(np.uint64)))
+                searcher = searcher or MultiIndex(np.array(codes, np.int64).reshape(-1, longest).view(np.uint64))
                 if len(searcher.codes):
-                    at, away = searcher.nearest(code & 0xFFFFFFFFFFFFFFFF, k)
+                    at, away = searcher.nearest(np.array(code, np.int64).view(np.uint64), k)
                     yield from zip([own] * len(at), searcher.codes[at].view(np.int64).tolist(), away.tolist(), strict=True)
 
     codes = index.select("shard", "kind", "code").distinct().select("shard", F.explode(F.sequence(F.lit(0), F.lit(15))).alias("part"), "kind", F.lit(None).cast(queries.schema["id"].dataType).alias("id"), "code")

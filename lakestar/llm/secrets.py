@@ -21,7 +21,8 @@ ACCESS = r"AKIA[A-Z0-9]+"
 ASSIGN_LEAST, ACCESS_LEAST, HEX_LEAST = 6, 20, 24
 
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-_MARK = "\u0001"
+#: Cuts texts at matches.  Where a text has it itself, its neighbour stands in, which no pattern matches either.
+_MARK, _STAND_IN = "\u0001", "\u0002"
 _SPAN = "struct<start:int,kind_no:int,stop:int,kind:string>"
 
 
@@ -119,7 +120,7 @@ def _candidate_spans(pieces: Column, rule: EntropyRule) -> Column:
 
 def _with_spans(docs: DataFrame, text: str, rule: EntropyRule) -> DataFrame:
     """The documents with a column ``_scan``: base and all spans (start, kind_no, stop, kind), in order of start and kind."""
-    plain = F.translate(F.coalesce(F.col(text), F.lit("")), _MARK, " ")
+    plain = F.translate(F.coalesce(F.col(text), F.lit("")), _MARK, _STAND_IN)
     docs = docs.withColumn("_scan", F.struct(plain.alias("text")))
 
     def cut(pattern: str) -> Column:

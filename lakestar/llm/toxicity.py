@@ -156,14 +156,14 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Dictionaries and calibration from a bounded sample of labelled rows (doc_id, text, label 0 or 1).
 
     Three quarters of the sample train the dictionaries, the rest sets the weights.
-    Without rows of both classes every score is the share of toxic rows.
+    Without rows of both classes every score is the share of toxic rows; without any rows it is 0.
     """
     sample = labelled.where("label in (0, 1)").withColumn("text", F.coalesce("text", F.lit("")))
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
     model = ToxicityModel(*_contents(saved(_word_counts(sample.where(part > 0)))))
     held = sample.where(part == 0)
     rows = window_gains(held, model).join(held.select("doc_id", "label").distinct(), "doc_id").select("features", "label").toPandas()
-    model.weights = _logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), -1), rows["label"].to_numpy(float))
+    model.weights = _logistic(np.array(rows["features"].tolist(), float).reshape(len(rows), 3 * len(GAINS)), rows["label"].to_numpy(float))
     return model
 
 
@@ -181,8 +181,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 50)
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1) of every document row; a null text is scored as an empty one."""
-    *weights, constant = model.weights or (0.0,)
-    total = F.lit(constant)
+    *weights, constant = model.weights or (-np.inf,)
+    total = F.lit(float(constant))
     for i, w in enumerate(weights):
         total = total + F.col("features")[i] * w
     return window_gains(docs, model).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
@@ -190,7 +190,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text", least: float = 0.5) -> DataFrame:
     """The document rows, with their own columns, whose score is below ``least``."""
-    *weights, constant = model.weights or (0.0,)
+    *weights, constant = model.weights or (-np.inf,)
     limit = np.log(least / (1 - least)) - constant
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

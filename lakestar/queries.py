@@ -25,7 +25,7 @@ from lakestar.operators.graph import resolve_chains
 from lakestar.operators.quality import run_checks
 from lakestar.operators.sampling import bernoulli_by_key, cluster_sample
 from lakestar.plans import arrivals as A
-from lakestar.plans import catalog, flights, presence, reports
+from lakestar.plans import catalog, drift, flights, presence, reports, source_files, visitors
 from lakestar.plans import lookups as L
 from lakestar.plans import star
 from lakestar.plans.loads import StarLoader, batch_name
@@ -619,3 +619,22 @@ def visitors_present_daily(spark: SparkSession, folder: str) -> DataFrame:
 def segment_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every flight of the loaded year with the mix of its passengers and the segment of flights like it."""
     return flights.segment_flights(_loaded(Inputs(spark, folder)))
+
+
+def monthly_file_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of each monthly file with their distance from the most similar earlier month, far ones marked."""
+    return drift.monthly_file_drift(Inputs(spark, folder).arrivals)
+
+
+def distinct_visitors_by_span(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Estimated distinct visitors per port and span of months, from summaries stored per port and month."""
+    lake = Lake(spark, root or lake_root(spark, "visitor-summaries"))
+    land(lake, Inputs(spark, folder).arrivals)
+    visitors.update_visitor_summaries(lake)
+    return visitors.distinct_visitors_by_span(lake.read(visitors.VISITOR_SUMMARIES))
+
+
+def source_file_formats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the lookup sources as CSV and text files; rows read back and rows in quarantine per source."""
+    lake = Lake(spark, root or lake_root(spark, "source-files"))
+    return source_files.store_sources(lake, Inputs(spark, folder))

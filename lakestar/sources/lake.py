@@ -3,6 +3,8 @@
 A dataset is written to its *staging* path first, checked there, and only then
 published to its home area.  Homes are ``<root>/<area>/<name>`` with areas
 ``raw``, ``curated`` and ``production``; staging is ``<root>/staging/<name>``.
+Datasets are Parquet unless they declare another format; rows that the format
+cannot hold are kept in ``<root>/quarantine/<name>``.
 
 Writes go through Spark's commit protocol, so a lost executor never leaves a
 half-written table behind: the task is retried and only committed files count.
@@ -25,7 +27,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-AREAS = ("raw", "curated", "production", "staging")
+from lakestar.sources.formats import Format
+
+AREAS = ("raw", "curated", "production", "staging", "quarantine")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -75,6 +79,7 @@ class Dataset:
     files: int | None = None
     checks: tuple[Check, ...] = field(default_factory=tuple)
     writable: bool = True
+    format: Format | None = None  # of the files at home; staged and quarantined rows are Parquet
 
 
 class Lake:
@@ -96,6 +101,8 @@ class Lake:
 
     # -- reading -----------------------------------------------------------
     def read(self, ds: Dataset, area: str | None = None) -> DataFrame:
+        if ds.format is not None:
+            return ds.format.read(self.spark, self.path(ds, area), ds.schema)
         reader = self.spark.read
         if ds.schema is not None:
             reader = reader.schema(ds.schema)
@@ -103,7 +110,7 @@ class Lake:
 
     def exists(self, ds: Dataset, area: str | None = None) -> bool:
         try:
-            self.spark.read.parquet(self.path(ds, area)).schema
+            (self.read(ds, area) if ds.format is not None else self.spark.read.parquet(self.path(ds, area))).schema
             return True
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
@@ -159,7 +166,7 @@ class Lake:
         staged = self.read_staged(ds, batch)
         if ds.schema is not None:
             staged = staged.select(*[f.name for f in ds.schema.fields])
-        self._writer(staged, ds, ds.mode).parquet(self.path(ds))
+        self._write_home(staged, ds, ds.mode, self.path(ds))
 
     def init(self, ds: Dataset) -> None:
         """Create an empty typed table unless one exists already."""
@@ -168,6 +175,9 @@ class Lake:
         if self.exists(ds):
             return
         empty = self.spark.createDataFrame([], ds.schema)
+        if ds.format is not None:
+            self._write_home(empty, ds, "ignore", self.path(ds))
+            return
         w = empty.write.mode("ignore")
         if ds.partition_by:
             w = w.partitionBy(*ds.partition_by)
@@ -179,4 +189,17 @@ class Lake:
         """Write ``df`` to the dataset's home (or ``area``); read-only datasets need ``force``."""
         if not ds.writable and not force:
             raise PermissionError(f"{ds.name} is read-only; pass force=True to write it")
-        self._writer(self.conform(df, ds), ds, mode or ds.mode).parquet(self.path(ds, area))
+        self._write_home(self.conform(df, ds), ds, mode or ds.mode, self.path(ds, area))
+
+    def _write_home(self, df: DataFrame, ds: Dataset, mode: str, path: str) -> None:
+        """Write in the dataset's format, and what it cannot hold to the quarantine."""
+        if ds.format is None:
+            self._writer(df, ds, mode).parquet(path)
+            return
+        accepted = ds.format.accepts(df)
+        df.where(~accepted).write.mode(mode).parquet(self.path(ds, "quarantine"))
+        ds.format.write(df.where(accepted), path, mode)
+
+    def read_quarantine(self, ds: Dataset) -> DataFrame:
+        """The rows of the last write that the dataset's format could not hold."""
+        return self.spark.read.schema(ds.schema).parquet(self.path(ds, "quarantine"))

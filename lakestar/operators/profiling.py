@@ -41,15 +41,31 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     )
 
 
+def row_digest(cols: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values, NULL told from every value.
+
+    Rows are compared by it within one identity only, so two different ones are never taken for copies in practice.
+    """
+    cells = [c for name in cols for c in (F.col(name), F.isnull(name))]
+    return F.struct(F.xxhash64(F.lit(1), *cells).alias("a"), F.xxhash64(F.lit(2), *cells).alias("b"))
+
+
+def row_variants(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """``(identity, _digest) -> _n``: how often each distinct row of an identity occurs.
+
+    Only the identity and a digest of the row are shuffled, however wide the table is.
+    """
+    return df.groupBy(*key_cols, row_digest(df.columns).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_identities(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Identities occurring in more than one row: ``occurrences`` and ``identical``.
 
     ``identical`` is true when all rows of the identity are equal in every
-    column (NULLs equal).  Rows are first grouped by their full content, so the
+    column (NULLs equal).  Rows are first grouped by identity and digest, so the
     second aggregate sees one row per distinct variant.
     """
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = variants.groupBy(*key_cols).agg(
+    per_key = row_variants(df, key_cols).groupBy(*key_cols).agg(
         F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("_variants")
     )
     return per_key.where(F.col("occurrences") > 1).select(

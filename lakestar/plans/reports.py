@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.bands import age_label
 from lakestar.functions.columns import epoch_days_to_date, is_weekend, parse_mmddyyyy
-from lakestar.operators.profiling import exact_quantiles
+from lakestar.operators.profiling import exact_quantiles, row_variants
 from lakestar.operators.relational import attach_totals, top_n_per_group
 from lakestar.plans.arrivals import AIR, CLEAN_ARRIVALS_CTE_SQL, ROUTE_KEY, VISITOR_KEY, YEAR
 from lakestar.plans.star import LookupSet
@@ -244,8 +244,8 @@ def late_records_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_records_report(raw: DataFrame) -> DataFrame:
-    """One scan: rows grouped by their full content, then rolled up per identity and per file."""
-    variants = raw.groupBy(*raw.columns).agg(_rows().alias("_n"))
+    """One scan: rows grouped by identity and a digest of their content, then rolled up per identity and per file."""
+    variants = row_variants(raw, ["i94yr", "i94mon", "cicid"])
     per_file = variants.groupBy("i94yr", "i94mon").agg(
         F.sum("_n").alias("records"), _rows().alias("distinct_records")
     )

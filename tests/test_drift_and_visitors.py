@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestar import queries as Q
+from lakestar.operators.profiling import duplicate_identities
 from lakestar.plans import drift, visitors
 from lakestar.plans.raw import stage_raw_arrivals
 from lakestar.sources.lake import Lake
@@ -72,3 +73,9 @@ def test_only_replaced_months_are_summarized_again(spark, tmp_path):
     assert answers().keys() == {k for k in first if k[1] == 1} and answers()["A", 1, 2] == 1
     stored = lake.read(visitors.VISITOR_SUMMARIES)
     assert stored.agg(F.max(F.length("visitors"))).first()[0] < 20_000
+
+
+def test_copies_are_told_from_rows_with_other_nulls(spark):
+    rows = [(1, None, 0.0), (1, 0.0, None), (2, None, None), (2, None, None), (3, 1.0, 2.0), (3, 2.0, 1.0), (None, 0.0, 1.0), (None, -0.0, 1.0), (4, 0.0, 0.0)]
+    found = duplicate_identities(spark.createDataFrame(rows, "id int, a double, b double"), ["id"]).collect()
+    assert {tuple(r) for r in found} == {(1, 2, False), (2, 2, True), (3, 2, False), (None, 2, True)}

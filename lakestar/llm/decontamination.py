@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.llm.blocks import blocks, lower_table, range_hashes, utf8, words
+from lakestar.llm.blocks import blocks, lower_table, range_hashes, saved, utf8, words
 
 #: Windows in one part of the index; a part takes about 200 bytes a window in each Python worker.
 PART_WINDOWS = 250_000
 
+#: Parts that a worker holds at the same time.
+PARTS_AT_ONCE = 8
+
 _LOWER = lower_table()
 #: Words consist of digits, letters and everything beyond ASCII.
 _WORD = np.zeros(256, bool)
@@ -112,13 +115,18 @@ def scan_benchmark(docs: DataFrame, benchmark: DataFrame, *, text: str = "text",
     empty text has no hits; a benchmark row without id marks words but names no
     item (its ``item`` is null).  An empty benchmark hits nothing.  The index goes
     out in parts of at most about ``part_windows`` windows, each scanned after the
-    other, so a benchmark of any size is covered whole.
+    other, so a benchmark of any size is covered whole.  After every eight parts the
+    documents are saved, which frees the workers of the parts so far.
     """
     found = benchmark_windows(benchmark, item_id, item_text, window)
     total = found.count()
     parts = max(1, -(-total // part_windows))
+    if parts > 1:
+        found = saved(found)
     docs = docs.withColumn(into, F.array().cast(_HITS))
     for k in range(parts):
+        if k and k % PARTS_AT_ONCE == 0:
+            docs = saved(docs)
         rows = found.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == k).toArrow()
         if rows.num_rows:
             docs = docs.mapInArrow(_scanner(docs.sparkSession.sparkContext.broadcast(rows), text, into), docs.schema)
@@ -187,12 +195,13 @@ def merged_spans(spans) -> list[tuple[int, int]]:
     return out
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", remove: str = "documents", **options) -> DataFrame:
+def decontaminate(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", remove: str = "documents", least_words: int = 1, **options) -> DataFrame:
     """The documents, with their own columns, without test passages.
 
     ``remove="documents"`` leaves out every document that a test window hits;
     ``remove="spans"`` keeps all documents and cuts the hit words, with what
-    stands between them, out of the texts.
+    stands between them, out of the texts.  Items with fewer than ``least_words``
+    words are passed over: a short one can be a phrase that any text may use.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove is 'documents' or 'spans', not {remove!r}")
@@ -200,6 +209,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, text: str = "text",
     while into in docs.columns:
         into += "_"
     found = scan_benchmark(docs, benchmark, text=text, into=into, **options)
+    if least_words > 1:
+        found = found.withColumn(into, F.filter(into, lambda hit: hit["stop"] - hit["start"] >= least_words))
     if remove == "documents":
         return found.where(F.size(into) == 0).drop(into)
 

@@ -150,7 +150,7 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     links = components(_family_links(own, saved(family), n, percent))
     groups = sets.join(links.withColumnRenamed("node", "first"), "first", "left").select(*key, F.coalesce("component", "first").alias("component_id"))
     found = known.select("doc_id", *key).join(groups, key, "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def _family_links(docs: DataFrame, family: DataFrame, n: int, percent: int) -> DataFrame:

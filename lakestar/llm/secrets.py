@@ -4,17 +4,21 @@ Everything is DataFrame expressions.  Three patterns give the base findings.  On
 top of these, long unbroken strings with digits are candidates: a window slides
 over each, its character counts are kept up to date one character at a time, and
 the windows whose Shannon entropy reaches the threshold of the string's character
-class mark a span, unless an allow-list pattern matches the string.
+class mark a span, unless an allow-list pattern matches the span or the whole string.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.llm.blocks import unused_name
+
 #: Finding kinds with their patterns, in the order in which equal starts are listed, and the least length of a match.
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -32,12 +36,14 @@ class EntropyRule:
 
     ``classes`` are tried in order: the first whose pattern matches the whole
     candidate gives the least entropy, in bits a character, of a window.
-    ``allow`` are patterns of strings that are no secrets.
+    Spans in which a pattern of ``allow`` is found are no secrets, nor are strings
+    that a pattern of ``allow_whole`` matches from end to end.
     """
 
     window: int = 20
     classes: tuple[tuple[str, float], ...] = (("[0-9+/_=-]+", math.inf), ("[0-9a-fA-F]+", 3.0), ("[0-9a-z_=-]+|[0-9A-Z_=-]+", 3.5), (".*", 3.7))
-    allow: tuple[str, ...] = (r"(?i)example|sample|dummy|placeholder|changeme|redacted", r"(.)\1{7}", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]+([-_/][A-Za-z]+)*[-_/=]?[0-9]{1,4}$")
+    allow: tuple[str, ...] = (r"(?i)example|sample|dummy|placeholder|changeme|redacted", r"(.)\1{7}")
+    allow_whole: tuple[str, ...] = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]+([-_/][A-Za-z]+)*[-_/=]?[0-9]{1,4}")
 
 
 def _running(lengths: Column) -> Column:
@@ -99,22 +105,25 @@ def _candidate_spans(pieces: Column, rule: EntropyRule) -> Column:
             chosen = F.when(candidate.rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(chosen)
         return chosen
 
-    def kept(candidate: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in rule.allow:
-            allowed = allowed | candidate.rlike(pattern)
-        return ~allowed
+    def suspect(string: Column, allow: Iterable[str]) -> Column:
+        return ~reduce(Column.__or__, (string.rlike(pattern) for pattern in allow), F.lit(False))
 
     coded = F.transform(
-        _found(pieces, kept),
+        _found(pieces, lambda candidate: suspect(candidate, (f"^(?:{pattern})$" for pattern in rule.allow_whole))),
         lambda x: F.struct(
             x["start"].alias("start"),
+            x["piece"].alias("piece"),
             least(x["piece"]).alias("least"),
             F.transform(F.filter(F.split(x["piece"], ""), lambda c: c != ""), lambda c: F.instr(F.lit(_SYMBOLS), c) - 1).alias("codes"),
         ),
     )
-    windows = F.transform(coded, lambda x: F.struct(x["start"].alias("start"), _window_span(x["codes"], x["least"], rule.window).alias("at")))
-    high = F.filter(windows, lambda x: x["at"]["first"].isNotNull())
+    windows = F.transform(coded, lambda x: F.struct(x["start"].alias("start"), x["piece"].alias("piece"), _window_span(x["codes"], x["least"], rule.window).alias("at")))
+
+    def marked(x: Column) -> Column:
+        span = F.substring(x["piece"], x["at"]["first"] + 1, x["at"]["last"] - x["at"]["first"])
+        return x["at"]["first"].isNotNull() & suspect(span, rule.allow)
+
+    high = F.filter(windows, marked)
     return F.transform(high, lambda x: F.struct((x["start"] + x["at"]["first"]).alias("start"), F.lit(3).alias("kind_no"), (x["start"] + x["at"]["last"]).alias("stop"), F.lit("entropy").alias("kind")).cast(_SPAN))
 
 
@@ -162,8 +171,11 @@ def find_secrets(docs: DataFrame, rule: EntropyRule | None = None, *, doc_id: st
 
 def redact_secrets(docs: DataFrame, rule: EntropyRule | None = None, *, text: str = "text", marker: str = "[REDACTED]") -> DataFrame:
     """The documents, with their own columns, with ``marker`` in place of every finding; overlapping findings become one."""
-    if "_scan" in docs.columns:
-        raise ValueError("a column named _scan is in the way")
+    taken = [c for c in docs.columns if c.lower() == "_scan"]
+    if taken:
+        free = unused_name(docs, "_scan")
+        hidden = redact_secrets(docs.withColumnRenamed(taken[0], free), rule, text=free if text == taken[0] else text, marker=marker)
+        return hidden.withColumnRenamed(free, taken[0])
     scanned = _with_spans(docs, text, rule or EntropyRule())
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 

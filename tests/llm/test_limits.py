@@ -13,7 +13,7 @@ from lakestar.llm.bpe import compiled
 from lakestar.llm.likelihood import Pieces
 from lakestar.llm.queries import tokenizer_file
 from lakestar.llm.search import nearest_codes, sign_code
-from lakestar.llm.secrets import EntropyRule, find_secrets
+from lakestar.llm.secrets import EntropyRule, find_secrets, redact_secrets
 from lakestar.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 
 
@@ -69,7 +69,8 @@ def test_entropy_spans_window_by_window(spark):
         least = next(bits for pattern, bits in rule.classes if re.fullmatch(pattern, text))
         entropy = [-sum(c / rule.window * math.log2(c / rule.window) for c in Counter(text[s : s + rule.window]).values()) for s in range(len(text) - rule.window + 1)]
         high = [s for s, bits in enumerate(entropy) if bits >= least - 1e-12]
-        allowed = any(re.search(pattern, text) for pattern in rule.allow) or not re.search("[0-9]", text)
+        allowed = any(re.fullmatch(pattern, text) for pattern in rule.allow_whole) or not re.search("[0-9]", text)
+        allowed = allowed or bool(high) and any(re.search(pattern, text[high[0] : high[-1] + rule.window]) for pattern in rule.allow)
         own = [s for s in found[i].spans.split(",") if s.startswith("entropy")]
         base = [tuple(map(int, s.split(":")[1:])) for s in found[i].spans.split(",") if s and not s.startswith("entropy")]
         want = (high[0] + 2, high[-1] + rule.window + 2) if high and not allowed else None
@@ -80,6 +81,15 @@ def test_entropy_spans_window_by_window(spark):
     assert spans > 50
 
 
+def test_allowed_words_hide_no_key_beside_them(spark):
+    key = "q7Rz2LmX9vKc4TpW8sYd3NbH6gJf"  # made up for the test
+    texts = [f"/srv/example/of/a/path/{key}", f"{key}AAAAAAAAAAAA", f"{key[:14]}example{key[14:]}", "0f8fad5b-d9cb-469f-a165-70867728950e"]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_entropy for r in found] == [1, 1, 0, 0]
+    rows = spark.createDataFrame([(1, f"a {key}", "kept"), (2, None, None)], "doc_id long, text string, _Scan string")
+    assert sorted(map(tuple, redact_secrets(rows).collect())) == [(1, "a [REDACTED]", "kept"), (2, None, None)]
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     model = fit_toxicity(docs.withColumn("label", F.lit(0)).limit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.llm import bpe
-from lakestar.llm.blocks import saved
+from lakestar.llm.blocks import saved, unused_name
 from lakestar.llm.decontamination import decontaminate
 from lakestar.llm.jaccard import similar_documents
 from lakestar.llm.queries import sampled, table, tokenizer_file
@@ -28,13 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, and one of its repeated rows."""
     copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
+    digest = unused_name(docs, "text_digest")
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn(digest, F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", digest]).select(docs.columns)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that repeat ten words of a benchmark item."""
-    return decontaminate(docs, table(spark, sf_dir, "benchmark"))
+    """Leave out documents that repeat ten words of a benchmark item; items of fewer words remove nothing."""
+    return decontaminate(docs, table(spark, sf_dir, "benchmark"), least_words=10)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

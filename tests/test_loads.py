@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakestar import queries
@@ -46,6 +48,32 @@ def test_rerun_and_resume(spark):
     assert fact.where(F.col("month_id") > 3).count() == 0
 
 
+def test_months_loaded_in_one_go_share_a_pass(spark, monkeypatch):
+    folder, gate, staged = os.path.join(data_dir(), "sf0.001"), StarLoader.gate, []
+
+    def counted(loader, ds, *args, **kwargs):
+        staged.append(ds.name)
+        return gate(loader, ds, *args, **kwargs)
+
+    inputs = ChangingInputs(spark, folder)
+    every = inputs.arrivals = Inputs(spark, folder).arrivals
+    single, joint = (StarLoader(spark, Lake(spark, tempfile.mkdtemp(prefix="lake-j-", dir="/tmp")), inputs) for _ in range(2))
+    for loader in (single, joint):
+        loader.initial_load()
+    for month in (1, 2, 3):
+        single.load_month(month)
+    monkeypatch.setattr(StarLoader, "gate", counted)
+    assert list(joint.load_months([1, 2, 3])) == [1, 2, 3]
+    assert staged.count("immigration") == 3 and staged.count("visitor_dim") == staged.count("flight_fact") == 1
+    assert snapshot(joint) == snapshot(single)
+
+    # A made-up gap: no arrival of May's file is dated in May, so the load stops there and keeps the months before.
+    inputs.arrivals = every.withColumn("arrdate", F.when(F.col("i94mon") == 5, 20454.0).otherwise(F.col("arrdate")))
+    with pytest.raises(AnalysisException):
+        joint.load_months([1, 2, 3, 4, 5, 6])
+    assert {r.month_id for r in joint.finished_months().collect()} == {1, 2, 3, 4}
+
+
 def test_lake_wide_view_matches_lookup_view(spark):
     from lakestar.plans import star
     from lakestar.plans.arrivals import loaded_arrivals

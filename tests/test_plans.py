@@ -64,6 +64,13 @@ def test_landed_months_are_read_from_their_partition(spark, folder):
     assert "year" in partitions and "month" in partitions
 
 
+def test_fact_deals_arrivals_out_before_it_groups_them(spark, folder):
+    lines = plan(Q.reconcile_totals(spark, folder)).splitlines()
+    grouped = [i for i, line in enumerate(lines) if line.startswith("Keys [") and "visa_id" in line]
+    dealt = [i for i, line in enumerate(lines) if "hashpartitioning(" in line and "visa_id" in line]
+    assert len(dealt) == 1 and dealt[0] < min(grouped)
+
+
 def test_top_k_limits_before_the_shuffle(spark, folder):
     text = plan(Q.busiest_routes(spark, folder))
     assert text.count("WindowGroupLimit") >= 2

@@ -189,15 +189,14 @@ def unknown_codes(
     tagged = rows.withColumn("reason", reason).drop("_port", "_res", "_res_id")
     good_path, bad_path = os.path.join(sink, "good"), os.path.join(sink, "quarantine")
 
+    # Each write reads the batch's files again: that takes less than keeping every column of them in memory.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
             os.path.join(good_path, f"batch_id={batch_id}")
         )
         batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             os.path.join(bad_path, f"batch_id={batch_id}")
         )
-        batch.unpersist()
 
     w = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(w, available_now).start()

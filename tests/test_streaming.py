@@ -120,3 +120,18 @@ def test_corrected_months_replace_streamed_rows(spark):
     stage_raw_arrivals(lake, corrected)  # delivered again
     stage_raw_arrivals(fresh, in_force)
     assert before != after == run(lake) == run(fresh)
+
+
+def test_unknown_codes_keep_no_batch_in_memory(spark, monkeypatch):
+    records = Inputs(spark, os.path.join(data_dir(), "sf0.001")).arrivals
+    lake = Lake(spark, tempfile.mkdtemp(prefix="stream-lake-", dir="/tmp"))
+    stage_raw_arrivals(lake, records)
+    ports = spark.createDataFrame([("NYC",)], "port_id string")
+    countries = spark.createDataFrame([(135,)], "country_id int")
+    kept = []
+    monkeypatch.setattr(type(records), "persist", lambda df, *level: kept.append(df) or df)
+    sink = os.path.join(lake.root, "sink")
+    S.unknown_codes(spark, lake.path(RAW_ARRIVALS), ports, countries, sink, os.path.join(lake.root, "ck")).awaitTermination()
+    good, bad = S.read_good(spark, sink).count(), S.read_quarantine(spark, sink).count()
+    assert good == records.where("i94mode = 1 and i94port = 'NYC' and int(i94res) = 135").count()
+    assert good + bad == records.where("i94mode = 1").count() and kept == []

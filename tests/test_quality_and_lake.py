@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -31,6 +32,17 @@ def test_declared_checks_count_violations(spark):
         require_passed(run_checks(flights.where("flight = 'none'"), [not_empty()], "flights"))
 
 
+def test_uniqueness_is_counted_without_shuffling_the_keys(spark, capsys):
+    # Made-up seats: one pair is repeated, NULLs are values, and values may not change places.
+    rows = [("a", "b"), ("a", "b"), ("b", "a"), ("a", None), (None, "a"), (None, None), (None, None)]
+    checked = run_checks(spark.createDataFrame(rows, "row string, seat string"), [unique("row", "seat")], "seats")
+    assert [r.violations for r in checked.collect()] == [2]
+    capsys.readouterr()
+    checked.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\((row|seat)#", plan)
+
+
 def test_staging_holds_one_load_only(spark):
     lake = Lake(spark, tempfile.mkdtemp(prefix="lake-stage-", dir="/tmp"))
     ds = Dataset("gates", "production", partition_by=("month",))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -74,6 +75,9 @@ def test_surrogate_keys(spark):
     nulls = spark.createDataFrame([(None, "x"), ("", "x")], "a string, b string").select(keys.surrogate_key("a", "b"))
     k = [r[0] for r in nulls.collect()]
     assert k[0] is not None and k[0] != k[1]
+    for text in ("", "x" * 99, "x" * 100, "é" * 1234):
+        key = spark.createDataFrame([(text, 7)], "a string, b int").select(keys.surrogate_key("a", "b")).first()[0]
+        assert key == hashlib.md5(f"{len(text)}:{text}|1:7".encode()).hexdigest()
 
 
 def test_tokenize(spark):
